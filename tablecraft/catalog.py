@@ -10,7 +10,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import delivery, delivery_sql, loyalty, loyalty_sql, pizzas, pizzas_sql
+from tablecraft.plans import (
+    delivery,
+    delivery_sql,
+    loyalty,
+    loyalty_sql,
+    pizzas,
+    pizzas_sql,
+    subscriptions,
+    subscriptions_sql,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -73,6 +82,23 @@ JOBS: dict[str, Job] = {
     "order_line_labels": pizzas.line_labels_job,
     "order_ingredient_lists": pizzas.ingredient_lists_job,
     "ingredient_usage": pizzas.ingredient_usage_job,
+    "subs_customer_count": subscriptions.customer_count_job,
+    "subs_trials_by_month": subscriptions.trials_by_month_job,
+    "subs_trials_by_month_fixed": subscriptions.trials_by_month_fixed_job,
+    "subs_events_after": subscriptions.events_after_job,
+    "subs_churn_rate": subscriptions.churn_rate_job,
+    "subs_churn_after_trial": subscriptions.churn_after_trial_job,
+    "subs_churn_after_trial_fixed": subscriptions.churn_after_trial_fixed_job,
+    "subs_plan_after_trial": subscriptions.plan_after_trial_job,
+    "subs_plan_after_trial_fixed": subscriptions.plan_after_trial_fixed_job,
+    "subs_plan_snapshot": subscriptions.plan_snapshot_job,
+    "subs_annual_upgrades": subscriptions.annual_upgrades_job,
+    "subs_time_to_annual": subscriptions.time_to_annual_job,
+    "subs_time_to_annual_fixed": subscriptions.time_to_annual_fixed_job,
+    "subs_time_to_annual_buckets": subscriptions.time_to_annual_buckets_job,
+    "subs_time_to_annual_buckets_fixed": subscriptions.time_to_annual_buckets_fixed_job,
+    "subs_downgrades": subscriptions.downgrades_job,
+    "subs_downgrades_fixed": subscriptions.downgrades_fixed_job,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -134,4 +160,21 @@ REFERENCE_SQL: dict[str, str] = {
     "order_line_labels": pizzas_sql.ORDER_LINE_LABELS_SQL,
     "order_ingredient_lists": pizzas_sql.ORDER_INGREDIENT_LISTS_SQL,
     "ingredient_usage": pizzas_sql.INGREDIENT_USAGE_SQL,
+    "subs_customer_count": subscriptions_sql.CUSTOMER_COUNT_SQL,
+    "subs_trials_by_month": subscriptions_sql.TRIALS_BY_MONTH_SQL,
+    "subs_trials_by_month_fixed": subscriptions_sql.TRIALS_BY_MONTH_FIXED_SQL,
+    "subs_events_after": subscriptions_sql.EVENTS_AFTER_SQL,
+    "subs_churn_rate": subscriptions_sql.CHURN_RATE_SQL,
+    "subs_churn_after_trial": subscriptions_sql.CHURN_AFTER_TRIAL_SQL,
+    "subs_churn_after_trial_fixed": subscriptions_sql.CHURN_AFTER_TRIAL_FIXED_SQL,
+    "subs_plan_after_trial": subscriptions_sql.PLAN_AFTER_TRIAL_SQL,
+    "subs_plan_after_trial_fixed": subscriptions_sql.PLAN_AFTER_TRIAL_FIXED_SQL,
+    "subs_plan_snapshot": subscriptions_sql.PLAN_SNAPSHOT_SQL,
+    "subs_annual_upgrades": subscriptions_sql.ANNUAL_UPGRADES_SQL,
+    "subs_time_to_annual": subscriptions_sql.TIME_TO_ANNUAL_SQL,
+    "subs_time_to_annual_fixed": subscriptions_sql.TIME_TO_ANNUAL_FIXED_SQL,
+    "subs_time_to_annual_buckets": subscriptions_sql.TIME_TO_ANNUAL_BUCKETS_SQL,
+    "subs_time_to_annual_buckets_fixed": subscriptions_sql.TIME_TO_ANNUAL_BUCKETS_FIXED_SQL,
+    "subs_downgrades": subscriptions_sql.DOWNGRADES_SQL,
+    "subs_downgrades_fixed": subscriptions_sql.DOWNGRADES_FIXED_SQL,
 }
