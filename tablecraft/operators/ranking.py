@@ -53,9 +53,13 @@ def dense_rank_by_value(
     distinct_values = df.select(*group, value).distinct()
     order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     ranks = distinct_values.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*group).orderBy(order)))
-    condition = [df[g].eqNullSafe(ranks[g]) for g in group] + [df[value].eqNullSafe(ranks[value])]
-    return df.join(ranks, on=condition, how="inner").select(
-        *[df[c] for c in df.columns], ranks[rank_col].cast("int").alias(rank_col)
+    condition = None
+    for c in [*group, value]:
+        eq = F.col(f"rows.{c}").eqNullSafe(F.col(f"ranks.{c}"))
+        condition = eq if condition is None else condition & eq
+    joined = df.alias("rows").join(ranks.alias("ranks"), on=condition, how="inner")
+    return joined.select(
+        *[F.col(f"rows.{c}") for c in df.columns], F.col(f"ranks.{rank_col}").cast("int").alias(rank_col)
     )
 
 

@@ -5,13 +5,7 @@ Shares are rounded half up with the same integer arithmetic as the Spark jobs
 double.
 """
 
-
-def _round_half_up(num: str, den: str, places: int) -> str:
-    scale = 10**places
-    top = f"(({num}) * {2 * scale} + ({den}))"
-    bottom = f"(2 * ({den}))"
-    return f"(CAST(({top} - ({top} % {bottom})) AS DOUBLE) / {bottom} / CAST({scale} AS DOUBLE))"
-
+from tablecraft.plans.sql_text import round_half_up
 
 _PLAN_NAME = """CASE {col} WHEN 0 THEN 'trial' WHEN 1 THEN 'basic monthly' WHEN 2 THEN 'pro monthly'
                 WHEN 3 THEN 'pro annual' WHEN 4 THEN 'churn' END"""
@@ -38,7 +32,7 @@ CHURN_RATE_SQL = f"""
 WITH t AS (SELECT COUNT(DISTINCT customer_id) AS total,
                   COUNT(DISTINCT CASE WHEN plan_id = 4 THEN customer_id END) AS churned FROM subscriptions)
 SELECT CAST(churned AS BIGINT) AS churned_count,
-       CASE WHEN total > 0 THEN {_round_half_up("churned * 100", "total", 1)} END AS churn_pct
+       CASE WHEN total > 0 THEN {round_half_up("churned * 100", "total", 1)} END AS churn_pct
 FROM t
 """
 
@@ -53,7 +47,7 @@ hits AS (SELECT COUNT(*) AS n FROM trials t
                        WHERE s.customer_id = t.customer_id AND s.plan_id = 4 AND s.start_date > t.trial_date)),
 total AS (SELECT COUNT(*) AS n FROM trials)
 SELECT CAST(hits.n AS BIGINT) AS churned_after_trial_count,
-       CASE WHEN total.n > 0 THEN {_round_half_up("hits.n * 100", "total.n", 1)} END AS pct
+       CASE WHEN total.n > 0 THEN {round_half_up("hits.n * 100", "total.n", 1)} END AS pct
 FROM hits, total
 """
 
@@ -64,7 +58,7 @@ hits AS (SELECT COUNT(*) AS n FROM trials t
                        WHERE s.customer_id = t.customer_id AND s.plan_id > 0 AND s.start_date > t.trial_date)),
 total AS (SELECT COUNT(*) AS n FROM trials)
 SELECT CAST(hits.n AS BIGINT) AS stay_after_trial_count,
-       CASE WHEN total.n > 0 THEN {_round_half_up("hits.n * 100", "total.n", 1)} END AS pct
+       CASE WHEN total.n > 0 THEN {round_half_up("hits.n * 100", "total.n", 1)} END AS pct
 FROM hits, total
 """
 
@@ -83,7 +77,7 @@ CHURN_AFTER_TRIAL_FIXED_SQL = f"""
 WITH {_NEXT},
 c AS (SELECT COUNT(*) AS total, COUNT(*) FILTER (WHERE next_plan = 4) AS churned FROM nxt)
 SELECT CAST(churned AS BIGINT) AS churned_count,
-       CASE WHEN total > 0 THEN {_round_half_up("churned * 100", "total", 1)} END AS pct
+       CASE WHEN total > 0 THEN {round_half_up("churned * 100", "total", 1)} END AS pct
 FROM c
 """
 
@@ -92,7 +86,7 @@ WITH {_NEXT},
 total AS (SELECT COUNT(*) AS n FROM nxt),
 by_plan AS (SELECT next_plan, COUNT(*) AS n FROM nxt WHERE next_plan IS NOT NULL GROUP BY next_plan)
 SELECT CAST(b.next_plan AS BIGINT) AS plan_id, {_PLAN_NAME.format(col="b.next_plan")} AS plan_name,
-       CAST(b.n AS BIGINT) AS customer_count, {_round_half_up("b.n * 100", "total.n", 1)} AS pct
+       CAST(b.n AS BIGINT) AS customer_count, {round_half_up("b.n * 100", "total.n", 1)} AS pct
 FROM by_plan b, total
 """
 
@@ -106,7 +100,7 @@ cur AS (SELECT plan_id FROM ranked WHERE rn = 1),
 total AS (SELECT COUNT(*) AS n FROM cur),
 by_plan AS (SELECT plan_id, COUNT(*) AS n FROM cur GROUP BY plan_id)
 SELECT {_PLAN_NAME.format(col="b.plan_id")} AS plan_name, CAST(b.n AS BIGINT) AS customer_count,
-       {_round_half_up("b.n * 100", "total.n", 1)} AS pct
+       {round_half_up("b.n * 100", "total.n", 1)} AS pct
 FROM by_plan b, total WHERE b.plan_id BETWEEN 0 AND 4
 """
 
@@ -129,7 +123,7 @@ _DAY_GAP = "date_diff('day', f.first_date, s.start_date)"
 def _time_to_annual(gap: str) -> str:
     return f"""
 WITH {_GAPS.format(gap=gap)}
-SELECT CASE WHEN COUNT(*) > 0 THEN {_round_half_up("SUM(gap)", "COUNT(*)", 0)} END AS avg_days FROM gaps
+SELECT CASE WHEN COUNT(*) > 0 THEN {round_half_up("SUM(gap)", "COUNT(*)", 0)} END AS avg_days FROM gaps
 """
 
 
