@@ -16,16 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.numbers import rounded_ratio
+from tablecraft.operators.ranking import first_per_key, last_per_key
 
 
 def state_as_of(log: DataFrame, key: str, time: str, state: str, cutoff) -> DataFrame:
     """Each entity's state at ``cutoff``: its latest row on or before it; on a tie the largest state."""
-    latest = (
-        log.filter(F.col(time) <= F.lit(cutoff))
-        .groupBy(key)
-        .agg(F.max(F.struct(F.col(time).alias("t"), F.col(state).alias("s"))).alias("_last"))
-    )
-    return latest.select(key, F.col("_last.t").alias(time), F.col("_last.s").alias(state))
+    return last_per_key(log.filter(F.col(time) <= F.lit(cutoff)), [key], [time, state]).select(key, time, state)
 
 
 def next_after(log: DataFrame, anchors: DataFrame, key: str, time: str, state: str, anchor_time: str) -> DataFrame:
@@ -34,15 +30,13 @@ def next_after(log: DataFrame, anchors: DataFrame, key: str, time: str, state: s
     Ties on the date go to the smallest state. Anchors without a later row get
     NULL ``next_time`` and ``next_state``.
     """
-    later = (
-        log.join(anchors.select(key, anchor_time), on=key, how="inner")
-        .filter(F.col(time) > F.col(anchor_time))
-        .groupBy(key)
-        .agg(F.min(F.struct(F.col(time).alias("t"), F.col(state).alias("s"))).alias("_next"))
+    candidates = log.select(key, time, state).join(anchors.select(key, anchor_time), on=key, how="inner").filter(
+        F.col(time) > F.col(anchor_time)
     )
-    return anchors.join(later, on=key, how="left").select(
-        *anchors.columns, F.col("_next.t").alias("next_time"), F.col("_next.s").alias("next_state")
+    later = first_per_key(candidates, [key], [time, state]).select(
+        key, F.col(time).alias("next_time"), F.col(state).alias("next_state")
     )
+    return anchors.join(later, on=key, how="left").select(*anchors.columns, "next_time", "next_state")
 
 
 def previous_state(log: DataFrame, key: str, time: str, state: str, out_col: str = "previous_state") -> DataFrame:

@@ -1,9 +1,11 @@
 """Per-key extremes, ranks and running totals.
 
-Per-key "first" and "latest" rows are computed with aggregates over structs
-(``min(struct(...))``) rather than a window, because an aggregate is combined
-on the map side: one key holding a third of all rows still leaves one row per
-task before the shuffle. Windows are applied only to tables that have first
+Per-key "first" and "latest" rows are computed with aggregates rather than a
+window, because an aggregate is combined on the map side: one key holding a
+third of all rows still leaves one row per task before the shuffle. When the
+sort columns are dates and whole numbers they are packed into one exact
+decimal whose order is their lexicographic order, so the aggregate is a hash
+aggregate; other sort columns use ``min(struct(...))``, a sort aggregate. Windows are applied only to tables that have first
 been reduced to distinct sort keys, so a window partition is bounded by the
 number of distinct keys (calendar days, menu items, distinct totals), not by
 the number of raw rows.
@@ -12,6 +14,7 @@ the number of raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     """One row per key: the smallest ``order`` tuple (ties broken by the order's later items).
 
     Returns the keys, then the order columns and ``carry`` columns of the chosen row.
+    Rows with a NULL order column are not candidates; a key with no candidate
+    gets NULLs.
     """
     return _extreme_per_key(df, keys, order, carry, F.min)
 
@@ -30,10 +35,65 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return _extreme_per_key(df, keys, order, carry, F.max)
 
 
+_PACKABLE_BITS = {"date": 32, "int": 32, "bigint": 64}
+_MAX_PACKED_BITS = 125
+
+
+def _packable(df: DataFrame, order, carry) -> list[tuple[str, int]] | None:
+    """(column, bits) of each order column when all fit one decimal key, else None."""
+    if carry or not all(isinstance(c, str) for c in order):
+        return None
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    fields = [(c, _PACKABLE_BITS.get(types.get(c, ""), 0)) for c in order]
+    if any(bits == 0 for _, bits in fields) or sum(bits for _, bits in fields) > _MAX_PACKED_BITS:
+        return None
+    return fields
+
+
+def _big(n: int) -> Column:
+    return F.lit(Decimal(n)).cast("decimal(38,0)")
+
+
+def _pack(df: DataFrame, fields: list[tuple[str, int]]):
+    """One exact decimal whose order is the lexicographic order of the fields (NULL if any is NULL)."""
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    packed = _big(0)
+    for name, bits in fields:
+        raw = F.unix_date(F.col(name)) if types[name] == "date" else F.col(name)
+        shifted = raw.cast("decimal(38,0)") + _big(2 ** (bits - 1))
+        packed = packed * _big(2**bits) + shifted
+    return packed
+
+
+def _unpack(packed, df: DataFrame, fields: list[tuple[str, int]]) -> list:
+    """Inverse of ``_pack``: the original columns, in order."""
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    out = []
+    rest = packed
+    for name, bits in reversed(fields):
+        base = _big(2**bits)
+        part = F.pmod(rest, base)
+        rest = ((rest - part) / base).cast("decimal(38,0)")
+        value = (part - _big(2 ** (bits - 1))).cast("bigint")
+        if types[name] == "date":
+            value = F.date_from_unix_date(value.cast("int"))
+        else:
+            value = value.cast(types[name])
+        out.append(value.alias(name))
+    return list(reversed(out))
+
+
 def _extreme_per_key(df, keys, order, carry, agg) -> DataFrame:
+    fields = _packable(df, order, carry)
+    if fields is not None:
+        # Integral and date order columns are packed into one exact decimal, which keeps their
+        # lexicographic order and lets Spark use a hash aggregate (a struct forces a sort aggregate).
+        best = df.groupBy(*keys).agg(agg(_pack(df, fields)).alias("_best"))
+        return best.select(*[F.col(k) for k in keys], *_unpack(F.col("_best"), df, fields))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)] + [F.col(c).alias(c) for c in carry]
-    best = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("_best"))
+    complete = F.when(F.greatest(*[c.isNull().cast("int") for c in order_cols], F.lit(0)) == 0, F.struct(*fields))
+    best = df.groupBy(*keys).agg(agg(complete).alias("_best"))
     names = [c if isinstance(c, str) else f"_o{i}" for i, c in enumerate(order)]
     out = [F.col(k) for k in keys]
     out += [F.col(f"_best._o{i}").alias(names[i]) for i in range(len(order))]

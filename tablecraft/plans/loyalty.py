@@ -9,8 +9,8 @@ therefore:
 * reduce sales to per-(customer, day, product) counts with a map-side partial
   aggregate before joining ``members`` or ranking, so a heavy customer turns
   into at most one row per day and product before any shuffle;
-* take per-customer "first" rows with ``min(struct(...))`` aggregates instead
-  of windows over raw rows.
+* take per-customer "first" rows with aggregates instead of windows over raw
+  rows.
 
 Customer codes are compared exactly: 'C0001', 'c0001' and 'C0001 ' are three
 customers.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.shape import conform
-from tablecraft.operators.joins import bounded_broadcast
+from tablecraft.operators.joins import bounded_broadcast, has_at_most
 from tablecraft.operators.ranking import first_per_key, rank_before
 from tablecraft.plans._io import load
 from tablecraft.sources.sinks import write_table
@@ -52,9 +52,9 @@ def priced_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
     return sales.join(_menu(menu), on="product_id", how="inner")
 
 
-def _on_menu(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    ids = bounded_broadcast(menu.select("product_id"), MAX_MENU_ROWS)
-    return sales.join(ids, on="product_id", how="left_semi")
+def _on_menu(sales: DataFrame, checked_menu: DataFrame) -> DataFrame:
+    """Sales of products on an already size-checked menu."""
+    return sales.join(checked_menu.select("product_id"), on="product_id", how="left_semi")
 
 
 def _members(members: DataFrame) -> DataFrame:
@@ -85,8 +85,9 @@ def visit_days(sales: DataFrame) -> DataFrame:
 
 def first_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """The item of each customer's earliest purchase day; the smallest product id that day."""
-    first = first_per_key(_on_menu(sales, menu), ["customer_id"], ["order_date", "product_id"])
-    out = first.join(_menu(menu), on="product_id", how="inner")
+    dim = _menu(menu)
+    first = first_per_key(_on_menu(sales, dim), ["customer_id"], ["order_date", "product_id"])
+    out = first.join(dim, on="product_id", how="inner")
     return conform(out, "customer_id string, product_name string")
 
 
@@ -115,12 +116,17 @@ def favourite_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's first purchase on or after joining: the day, and the smallest product id that day."""
-    daily = _on_menu(sales, menu).groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
-    after = daily.join(_members(members), on="customer_id", how="inner").filter(
-        F.col("order_date") >= F.col("join_date")
-    )
+    dim = _menu(menu)
+    on_menu = _on_menu(sales, dim)
+    member_dim = members.select("customer_id", "join_date")
+    if has_at_most(members, MAX_BROADCAST_MEMBERS):
+        member_dim = F.broadcast(member_dim)
+    else:
+        # The member list is shuffled: first reduce sales to one row per customer and day.
+        on_menu = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
+    after = on_menu.join(member_dim, on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
     first = first_per_key(after, ["customer_id"], ["order_date", "product_id"])
-    out = first.join(_menu(menu), on="product_id", how="inner")
+    out = first.join(dim, on="product_id", how="inner")
     return conform(out, "customer_id string, order_date date, product_name string")
 
 
