@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import argparse
 
-from tablecraft.catalog import JOBS
+from tablecraft.catalog import DESCRIPTIONS, JOBS
 from tablecraft.session import local_session
 
 
@@ -26,8 +26,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "list":
         for name in sorted(JOBS):
-            doc = (JOBS[name].__doc__ or "").strip().splitlines()
-            print(f"{name}\t{doc[0] if doc else ''}")
+            print(f"{name}\t{DESCRIPTIONS.get(name, '')}")
         return
 
     spark = local_session()

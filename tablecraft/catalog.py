@@ -242,3 +242,112 @@ REFERENCE_SQL: dict[str, str] = {
     "calls_center_performance": calls_sql.CALLS_CENTER_PERFORMANCE_SQL,
     "calls_daily_csat": calls_sql.CALLS_DAILY_CSAT_SQL,
 }
+
+# What each analysis tells its reader, one line each.
+DESCRIPTIONS: dict[str, str] = {
+    "loyalty_total_spend": "money each restaurant customer spent on menu items",
+    "loyalty_visit_count": "purchase rows per customer (the original 'visits' count)",
+    "loyalty_visit_days": "distinct days on which each customer bought something",
+    "loyalty_first_item": "the item of each customer's first purchase day",
+    "loyalty_item_popularity": "purchases per menu item, most bought first",
+    "loyalty_favourite_item": "each customer's most bought item",
+    "loyalty_first_after_join": "each member's first purchase on or after joining",
+    "loyalty_last_before_join": "everything a member bought on the last day before joining",
+    "loyalty_pre_member_spend": "items and spend of each member before joining",
+    "loyalty_points": "member points, double for the bonus product",
+    "loyalty_points_all_customers": "points for every customer at the same rates",
+    "loyalty_promo_points": "member points to a cutoff, double in the first week of membership",
+    "loyalty_membership": "stored purchase table flagged with membership on the purchase day",
+    "loyalty_membership_rank": "stored membership table ranking member purchases among all purchases",
+    "loyalty_membership_rank_fixed": "stored membership table ranking member purchases among member purchases",
+    "clean_customer_orders": "stored pizza order lines with 'null' spellings removed",
+    "clean_customer_orders_fixed": "stored pizza order lines with blank lists also read as none",
+    "clean_runner_orders": "stored typed delivery records, durations read the original way",
+    "clean_runner_orders_fixed": "stored typed delivery records, every duration spelling read",
+    "load_order_ratings": "stored valid runner ratings; invalid ones quarantined with a reason",
+    "delivery_pizza_count": "pizzas ordered",
+    "delivery_unique_orders": "distinct pizza types ordered (the original 'unique orders')",
+    "delivery_unique_orders_fixed": "distinct orders placed",
+    "delivery_orders_by_runner": "delivered orders per runner",
+    "delivery_by_pizza": "delivered pizzas per pizza name",
+    "delivery_customer_mix": "pizzas of each type per customer",
+    "delivery_order_sizes": "pizzas per delivered order, largest first",
+    "delivery_changes": "delivered pizzas with and without changes per customer",
+    "delivery_both_changes": "delivered pizzas with both exclusions and extras per order",
+    "delivery_hourly_volume": "pizzas ordered per hour of day",
+    "delivery_weekday_volume": "pizzas ordered per weekday",
+    "delivery_runner_signups": "runner sign-ups per Monday week",
+    "delivery_runner_signups_fixed": "runner sign-ups per week aligned to an anchor date",
+    "delivery_pickup_time": "mean minutes to pickup per runner, weighted by pizzas",
+    "delivery_pickup_time_fixed": "mean minutes to pickup per runner, one value per order",
+    "delivery_prep_time": "pizzas per order beside its minutes to pickup",
+    "delivery_customer_distance": "mean delivery distance per customer, weighted by pizzas",
+    "delivery_customer_distance_fixed": "mean delivery distance per customer, one value per order",
+    "delivery_duration_range": "longest and shortest delivery and their difference",
+    "delivery_speed": "km per minute of each delivery",
+    "delivery_success_rate": "assigned, delivered and delivered share per runner",
+    "delivery_top_extras": "extra toppings by frequency, first four list items",
+    "delivery_top_exclusions": "excluded toppings by frequency, first four list items",
+    "delivery_top_extras_all": "extra toppings by frequency, all list items",
+    "delivery_top_exclusions_fixed": "excluded toppings by frequency, all items, blanks as none",
+    "delivery_revenue": "fixed-price revenue over all ordered pizzas",
+    "delivery_revenue_extras": "revenue with the original extras and cheese charges",
+    "delivery_revenue_fixed": "fixed-price revenue over delivered pizzas",
+    "delivery_revenue_extras_fixed": "delivered revenue with a charge per extra and for cheese",
+    "delivery_report": "joined record per delivered pizza with rating, times and speed",
+    "delivery_report_fixed": "joined record per delivered order with rating, times and speed",
+    "delivery_net_revenue": "revenue minus runner pay, distance paid per pizza",
+    "delivery_net_revenue_fixed": "revenue minus runner pay, distance paid per delivery",
+    "add_pizza_product": "stored pizza menu with a new pizza of every topping",
+    "pizza_ingredient_names": "standard ingredients of each pizza by name",
+    "order_line_labels": "readable label of every ordered pizza",
+    "order_ingredient_lists": "ingredient list of every ordered pizza with 2x marks",
+    "ingredient_usage": "total use of each ingredient in delivered pizzas",
+    "subs_customer_count": "subscription customers ever seen",
+    "subs_trials_by_month": "trial starts per month number, years merged",
+    "subs_trials_by_month_fixed": "trial starts per calendar month",
+    "subs_events_after": "plan starts after a cutoff per plan",
+    "subs_churn_rate": "customers who ever churned and their share",
+    "subs_churn_after_trial": "trial customers who churn at any later date",
+    "subs_churn_after_trial_fixed": "trial customers whose next plan is churn",
+    "subs_plan_after_trial": "trial customers with any later non-trial row",
+    "subs_plan_after_trial_fixed": "trial customers by the plan right after the trial",
+    "subs_plan_snapshot": "customers by current plan at a cutoff",
+    "subs_annual_upgrades": "customers with an annual plan by a cutoff",
+    "subs_time_to_annual": "mean gap to the annual plan in YYYYMMDD arithmetic",
+    "subs_time_to_annual_fixed": "mean days to the annual plan",
+    "subs_time_to_annual_buckets": "annual rows per 30-unit gap bucket, YYYYMMDD arithmetic",
+    "subs_time_to_annual_buckets_fixed": "annual rows per 30-day bucket",
+    "subs_downgrades": "customers going from plan 3 to plan 1 within a year's rows",
+    "subs_downgrades_fixed": "customers going from pro monthly to basic monthly in a year",
+    "clean_layoffs": "stored cleaned layoffs table (staged copy first)",
+    "layoff_duplicates_audit": "surplus copies of raw layoff rows for review",
+    "layoffs_max": "largest layoff count and percentage",
+    "layoffs_shutdowns": "rounds that let go of everyone, best funded first",
+    "layoffs_by_company": "people laid off per company",
+    "layoffs_date_range": "first and last layoff date",
+    "layoffs_by_industry": "people laid off per industry",
+    "layoffs_by_country": "people laid off per country",
+    "layoffs_by_year": "people laid off per year",
+    "layoffs_by_stage": "people laid off per funding stage",
+    "layoffs_by_month": "people laid off per month",
+    "layoffs_rolling_total": "monthly totals with a running total",
+    "layoffs_company_year": "totals per company and date, labelled by year",
+    "layoffs_company_rank": "dense rank of company-date totals within each year",
+    "layoffs_top_companies": "top company-date totals of each year, ties kept",
+    "layoffs_company_year_fixed": "totals per company and year",
+    "layoffs_company_rank_fixed": "dense rank of company totals within each year",
+    "layoffs_top_companies_fixed": "top companies of each year, ties kept",
+    "clean_calls": "stored call records with parsed dates",
+    "calls_csat_by_center": "mean satisfaction per call centre",
+    "calls_by_sentiment": "calls per sentiment",
+    "calls_daily_volume": "calls per day",
+    "calls_by_response_time": "calls per response-time class",
+    "calls_duration_by_channel": "mean call minutes per channel",
+    "calls_by_region": "calls per city and state, fewest first",
+    "calls_csat_by_region": "mean satisfaction per city and state",
+    "calls_by_channel": "calls per channel",
+    "calls_by_reason": "calls per reason, most common first",
+    "calls_center_performance": "calls and satisfaction per centre, busiest first",
+    "calls_daily_csat": "mean satisfaction per day",
+}

@@ -92,24 +92,29 @@ def _combos(orders: DataFrame, pizza_menu: DataFrame) -> DataFrame:
     return orders.select(*COMBO).distinct().join(menu, "pizza_id", "inner")
 
 
-def _names_in_order(combos: DataFrame, column: str, toppings: DataFrame, out_col: str) -> DataFrame:
-    """Per combination: the topping names of one list, in list order with repeats, joined by ', '."""
-    items = combos.filter(F.col(column).isNotNull()).select(
-        *COMBO, F.posexplode(split_items(F.col(column))).alias("pos", "item")
-    )
-    named = items.join(toppings, _item_id(items["item"]) == toppings["topping_id"], "inner")
-    ordered = F.array_sort(F.collect_list(F.struct("pos", "topping_name")))
-    return named.groupBy(*COMBO).agg(F.array_join(F.transform(ordered, lambda s: s["topping_name"]), ", ").alias(out_col))
+def _list_names(combos: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per combination: the topping names of its exclusions and of its extras, each in list order with repeats."""
+
+    def items(column: str) -> DataFrame:
+        return combos.filter(F.col(column).isNotNull()).select(
+            *COMBO, F.lit(column).alias("list"), F.posexplode(split_items(F.col(column))).alias("pos", "item")
+        )
+
+    both = items("exclusions").unionByName(items("extras"))
+    named = both.join(toppings, _item_id(both["item"]) == toppings["topping_id"], "inner")
+
+    def joined(column: str) -> Column:
+        entries = F.array_sort(F.collect_list(F.when(F.col("list") == column, F.struct("pos", "topping_name"))))
+        return F.array_join(F.transform(entries, lambda e: e["topping_name"]), ", ")
+
+    return named.groupBy(*COMBO).agg(joined("exclusions").alias("excl_names"), joined("extras").alias("extra_names"))
 
 
 def line_labels(orders: DataFrame, pizza_menu: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """A readable label per ordered pizza: name, then ' - Exclude ...' and ' - Extra ...' when set."""
     combos = _combos(orders, pizza_menu)
-    toppings = _toppings(pizza_toppings)
-    excl = _names_in_order(combos, "exclusions", toppings, "excl_names")
-    extra = _names_in_order(combos, "extras", toppings, "extra_names")
-    labelled = _combo_join(combos, excl, "left").select("l.*", "r.excl_names")
-    labelled = _combo_join(labelled, extra, "left").select("l.*", "r.extra_names")
+    names = _list_names(combos, _toppings(pizza_toppings))
+    labelled = _combo_join(combos, names, "left").select("l.*", "r.excl_names", "r.extra_names")
     label = F.concat(
         F.col("pizza_name"),
         F.when(F.col("exclusions").isNotNull(), F.concat(F.lit(" - Exclude "), F.coalesce("excl_names", F.lit(""))))
@@ -121,20 +126,30 @@ def line_labels(orders: DataFrame, pizza_menu: DataFrame, pizza_toppings: DataFr
     return conform(_join_back(orders, per_combo, "label"), "order_id bigint, pizza_id bigint, label string")
 
 
-def _quantities(combos: DataFrame) -> DataFrame:
-    """Per combination and topping id: 1 if in the recipe and not excluded, plus its count in extras."""
-    recipe = combos.select(*COMBO, F.explode(F.array_distinct(F.transform(split_items(F.col("toppings")), _item_id))).alias("topping_id"))
-    excluded = combos.filter(F.col("exclusions").isNotNull()).select(
-        *COMBO, F.explode(F.transform(split_items(F.col("exclusions")), _item_id)).alias("topping_id")
-    ).distinct()
-    kept = _combo_join(
-        recipe, excluded, "left_anti", F.col("l.topping_id") == F.col("r.topping_id")
-    ).select(*[F.col(f"l.{c}") for c in COMBO], F.col("l.topping_id"), F.lit(1).alias("q"))
-    added = combos.filter(F.col("extras").isNotNull()).select(
-        *COMBO, F.explode(F.transform(split_items(F.col("extras")), _item_id)).alias("topping_id"), F.lit(1).alias("q")
+def _ids(raw: Column) -> Column:
+    """A comma list as an array of topping ids (items that are not numbers are dropped)."""
+    return F.filter(F.transform(split_items(raw), _item_id), lambda t: t.isNotNull())
+
+
+def _quantities(combos: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per combination and topping id: 1 if in the recipe and not excluded, plus its count in extras.
+
+    Computed with array functions inside one projection, then exploded: no
+    join or regrouping is needed for the arithmetic.
+    """
+    recipe = F.array_distinct(_ids(F.col("toppings")))
+    excluded = F.coalesce(_ids(F.col("exclusions")), F.array().cast("array<bigint>"))
+    extras = F.coalesce(_ids(F.col("extras")), F.array().cast("array<bigint>"))
+    candidates = F.array_distinct(F.concat(recipe, extras))
+
+    def quantity(t: Column) -> Column:
+        kept = F.when(F.array_contains(recipe, t) & ~F.array_contains(excluded, t), 1).otherwise(0)
+        return F.struct(t.alias("topping_id"), (kept + F.size(F.filter(extras, lambda x: x == t))).alias("quantity"))
+
+    per_topping = combos.select(*COMBO, *carry, F.explode(F.transform(candidates, quantity)).alias("q"))
+    return per_topping.select(
+        *COMBO, *carry, F.col("q.topping_id").alias("topping_id"), F.col("q.quantity").cast("long").alias("quantity")
     )
-    both = kept.unionByName(added).filter(F.col("topping_id").isNotNull())
-    return both.groupBy(*COMBO, "topping_id").agg(F.sum("q").alias("quantity"))
 
 
 def ingredient_lists(orders: DataFrame, pizza_menu: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
@@ -163,10 +178,8 @@ def ingredient_usage(
     counts = delivered.groupBy(*COMBO).agg(F.count(F.lit(1)).alias("n"))
     menu = bounded_broadcast(pizza_menu.select("pizza_id", "toppings"), MAX_MENU_ROWS)
     combos = counts.join(menu, "pizza_id", "inner")
-    per_combo = _quantities(combos.drop("n"))
-    weighted = _combo_join(per_combo, counts, "inner").select(
-        F.col("l.topping_id"), (F.col("l.quantity") * F.col("r.n")).alias("quantity")
-    )
+    per_combo = _quantities(combos, carry=("n",))
+    weighted = per_combo.select("topping_id", (F.col("quantity") * F.col("n")).alias("quantity"))
     totals = weighted.join(_toppings(pizza_toppings), "topping_id", "inner").groupBy("topping_name").agg(
         F.sum("quantity").alias("quantity")
     )
