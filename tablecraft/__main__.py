@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one analysis")
     run.add_argument("name", choices=sorted(JOBS))
     run.add_argument("--root", required=True, help="folder holding <table>.parquet files")
-    run.add_argument("--out", help="write the result as Parquet to this folder")
+    run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = local_session()
     result = JOBS[args.name](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

@@ -2,10 +2,16 @@
 
 A written table is read back and returned, so the caller continues from the
 stored files instead of recomputing the lineage that produced them.
+
+Writes never replace existing files: without an explicit path a table goes to
+a new run folder under the session's shared table area, and an explicit path
+must not exist yet (unless the caller asks for another save mode).
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,20 +19,26 @@ from pyspark.sql import DataFrame
 from tablecraft.session import table_path
 
 
+def new_run_path(df: DataFrame, name: str) -> str:
+    """A folder for one run's copy of table ``name`` in the shared table area."""
+    run = f"run-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return f"{table_path(df.sparkSession, name)}/{run}"
+
+
 def write_table(
     df: DataFrame,
     name: str,
     path: str | None = None,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Store ``df`` as Parquet and return the stored table.
 
-    ``path`` defaults to the session's shared table folder. The target must not
-    be a path that ``df`` itself reads.
+    ``path`` defaults to a new run folder under the shared table area. The
+    target must not be a path that ``df`` itself reads.
     """
     spark = df.sparkSession
-    target = path if path is not None else table_path(spark, name)
+    target = path if path is not None else new_run_path(df, name)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -223,7 +223,7 @@ def test_csv_import_and_table_round_trip(spark):
     rows = [("Acme", "Oslo", "Crypto", 10, "0.1", "3/6/2023", "Seed", "Norway", 1.5),
             (None, None, None, None, None, None, None, None, None)]
     df = spark.createDataFrame(rows, LAYOFFS)
-    df.write.mode("overwrite").option("header", True).csv(os.path.join(work, "csv"))
+    df.write.option("header", True).csv(os.path.join(work, "csv"))
     back = read_csv(spark, os.path.join(work, "csv"), LAYOFFS)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
     stored = write_table(df, "t", path=os.path.join(work, "table"))
