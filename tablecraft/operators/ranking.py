@@ -141,14 +141,17 @@ def running_total(df: DataFrame, order: str, value: str, out_col: str) -> DataFr
     return df.withColumn(out_col, F.sum(value).over(window))
 
 
-def rank_before(
+def weighted_rank(
     keys: DataFrame, partition: Sequence[str], order: Sequence[str], weight: str, out_col: str
 ) -> DataFrame:
-    """``1 + total weight of rows that sort strictly before`` each distinct sort key.
+    """SQL ``RANK()`` of raw rows, computed on a table of distinct rows with their counts.
 
-    ``keys`` holds one row per distinct (partition, order) tuple with the number
-    of raw rows it stands for in ``weight``; the result is the SQL ``RANK()`` of
-    the raw rows, computed on the reduced table.
+    ``keys`` holds distinct rows (possibly finer than ``order``) with the number
+    of raw rows each stands for in ``weight``. A row's rank is one plus the
+    weight of rows that sort strictly before it: the running weight including
+    all rows tied with it, minus the weight of its ties, plus one.
     """
-    window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return keys.withColumn(out_col, (F.coalesce(F.sum(weight).over(window), F.lit(0)) + 1).cast("int"))
+    running = Window.partitionBy(*partition).orderBy(*order)
+    ties = Window.partitionBy(*partition, *order)
+    rank = F.sum(weight).over(running) - F.sum(weight).over(ties) + 1
+    return keys.withColumn(out_col, rank.cast("int"))

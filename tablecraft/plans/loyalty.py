@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.shape import conform
 from tablecraft.operators.joins import bounded_broadcast, has_at_most
-from tablecraft.operators.ranking import first_per_key, rank_before
+from tablecraft.operators.cleaning import expand_counts
+from tablecraft.operators.ranking import first_per_key, weighted_rank
 from tablecraft.plans._io import load
 from tablecraft.sources.sinks import write_table
 
@@ -203,10 +204,17 @@ def membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFra
 
 
 def _ranked_membership(flagged: DataFrame, partition: list[str]) -> DataFrame:
-    keys = flagged.groupBy("customer_id", "order_date", "product_name", "member").agg(F.count(F.lit(1)).alias("n"))
-    ranks = rank_before(keys, partition, ["order_date", "product_name"], "n", "rank").drop("n")
-    out = flagged.join(ranks, on=["customer_id", "order_date", "product_name", "member"], how="inner")
-    out = out.withColumn("rank", F.when(F.col("member") == "Y", F.col("rank")))
+    """Membership rows with the rank of each 'Y' row within ``partition``, ordered by day and name.
+
+    The sale rows are reduced to distinct output rows with their counts, ranked
+    there (a customer's window holds at most one row per day, name, price and
+    flag), and expanded back to one row per sale; the sales are read once and
+    never shuffled whole.
+    """
+    counted = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("n"))
+    ranked = weighted_rank(counted, partition, ["order_date", "product_name"], "n", "rank")
+    rows = expand_counts(ranked, "n", 1, "_copy")
+    out = rows.withColumn("rank", F.when(F.col("member") == "Y", F.col("rank")))
     return conform(out, MEMBERSHIP_RANK_COLUMNS)
 
 

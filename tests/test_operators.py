@@ -27,7 +27,7 @@ from tablecraft.operators.constraints import enforce, split_valid
 from tablecraft.operators.joins import bounded_broadcast, has_at_most
 from tablecraft.operators.lifecycle import bucket_label, next_after, previous_state, state_as_of
 from tablecraft.operators.lists import explode_list, item_frequencies
-from tablecraft.operators.ranking import dense_rank_by_value, first_per_key, rank_before, running_total
+from tablecraft.operators.ranking import dense_rank_by_value, first_per_key, running_total, weighted_rank
 from tablecraft.schemas import LAYOFFS
 from tablecraft.sources import append_rows, read_csv, stage, write_table
 
@@ -147,15 +147,16 @@ def test_first_per_key_breaks_ties_by_later_order_items(spark):
     assert out == {"A": (dt.date(2021, 1, 1), 2, "b"), "B": (dt.date(2021, 1, 5), 9, "z")}
 
 
-def test_rank_before_equals_sql_rank_on_raw_rows(spark):
+def test_weighted_rank_equals_sql_rank_on_raw_rows(spark):
     rnd = random.Random(7)
-    rows = [(rnd.choice("xyz"), rnd.randint(1, 5), rnd.choice("ab")) for _ in range(300)]
-    raw = spark.createDataFrame(rows, "k string, d int, n string")
-    keys = raw.groupBy("k", "d", "n").agg(F.count(F.lit(1)).alias("w"))
-    fast = rank_before(keys, ["k"], ["d", "n"], "w", "r")
+    # The extra column x makes the counted rows finer than the sort key, so ties span several of them.
+    rows = [(rnd.choice("xyz"), rnd.randint(1, 5), rnd.choice("ab"), rnd.randint(0, 2)) for _ in range(300)]
+    raw = spark.createDataFrame(rows, "k string, d int, n string, x int")
+    keys = raw.groupBy("k", "d", "n", "x").agg(F.count(F.lit(1)).alias("w"))
+    fast = weighted_rank(keys, ["k"], ["d", "n"], "w", "r").select("k", "d", "n", "x", "r")
     brute = raw.withColumn("r", F.rank().over(Window.partitionBy("k").orderBy("d", "n"))).distinct()
-    assert fast.select("k", "d", "n", "r").exceptAll(brute.select("k", "d", "n", "r")).count() == 0
-    assert brute.select("k", "d", "n", "r").exceptAll(fast.select("k", "d", "n", "r")).count() == 0
+    assert fast.exceptAll(brute).count() == 0
+    assert brute.exceptAll(fast).count() == 0
 
 
 def test_dense_rank_by_value_matches_window_with_nulls_last(spark):
