@@ -198,21 +198,28 @@ def promo_points(
 def membership(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase of a menu product, flagged 'Y' when the buyer was a member that day."""
     joined = priced_sales(sales, menu).join(_members(members), on="customer_id", how="left")
+    return conform(_flag(joined), MEMBERSHIP_COLUMNS)
+
+
+def _flag(joined: DataFrame) -> DataFrame:
     is_member = F.col("join_date").isNotNull() & (F.col("order_date") >= F.col("join_date"))
-    out = joined.withColumn("member", F.when(is_member, "Y").otherwise("N"))
-    return conform(out, MEMBERSHIP_COLUMNS)
+    return joined.withColumn("member", F.when(is_member, "Y").otherwise("N"))
 
 
-def _ranked_membership(flagged: DataFrame, partition: list[str]) -> DataFrame:
+def _ranked_membership(sales: DataFrame, menu: DataFrame, members: DataFrame, partition: list[str]) -> DataFrame:
     """Membership rows with the rank of each 'Y' row within ``partition``, ordered by day and name.
 
-    The sale rows are reduced to distinct output rows with their counts, ranked
-    there (a customer's window holds at most one row per day, name, price and
-    flag), and expanded back to one row per sale; the sales are read once and
-    never shuffled whole.
+    Sales are first counted per (customer, day, product) with a map-side
+    partial aggregate; the menu and member joins, the flag and the rank are
+    computed on those counts (a customer's window holds at most one row per day
+    and product), and the counts are then expanded back to one row per sale.
+    The sales are read once and never shuffled whole.
     """
-    counted = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias("n"))
-    ranked = weighted_rank(counted, partition, ["order_date", "product_name"], "n", "rank")
+    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = counts.join(_menu(menu), on="product_id", how="inner").join(
+        _members(members), on="customer_id", how="left"
+    )
+    ranked = weighted_rank(_flag(joined), partition, ["order_date", "product_name"], "n", "rank")
     rows = expand_counts(ranked, "n", 1, "_copy")
     out = rows.withColumn("rank", F.when(F.col("member") == "Y", F.col("rank")))
     return conform(out, MEMBERSHIP_RANK_COLUMNS)
@@ -220,12 +227,12 @@ def _ranked_membership(flagged: DataFrame, partition: list[str]) -> DataFrame:
 
 def membership_rank(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Membership rows with the rank of each member purchase among all the customer's purchases."""
-    return _ranked_membership(membership(sales, menu, members), ["customer_id"])
+    return _ranked_membership(sales, menu, members, ["customer_id"])
 
 
 def membership_rank_fixed(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Membership rows with the rank of each member purchase among purchases made as a member."""
-    return _ranked_membership(membership(sales, menu, members), ["customer_id", "member"])
+    return _ranked_membership(sales, menu, members, ["customer_id", "member"])
 
 
 # Jobs: (spark, root folder of the raw tables) -> result DataFrame.
