@@ -13,10 +13,25 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
+# Results of size checks of file-backed tables, by (input files, plan, bound). Parquet files are
+# immutable once written, so the row count of the same files under the same plan cannot change.
+_CHECKED: dict[tuple, bool] = {}
+
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most one row more)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has no more than ``max_rows`` rows (reads at most one row more).
+
+    The answer for a table read from files is remembered for the same files
+    and plan; a table with new or other files is checked again.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, df.semanticHash(), max_rows) if files else None
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    if key is not None:
+        _CHECKED[key] = small
+    return small
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
