@@ -23,3 +23,29 @@ def test_matches_reference_sql(spark, connections, name, dataset):
     root, con = connections[dataset]
     result = JOBS[name](spark, root)
     assert compare(result, con, REFERENCE_SQL[name]) == []
+
+
+SETTING_SENSITIVE = [
+    "clean_runner_orders",
+    "clean_calls",
+    "delivery_hourly_volume",
+    "delivery_weekday_volume",
+    "delivery_pickup_time",
+    "delivery_report",
+    "layoffs_by_month",
+    "subs_time_to_annual_buckets_fixed",
+    "calls_csat_by_region",
+]
+
+
+@pytest.mark.parametrize("name", SETTING_SENSITIVE)
+def test_results_do_not_depend_on_session_settings(spark, connections, name):
+    root, con = connections["odd"]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert compare(JOBS[name](spark, root), con, REFERENCE_SQL[name]) == []
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
