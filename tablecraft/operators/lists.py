@@ -29,7 +29,10 @@ def item_frequencies(df: DataFrame, column: str, out_col: str, max_items: int |
 
 
 def ordered_concat(df: DataFrame, group: list[str], column: str, sep: str, out_col: str) -> DataFrame:
-    """Concatenate a group's values in ascending value order (``GROUP_CONCAT ... ORDER BY``)."""
-    return df.groupBy(*group).agg(
-        F.array_join(F.sort_array(F.collect_list(F.col(column))), sep).alias(out_col)
-    )
+    """Concatenate a group's values, sorted in their own type (numbers numerically), as text.
+
+    Meant for groups of bounded size (a recipe, a list of a dimension's ids):
+    each group's values are gathered into one array.
+    """
+    values = F.sort_array(F.collect_list(F.col(column)))
+    return df.groupBy(*group).agg(F.array_join(F.transform(values, lambda v: v.cast("string")), sep).alias(out_col))

@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 from tablecraft.functions.dates import yyyymmdd
 from tablecraft.functions.numbers import rounded_ratio
 from tablecraft.functions.shape import conform
-from tablecraft.operators.lifecycle import bucket_label, next_after, previous_state, share_of_rows, state_as_of
+from tablecraft.operators.lifecycle import (
+    bucket_label,
+    funnel_counts,
+    next_after,
+    previous_state,
+    share_of_rows,
+    state_as_of,
+)
 from tablecraft.plans._io import load
 
 TRIAL, BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL, CHURN = 0, 1, 2, 3, 4
@@ -77,9 +84,9 @@ def events_after(subs: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFrame
 
 def churn_rate(subs: DataFrame) -> DataFrame:
     """Customers who ever churned, and their share of all customers (one decimal)."""
-    per_customer = subs.groupBy("customer_id").agg(F.max(F.col("plan_id") == CHURN).alias("churned"))
-    totals = per_customer.agg(F.count(F.lit(1)).alias("total"), F.count_if("churned").alias("churned_count"))
-    out = totals.withColumn("churn_pct", rounded_ratio(F.col("churned_count") * 100, F.col("total"), 1))
+    per_customer = subs.groupBy("customer_id").agg(F.max(F.col("plan_id") == CHURN).alias("churned_count"))
+    totals = funnel_counts(per_customer, ["churned_count"])
+    out = totals.withColumn("churn_pct", rounded_ratio(F.col("churned_count") * 100, F.col("entities"), 1))
     return conform(out, "churned_count bigint, churn_pct double")
 
 
@@ -96,22 +103,18 @@ def _trial_summary(subs: DataFrame) -> DataFrame:
 def churn_after_trial(subs: DataFrame) -> DataFrame:
     """Trial customers with a churn row at any date after their trial, and their share."""
     trials = _trial_summary(subs).filter(F.col("trial_date").isNotNull())
-    totals = trials.agg(
-        F.count(F.lit(1)).alias("trials"),
-        F.count_if(F.col("last_churn") > F.col("trial_date")).alias("churned_after_trial_count"),
-    )
-    out = totals.withColumn("pct", rounded_ratio(F.col("churned_after_trial_count") * 100, F.col("trials"), 1))
+    flags = trials.select((F.col("last_churn") > F.col("trial_date")).alias("churned_after_trial_count"))
+    totals = funnel_counts(flags, ["churned_after_trial_count"])
+    out = totals.withColumn("pct", rounded_ratio(F.col("churned_after_trial_count") * 100, F.col("entities"), 1))
     return conform(out, "churned_after_trial_count bigint, pct double")
 
 
 def plan_after_trial(subs: DataFrame) -> DataFrame:
     """Trial customers with any later row of a plan above trial (churn included), and their share."""
     trials = _trial_summary(subs).filter(F.col("trial_date").isNotNull())
-    totals = trials.agg(
-        F.count(F.lit(1)).alias("trials"),
-        F.count_if(F.col("last_paid_or_churn") > F.col("trial_date")).alias("stay_after_trial_count"),
-    )
-    out = totals.withColumn("pct", rounded_ratio(F.col("stay_after_trial_count") * 100, F.col("trials"), 1))
+    flags = trials.select((F.col("last_paid_or_churn") > F.col("trial_date")).alias("stay_after_trial_count"))
+    totals = funnel_counts(flags, ["stay_after_trial_count"])
+    out = totals.withColumn("pct", rounded_ratio(F.col("stay_after_trial_count") * 100, F.col("entities"), 1))
     return conform(out, "stay_after_trial_count bigint, pct double")
 
 
@@ -127,11 +130,9 @@ def next_plan_after_trial(subs: DataFrame) -> DataFrame:
 
 def churn_after_trial_fixed(subs: DataFrame) -> DataFrame:
     """Trial customers whose very next plan is churn, and their share of trial customers."""
-    nxt = next_plan_after_trial(subs)
-    totals = nxt.agg(
-        F.count(F.lit(1)).alias("trials"), F.count_if(F.col("next_state") == CHURN).alias("churned_count")
-    )
-    out = totals.withColumn("pct", rounded_ratio(F.col("churned_count") * 100, F.col("trials"), 1))
+    flags = next_plan_after_trial(subs).select((F.col("next_state") == CHURN).alias("churned_count"))
+    totals = funnel_counts(flags, ["churned_count"])
+    out = totals.withColumn("pct", rounded_ratio(F.col("churned_count") * 100, F.col("entities"), 1))
     return conform(out, "churned_count bigint, pct double")
 
 

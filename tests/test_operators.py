@@ -26,7 +26,7 @@ from tablecraft.operators.cleaning import (
 from tablecraft.operators.constraints import enforce, split_valid
 from tablecraft.operators.joins import bounded_broadcast, has_at_most
 from tablecraft.operators.lifecycle import bucket_label, next_after, previous_state, state_as_of
-from tablecraft.operators.lists import explode_list, item_frequencies
+from tablecraft.operators.lists import explode_list, item_frequencies, ordered_concat
 from tablecraft.operators.ranking import dense_rank_by_value, first_per_key, running_total, weighted_rank
 from tablecraft.schemas import LAYOFFS
 from tablecraft.sources import append_rows, read_csv, stage, write_table
@@ -231,3 +231,9 @@ def test_csv_import_and_table_round_trip(spark):
     copy = stage(stored, "t_copy", path=os.path.join(work, "copy"))
     assert copy.count() == 2
     assert append_rows(copy, df).count() == 4
+
+
+def test_ordered_concat_sorts_numbers_numerically(spark):
+    df = spark.createDataFrame([("a", 10), ("a", 2), ("a", 1), ("b", 3)], "g string, v long")
+    out = {r.g: r.s for r in ordered_concat(df, ["g"], "v", ",", "s").collect()}
+    assert out == {"a": "1,2,10", "b": "3"}
