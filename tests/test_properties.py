@@ -78,3 +78,30 @@ def test_last_running_total_equals_dated_total(spark, root_odd):
 def test_duplicate_audit_counts_what_deduplication_removes(spark, root_odd):
     raw = load(spark, root_odd, "layoffs")[0]
     assert layoffs.duplicates_audit(raw).count() == raw.count() - raw.dropDuplicates().count()
+
+
+def test_shuffle_paths_beyond_broadcast_bounds_give_the_same_results(spark, root_odd, monkeypatch):
+    from tablecraft.plans import delivery, pizzas
+
+    sales, menu, members = load(spark, root_odd, "diner_sales", "menu", "members")
+    co = delivery.clean_customer_orders(load(spark, root_odd, "customer_orders")[0], True)
+    ro = delivery.clean_runner_orders(load(spark, root_odd, "runner_orders")[0], "leading_number")
+    pizza_menu, toppings = load(spark, root_odd, "pizza_menu", "pizza_toppings")
+    cases = {
+        "first_after_join": lambda: loyalty.first_after_join(sales, menu, members),
+        "membership_rank": lambda: loyalty.membership_rank(sales, menu, members),
+        "promo_points": lambda: loyalty.promo_points(sales, menu, members),
+        "by_pizza": lambda: delivery.by_pizza(co, ro, pizza_menu),
+        "line_labels": lambda: pizzas.line_labels(co, pizza_menu, toppings),
+        "ingredient_usage": lambda: pizzas.ingredient_usage(co, ro, pizza_menu, toppings),
+    }
+    broadcast = {name: _bag(build()) for name, build in cases.items()}
+    monkeypatch.setattr(loyalty, "MAX_BROADCAST_MEMBERS", 0)
+    monkeypatch.setattr(loyalty, "MAX_MENU_ROWS", 0)
+    monkeypatch.setattr(delivery, "MAX_MENU_ROWS", 0)
+    monkeypatch.setattr(pizzas, "MAX_MENU_ROWS", 0)
+    monkeypatch.setattr(pizzas, "MAX_TOPPINGS", 0)
+    for name, build in cases.items():
+        df = build()
+        assert "broadcast" not in df._jdf.queryExecution().analyzed().toString().lower(), name
+        assert _bag(df) == broadcast[name], name
