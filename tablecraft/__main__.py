@@ -3,6 +3,7 @@
     python -m tablecraft list
     python -m tablecraft run loyalty_total_spend --root /data/raw --show 20
     python -m tablecraft run loyalty_total_spend --root /data/raw --out /data/results/total_spend
+    python -m tablecraft report --root /data/raw --out /data/results/2024-06-01
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from tablecraft.catalog import DESCRIPTIONS, JOBS
+from tablecraft.plans.reports import write_reports
 from tablecraft.session import local_session
 
 
@@ -22,6 +24,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--root", required=True, help="folder holding <table>.parquet files")
     run.add_argument("--out", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    report = sub.add_parser("report", help="clean once and write every report")
+    report.add_argument("--root", required=True, help="folder holding <table>.parquet files")
+    report.add_argument("--out", required=True, help="new folder for the cleaned tables and the reports")
+    report.add_argument("--only", help="comma-separated report names")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -30,6 +36,11 @@ def main(argv: list[str] | None = None) -> None:
         return
 
     spark = local_session()
+    if args.command == "report":
+        names = args.only.split(",") if args.only else None
+        for name, folder in write_reports(spark, args.root, args.out, names).items():
+            print(f"{name}\t{folder}")
+        return
     result = JOBS[args.name](spark, args.root)
     if args.out:
         result.write.parquet(args.out)
