@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablecraft.functions.text import strict_number
+
 # Rows generated per task when expanding a repeated group back into rows.
 EXPANSION_CHUNK = 100_000
 
@@ -71,6 +73,18 @@ def drop_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.dropna(how="all", subset=list(columns))
 
 
+def strip_units(df: DataFrame, column: str, units: Sequence[str], dtype: str) -> DataFrame:
+    """Read numbers written with units ('23.4 km', '10minutes'): remove each unit text, trim, cast.
+
+    Units are removed in the order given (put longer spellings first). Text
+    that is still not a number fails the job; NULL stays NULL.
+    """
+    text = F.col(column)
+    for unit in units:
+        text = F.replace(text, F.lit(unit), F.lit(""))
+    return df.withColumn(column, strict_number(F.trim(text), dtype, F.col(column), column))
+
+
 def deduplicate(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key (all columns by default); NULL equals NULL.
 

@@ -50,6 +50,17 @@ def previous_state(log: DataFrame, key: str, time: str, state: str, out_col: str
     return distinct_rows.withColumn(out_col, F.lag(state).over(window))
 
 
+def time_to_event(log: DataFrame, key: str, time: str, target: Column, gap) -> DataFrame:
+    """One row per target row: ``gap(first, time)`` from the entity's first row to this row.
+
+    ``gap`` combines two date columns (for example a day count). The first date
+    per entity is an aggregate joined back by key, one row per entity.
+    """
+    first = log.groupBy(key).agg(F.min(time).alias("_first"))
+    targets = log.filter(target).select(key, time).join(first, key)
+    return targets.select(key, time, gap(F.col("_first"), F.col(time)).alias("gap"))
+
+
 def with_share(df: DataFrame, count_col: str, total: Column, places: int, out_col: str = "pct") -> DataFrame:
     """Add ``count / total * 100`` rounded half up to ``places`` decimals."""
     return df.withColumn(out_col, rounded_ratio(F.col(count_col) * 100, total, places))

@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tablecraft.functions.dates import aligned_week_start, monday_week_start, parse_timestamp_strict
 from tablecraft.functions.numbers import exact_mean
 from tablecraft.functions.shape import conform
-from tablecraft.functions.text import leading_int, split_items, strict_number
-from tablecraft.operators.cleaning import nullify
+from tablecraft.functions.text import leading_int, split_items
+from tablecraft.operators.cleaning import nullify, strip_units
 from tablecraft.operators.constraints import split_valid
 from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.operators.lists import item_frequencies
@@ -75,10 +75,9 @@ def clean_customer_orders(raw: DataFrame, blank_exclusions_as_none: bool = False
     return conform(cleaned, CUSTOMER_ORDERS_COLUMNS)
 
 
-def _reference_duration(duration: Column) -> Column:
-    """Minutes as the original cleaning reads them: only text containing 'minute' survives."""
-    stripped = F.trim(F.replace(F.replace(F.replace(duration, F.lit("minutes"), F.lit("")), F.lit("minute"), F.lit("")), F.lit("mins"), F.lit("")))
-    return F.when(duration.contains("minute"), strict_number(stripped, "int", duration, "duration"))
+# Unit spellings removed from durations by the original cleaning, in its order.
+REFERENCE_DURATION_UNITS = ["minutes", "minute", "mins"]
+DISTANCE_UNITS = ["km"]
 
 
 def clean_runner_orders(raw: DataFrame, duration_rule: str = "reference") -> DataFrame:
@@ -91,20 +90,16 @@ def clean_runner_orders(raw: DataFrame, duration_rule: str = "reference") -> Dat
     "leading_number" (the number at the start of any spelling).
     """
     df = nullify(raw, {"pickup_time": ["null"], "distance": ["null"], "duration": ["null"], "cancellation": ["null", ""]})
-    distance_text = F.trim(F.replace(F.col("distance"), F.lit("km"), F.lit("")))
+    df = strip_units(df, "distance", DISTANCE_UNITS, "decimal(5,1)")
     if duration_rule == "reference":
-        duration = _reference_duration(F.col("duration"))
+        # Only spellings containing 'minute' are read; every other spelling becomes NULL.
+        minutes = df.withColumn("duration", F.when(F.col("duration").contains("minute"), F.col("duration")))
+        df = strip_units(minutes, "duration", REFERENCE_DURATION_UNITS, "int")
     elif duration_rule == "leading_number":
-        duration = leading_int(F.col("duration"), "duration")
+        df = df.withColumn("duration", leading_int(F.col("duration"), "duration"))
     else:
         raise ValueError(f"unknown duration rule {duration_rule!r}")
-    df = df.withColumns(
-        {
-            "pickup_time": parse_timestamp_strict(F.col("pickup_time"), "pickup_time"),
-            "distance": strict_number(distance_text, "decimal(5,1)", F.col("distance"), "distance"),
-            "duration": duration,
-        }
-    )
+    df = df.withColumn("pickup_time", parse_timestamp_strict(F.col("pickup_time"), "pickup_time"))
     return conform(df, RUNNER_ORDERS_COLUMNS)
 
 

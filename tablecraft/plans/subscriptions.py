@@ -27,6 +27,7 @@ from tablecraft.operators.lifecycle import (
     previous_state,
     share_of_rows,
     state_as_of,
+    time_to_event,
 )
 from tablecraft.plans._io import load
 
@@ -189,10 +190,12 @@ def time_to_annual(subs: DataFrame, calendar_days: bool = False) -> DataFrame:
 
 def time_to_annual_buckets(subs: DataFrame, calendar_days: bool = False) -> DataFrame:
     """Annual rows counted in 30-wide buckets of their gap from the customer's first row."""
-    first = subs.groupBy("customer_id").agg(F.min("start_date").alias("first_date"))
-    annual = subs.filter(F.col("plan_id") == PRO_ANNUAL).join(first, "customer_id")
-    gap = _day_number(F.col("start_date"), calendar_days) - _day_number(F.col("first_date"), calendar_days)
-    labelled = annual.select(gap.alias("gap")).withColumn(
+
+    def gap(first: Column, date: Column) -> Column:
+        return _day_number(date, calendar_days) - _day_number(first, calendar_days)
+
+    annual = time_to_event(subs, "customer_id", "start_date", F.col("plan_id") == PRO_ANNUAL, gap)
+    labelled = annual.select("gap").withColumn(
         "period", bucket_label(F.col("gap"), BUCKET_DAYS, LAST_BUCKET_UPPER, OVERFLOW_BUCKET)
     )
     out = (
