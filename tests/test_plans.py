@@ -25,3 +25,23 @@ def test_filters_reach_the_scan(spark, root_small):
 def test_scan_reads_only_needed_columns(spark, root_small):
     plan = _plan_text(JOBS["calls_by_channel"](spark, root_small))
     assert "ReadSchema: struct<channel:string>" in plan
+
+
+def test_first_rows_use_a_hash_aggregate(spark, root_small):
+    plan = _plan_text(JOBS["loyalty_first_item"](spark, root_small))
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_membership_ranking_reads_sales_once_and_ranks_reduced_rows(spark, root_small):
+    from tablecraft.plans import loyalty
+    from tablecraft.plans._io import load
+
+    df = loyalty.membership_rank(*load(spark, root_small, "diner_sales", "menu", "members"))
+    plan = _plan_text(df)
+    assert plan.count("diner_sales.parquet") == 1
+    assert plan.index("Window") < plan.index("HashAggregate")
+
+
+def test_size_checked_dimensions_are_broadcast(spark, root_small):
+    plan = _plan_text(JOBS["delivery_by_pizza"](spark, root_small))
+    assert "BroadcastHashJoin" in plan
