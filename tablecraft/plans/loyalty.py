@@ -132,26 +132,29 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
 
 
 def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every purchase of each member on their last purchase day strictly before joining."""
-    priced = priced_sales(sales, menu)
-    days = priced.select("customer_id", "order_date").distinct()
-    last_day = (
-        days.join(_members(members), on="customer_id", how="inner")
-        .filter(F.col("order_date") < F.col("join_date"))
-        .groupBy("customer_id")
-        .agg(F.max("order_date").alias("order_date"))
+    """Every purchase of each member on their last purchase day strictly before joining.
+
+    Sales are counted once per (customer, day, product); the last day is found
+    on those counts and only that day's counts are expanded back to one row per
+    purchase, so the sales are read once.
+    """
+    counts = _daily_counts(sales, menu).join(_members(members), on="customer_id", how="inner").filter(
+        F.col("order_date") < F.col("join_date")
     )
-    out = priced.join(last_day, on=["customer_id", "order_date"], how="inner")
+    last_day = counts.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
+    that_day = counts.join(last_day, on=["customer_id", "order_date"], how="inner")
+    out = expand_counts(that_day, "n", 1, "_copy")
     return conform(out, "customer_id string, order_date date, product_name string")
 
 
 def _daily_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Purchases per (customer, day, product) with the product's price; a partial aggregate."""
-    return (
-        priced_sales(sales, menu)
-        .groupBy("customer_id", "order_date", "product_id", "price")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Purchases of menu products per (customer, day, product), with name and price.
+
+    The count runs on the raw sales with a map-side partial aggregate; the
+    menu is joined to the much smaller counted rows.
+    """
+    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(_menu(menu), on="product_id", how="inner")
 
 
 def pre_member_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
