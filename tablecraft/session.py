@@ -19,12 +19,27 @@ def shared_dir(spark: SparkSession) -> str:
     SQL warehouse folder is used instead, which is the shared location managed
     tables already live in.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, prefix: str = "tablecraft-checkpoint-") -> str:
+    """The session's checkpoint folder, creating a local one only when the session names none.
+
+    ``spark.checkpoint.dir`` cannot be changed once the context runs, so a
+    session without it gets its folder through ``setCheckpointDir``, which
+    ``shared_dir`` also reads. Meant for single-machine sessions; a cluster
+    session names its shared folder in its configuration.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=prefix))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """Location of a result table written by this package."""
     return f"{shared_dir(spark)}/tablecraft/{name}"
@@ -50,8 +65,5 @@ def local_session(app: str = "tablecraft", cores: str = "*", shuffle_partitions:
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tablecraft-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(spark)
     return spark

@@ -1,9 +1,10 @@
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tablecraft.session import ensure_checkpoint_dir
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
@@ -23,9 +24,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tablecraft-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
+    ensure_checkpoint_dir(session, prefix="tablecraft-test-")
     yield session
 
 
