@@ -133,6 +133,11 @@ JOBS: dict[str, Job] = {
     "calls_by_reason": calls.by_reason_job,
     "calls_center_performance": calls.center_performance_job,
     "calls_daily_csat": calls.daily_csat_job,
+    "loyalty_monthly_sales": loyalty.monthly_sales_job,
+    "delivery_runner_ratings": delivery.runner_ratings_job,
+    "subs_monthly_plan_mix": subscriptions.monthly_plan_mix_job,
+    "calls_csat_by_reason": calls.csat_by_reason_job,
+    "calls_sla_by_center": calls.sla_by_center_job,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -241,6 +246,11 @@ REFERENCE_SQL: dict[str, str] = {
     "calls_by_reason": calls_sql.CALLS_BY_REASON_SQL,
     "calls_center_performance": calls_sql.CALLS_CENTER_PERFORMANCE_SQL,
     "calls_daily_csat": calls_sql.CALLS_DAILY_CSAT_SQL,
+    "loyalty_monthly_sales": loyalty_sql.MONTHLY_SALES_SQL,
+    "delivery_runner_ratings": delivery_sql.RUNNER_RATINGS_SQL,
+    "subs_monthly_plan_mix": subscriptions_sql.MONTHLY_PLAN_MIX_SQL,
+    "calls_csat_by_reason": calls_sql.CALLS_CSAT_BY_REASON_SQL,
+    "calls_sla_by_center": calls_sql.CALLS_SLA_BY_CENTER_SQL,
 }
 
 # What each analysis tells its reader, one line each.
@@ -350,4 +360,9 @@ DESCRIPTIONS: dict[str, str] = {
     "calls_by_reason": "calls per reason, most common first",
     "calls_center_performance": "calls and satisfaction per centre, busiest first",
     "calls_daily_csat": "mean satisfaction per day",
+    "loyalty_monthly_sales": "purchases, buying customers and menu revenue per month",
+    "delivery_runner_ratings": "delivered, rated, mean rating and rated share per runner",
+    "subs_monthly_plan_mix": "customers by plan at every month end, with shares",
+    "calls_csat_by_reason": "calls, scored calls and mean satisfaction per reason",
+    "calls_sla_by_center": "calls per response-time class and late share per centre",
 }

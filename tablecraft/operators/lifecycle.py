@@ -3,9 +3,9 @@
 A log holds one row per state change of an entity; a state holds until the
 entity's next row. Everything here is computed with per-entity aggregates and
 equi-joins so that an entity with a very long history is combined on the map
-side. The one window (previous state) runs over a log reduced to distinct
-(entity, date, state) rows, which bounds each window partition by the
-calendar times the number of states.
+side. The windows over an entity (previous state, state spans) run over a
+log reduced to distinct (entity, date, state) or (entity, date) rows, which
+bounds each window partition by the calendar times the number of states.
 """
 
 from __future__ import annotations
@@ -50,6 +50,53 @@ def previous_state(log: DataFrame, key: str, time: str, state: str, out_col: str
     return distinct_rows.withColumn(out_col, F.lag(state).over(window))
 
 
+def state_spans(log: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """One row per entity and time: the state that holds from ``time`` until ``until``.
+
+    ``until`` is the entity's next distinct time, NULL for its latest. Rows on
+    the same time collapse to the largest state, the one that holds at the end
+    of that time. The log is first reduced to one row per (entity, time), so
+    the ordered window over an entity is bounded by the calendar.
+    """
+    per_time = log.groupBy(key, time).agg(F.max(state).alias(state))
+    until = F.lead(time).over(Window.partitionBy(key).orderBy(time))
+    return per_time.select(key, time, state, until.alias("until"))
+
+
+def states_at_month_ends(spans: DataFrame, time: str, state: str, out_col: str = "entities") -> DataFrame:
+    """Number of entities in each state at the end of each month, from ``state_spans`` rows.
+
+    A span counts at every month end ``m`` with ``time <= m < until``, which
+    are the month ends from ``last_day(time)`` up to, not including,
+    ``last_day(until)``. Each span therefore adds +1 to its state at the first
+    and -1 at the second month end; both changes come from one pass over the
+    spans and are summed per (month end, state) on the map side. On that small
+    table a running sum per state gives the count at each month with a change,
+    which holds until the state's next change or, after its last change, up to
+    the last month end seen. Only the (month end, state) table is ordered or
+    expanded, so the work does not grow with how long an entity stays in a
+    state. A state with no entity at a month end has no row for it.
+    """
+    changes = F.array(
+        F.struct(F.last_day(time).alias("month_end"), F.lit(1).alias("delta")),
+        F.struct(F.last_day("until").alias("month_end"), F.lit(-1).alias("delta")),
+    )
+    deltas = spans.select(state, F.inline(changes)).filter(F.col("month_end").isNotNull())
+    net = deltas.groupBy("month_end", state).agg(F.sum("delta").alias("delta"))
+    per_state = Window.partitionBy(state).orderBy("month_end")
+    held = net.select(
+        state,
+        "month_end",
+        F.sum("delta").over(per_state).alias(out_col),
+        F.lead("month_end").over(per_state).alias("_next"),
+        F.max("month_end").over(Window.partitionBy()).alias("_last"),
+    ).filter(F.col(out_col) > 0)
+    through = F.coalesce(F.add_months(F.trunc("_next", "month"), -1), F.trunc("_last", "month"))
+    months = F.sequence(F.trunc("month_end", "month"), through, F.expr("INTERVAL 1 MONTH"))
+    expanded = held.select(state, out_col, F.explode(months).alias("_month"))
+    return expanded.select(F.last_day("_month").alias("month_end"), state, out_col)
+
+
 def time_to_event(log: DataFrame, key: str, time: str, target: Column, gap) -> DataFrame:
     """One row per target row: ``gap(first, time)`` from the entity's first row to this row.
 

@@ -99,6 +99,42 @@ def daily_csat(t: DataFrame) -> DataFrame:
     return conform(out, "call_timestamp date, score double")
 
 
+def csat_by_reason(t: DataFrame) -> DataFrame:
+    """Per call reason: calls, scored calls and their mean score (two decimals), lowest mean first."""
+    out = t.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("call_count"),
+        F.count("csat_score").alias("scored_calls"),
+        _score_mean(2).alias("avg_score"),
+    )
+    out = out.orderBy(F.col("avg_score").asc_nulls_last(), "reason")
+    return conform(out, "reason string, call_count bigint, scored_calls bigint, avg_score double")
+
+
+# Response-time classes against the service level agreement.
+WITHIN_SLA, BELOW_SLA, ABOVE_SLA = "Within SLA", "Below SLA", "Above SLA"
+
+
+def sla_by_center(t: DataFrame) -> DataFrame:
+    """Per centre: calls in each response-time class and the share answered later than agreed.
+
+    The share of 'Above SLA' calls is taken over all calls of the centre and
+    rounded half up to one decimal; calls without a class count only in the total.
+    """
+    response = F.col("response_time")
+    out = t.groupBy("call_center").agg(
+        F.count(F.lit(1)).alias("call_count"),
+        F.count_if(response == WITHIN_SLA).alias("within_sla"),
+        F.count_if(response == BELOW_SLA).alias("below_sla"),
+        F.count_if(response == ABOVE_SLA).alias("above_sla"),
+    )
+    out = out.withColumn("above_sla_pct", rounded_ratio(F.col("above_sla") * 100, F.col("call_count"), 1))
+    return conform(
+        out.orderBy(F.col("above_sla_pct").desc(), "call_center"),
+        "call_center string, call_count bigint, within_sla bigint, below_sla bigint, above_sla bigint, "
+        "above_sla_pct double",
+    )
+
+
 # Jobs: (spark, root folder of the raw tables) -> result DataFrame.
 
 
@@ -153,3 +189,11 @@ def center_performance_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_csat_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_csat(_clean(spark, root))
+
+
+def csat_by_reason_job(spark: SparkSession, root: str) -> DataFrame:
+    return csat_by_reason(_clean(spark, root))
+
+
+def sla_by_center_job(spark: SparkSession, root: str) -> DataFrame:
+    return sla_by_center(_clean(spark, root))

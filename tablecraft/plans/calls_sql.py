@@ -52,3 +52,20 @@ CALLS_DAILY_CSAT_SQL = f"""
 WITH {_T}
 SELECT call_timestamp, {_rounded_mean("csat_score", 2)} AS score FROM t GROUP BY call_timestamp ORDER BY call_timestamp
 """
+
+CALLS_CSAT_BY_REASON_SQL = f"""
+WITH {_T}
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS call_count, CAST(COUNT(csat_score) AS BIGINT) AS scored_calls,
+       {_rounded_mean("csat_score", 2)} AS avg_score
+FROM t GROUP BY reason
+"""
+
+CALLS_SLA_BY_CENTER_SQL = f"""
+WITH {_T}
+SELECT call_center, CAST(COUNT(*) AS BIGINT) AS call_count,
+       CAST(COUNT(*) FILTER (WHERE response_time = 'Within SLA') AS BIGINT) AS within_sla,
+       CAST(COUNT(*) FILTER (WHERE response_time = 'Below SLA') AS BIGINT) AS below_sla,
+       CAST(COUNT(*) FILTER (WHERE response_time = 'Above SLA') AS BIGINT) AS above_sla,
+       {round_half_up("COUNT(*) FILTER (WHERE response_time = 'Above SLA') * 100", "COUNT(*)", 1)} AS above_sla_pct
+FROM t GROUP BY call_center
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import aligned_week_start, monday_week_start, parse_timestamp_strict
-from tablecraft.functions.numbers import exact_mean
+from tablecraft.functions.numbers import exact_mean, rounded_ratio
 from tablecraft.functions.shape import conform
 from tablecraft.functions.text import leading_int, split_items
 from tablecraft.operators.cleaning import nullify, strip_units
@@ -412,6 +412,45 @@ def validate_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return conform(accepted, "order_id bigint, runner_id bigint, rating int"), rejected
 
 
+# Accepted ratings are whole numbers from 1 to 5, so an order has at most five distinct ones and
+# 60 (divisible by 1, 2, 3, 4 and 5) times the mean of an order's distinct ratings is a whole number.
+RATING_MEAN_SCALE = 60
+
+
+def runner_ratings(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per runner: delivered orders, how many were rated, their mean rating and the rated share.
+
+    A rating counts for a delivered order when it names the runner who
+    delivered it; ratings of cancelled or unknown orders, or naming another
+    runner, are left out. An order rated more than once gets the mean of its
+    distinct ratings, so an exact resubmission counts once and every rated
+    order weighs the same in its runner's mean. The mean is rounded half up to
+    two decimals from exact integer sums (60 times each order's mean), the
+    share to one decimal; the mean is NULL for a runner with no rated order.
+    """
+    rating = F.col("rating")
+    per_order = ratings.groupBy("order_id", "runner_id").agg(
+        (F.sum_distinct(rating) * RATING_MEAN_SCALE / F.count_distinct(rating)).cast("long").alias("scaled")
+    )
+    delivered = _delivered(runner_orders).select("order_id", "runner_id")
+    rated = delivered.join(per_order, ["order_id", "runner_id"], "left")
+    out = rated.groupBy("runner_id").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count("scaled").alias("rated_orders"),
+        F.sum("scaled").alias("_scaled_sum"),
+    )
+    out = out.select(
+        "runner_id",
+        "delivered_orders",
+        "rated_orders",
+        rounded_ratio(F.col("_scaled_sum"), F.col("rated_orders") * RATING_MEAN_SCALE, 2).alias("avg_rating"),
+        rounded_ratio(F.col("rated_orders") * 100, F.col("delivered_orders"), 1).alias("rated_pct"),
+    )
+    return conform(
+        out, "runner_id bigint, delivered_orders bigint, rated_orders bigint, avg_rating double, rated_pct double"
+    )
+
+
 def report(orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
     """One row per delivered pizza and matching rating (as the original SQL joins them)."""
     sizes = _pizzas_per_order(orders).withColumnRenamed("n", "number_of_pizza")
@@ -623,3 +662,7 @@ def net_revenue_job(spark: SparkSession, root: str) -> DataFrame:
 
 def net_revenue_fixed_job(spark: SparkSession, root: str) -> DataFrame:
     return net_revenue_fixed(_orders(spark, root, True), _runs(spark, root, "leading_number"))
+
+
+def runner_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    return runner_ratings(_runs(spark, root, "leading_number"), _accepted_ratings(spark, root))

@@ -238,6 +238,28 @@ def membership_rank_fixed(sales: DataFrame, menu: DataFrame, members: DataFrame)
     return _ranked_membership(sales, menu, members, ["customer_id", "member"])
 
 
+def monthly_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    """Per calendar month: purchases, distinct buying customers and menu revenue.
+
+    Every purchase counts; revenue adds the menu price of purchases of priced
+    menu products (0 when there are none). The menu is joined by broadcast on
+    the map side, purchases are first combined per (month, customer), and a
+    second, small aggregate counts the customers of each month, so no distinct
+    aggregate over raw rows is needed and a heavy customer is one row per month.
+    """
+    month = F.trunc("order_date", "month").alias("month_start")
+    priced = sales.join(_menu(menu).select("product_id", "price"), on="product_id", how="left")
+    per_customer = priced.groupBy(month, "customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
+    )
+    out = per_customer.groupBy("month_start").agg(
+        F.sum("purchases").alias("purchases"),
+        F.count(F.lit(1)).alias("customers"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"),
+    )
+    return conform(out.orderBy("month_start"), "month_start date, purchases bigint, customers bigint, revenue bigint")
+
+
 # Jobs: (spark, root folder of the raw tables) -> result DataFrame.
 
 
@@ -304,3 +326,7 @@ def membership_rank_fixed_job(spark: SparkSession, root: str, out: str | None =
     """Build and store the membership table with ranks counted over member purchases only."""
     table = membership_rank_fixed(*load(spark, root, "diner_sales", "menu", "members"))
     return write_table(table, "membership_rank_member_only", out)
+
+
+def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_sales(*load(spark, root, "diner_sales", "menu"))

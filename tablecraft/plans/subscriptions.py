@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import yyyymmdd
@@ -27,6 +27,8 @@ from tablecraft.operators.lifecycle import (
     previous_state,
     share_of_rows,
     state_as_of,
+    state_spans,
+    states_at_month_ends,
     time_to_event,
 )
 from tablecraft.plans._io import load
@@ -156,6 +158,25 @@ def plan_snapshot(subs: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF) -> DataFram
     return conform(out, "plan_name string, customer_count bigint, pct double")
 
 
+def monthly_plan_mix(subs: DataFrame) -> DataFrame:
+    """Customers by plan at the end of every month, among customers seen by then, with shares.
+
+    The plan snapshot taken at each month end from the first to the last month
+    of the log: a customer's plan is their latest row on or before the month
+    end (on one day the largest plan), churn included. Shares are of all
+    customers seen by that month end, rounded half up to one decimal. The
+    counts come from +1/-1 changes per plan span, so no per-customer row is
+    repeated for every month.
+    """
+    spans = state_spans(subs, "customer_id", "start_date", "plan_id")
+    counts = states_at_month_ends(spans, "start_date", "plan_id", "customer_count")
+    total = F.sum("customer_count").over(Window.partitionBy("month_end"))
+    shared = counts.withColumn("pct", rounded_ratio(F.col("customer_count") * 100, total, 1))
+    named = shared.withColumn("plan_name", plan_name(F.col("plan_id"))).filter(F.col("plan_name").isNotNull())
+    out = named.orderBy("month_end", "plan_id")
+    return conform(out, "month_end date, plan_name string, customer_count bigint, pct double")
+
+
 def annual_upgrades(subs: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date | None = None) -> DataFrame:
     """Customers with an annual plan started on or before ``cutoff`` (and on or after ``start`` if given)."""
     rows = subs.filter((F.col("plan_id") == PRO_ANNUAL) & (F.col("start_date") <= F.lit(cutoff)))
@@ -303,3 +324,7 @@ def downgrades_job(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) ->
 
 def downgrades_fixed_job(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return downgrades_fixed(_subs(spark, root), year)
+
+
+def monthly_plan_mix_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_plan_mix(_subs(spark, root))

@@ -161,3 +161,24 @@ p AS (SELECT customer_id, plan_id, start_date,
 SELECT CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS customer_count
 FROM p WHERE plan_id = 1 AND prev_plan = 2 AND year(start_date) = 2020
 """
+
+MONTHLY_PLAN_MIX_SQL = f"""
+WITH bounds AS (SELECT MIN(start_date) AS lo, MAX(start_date) AS hi FROM subscriptions),
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS m
+        FROM bounds)
+),
+ranked AS (
+  SELECT m.month_end, s.plan_id,
+         ROW_NUMBER() OVER (PARTITION BY m.month_end, s.customer_id ORDER BY s.start_date DESC, s.plan_id DESC) AS rn
+  FROM months m JOIN subscriptions s ON s.start_date <= m.month_end
+),
+cur AS (SELECT month_end, plan_id FROM ranked WHERE rn = 1),
+total AS (SELECT month_end, COUNT(*) AS n FROM cur GROUP BY month_end),
+by_plan AS (SELECT month_end, plan_id, COUNT(*) AS n FROM cur GROUP BY month_end, plan_id)
+SELECT b.month_end, {_PLAN_NAME.format(col="b.plan_id")} AS plan_name, CAST(b.n AS BIGINT) AS customer_count,
+       {round_half_up("b.n * 100", "t.n", 1)} AS pct
+FROM by_plan b JOIN total t ON b.month_end = t.month_end
+WHERE b.plan_id BETWEEN 0 AND 4
+"""

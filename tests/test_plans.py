@@ -45,3 +45,14 @@ def test_membership_ranking_reads_sales_once_and_ranks_reduced_rows(spark, root_
 def test_size_checked_dimensions_are_broadcast(spark, root_small):
     plan = _plan_text(JOBS["delivery_by_pizza"](spark, root_small))
     assert "BroadcastHashJoin" in plan
+
+
+def test_monthly_plan_mix_reads_the_log_once_and_shuffles_no_month_per_customer(spark, root_small):
+    plan = _plan_text(JOBS["subs_monthly_plan_mix"](spark, root_small))
+    assert plan.count("subscriptions.parquet") == 1
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" not in plan
+
+
+def test_monthly_sales_join_the_menu_without_shuffling_sales(spark, root_small):
+    plan = _plan_text(JOBS["loyalty_monthly_sales"](spark, root_small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
