@@ -93,80 +93,100 @@ def _combos(orders: DataFrame, pizza_menu: DataFrame) -> DataFrame:
 
 
 def _list_names(combos: DataFrame, toppings: DataFrame) -> DataFrame:
-    """Per combination: the topping names of its exclusions and of its extras, each in list order with repeats."""
+    """Per combination and pizza name: the topping names of its exclusions and of its extras.
 
-    def items(column: str) -> DataFrame:
-        return combos.filter(F.col(column).isNotNull()).select(
-            *COMBO, F.lit(column).alias("list"), F.posexplode(split_items(F.col(column))).alias("pos", "item")
-        )
+    Names are in list order with repeats. Both lists of a combination are
+    exploded from one array (outer, so a combination without items keeps a
+    row), matched to the toppings by a left join and regrouped; ids missing
+    from the toppings are skipped. Each combination is one group, built from
+    its own items only.
+    """
+
+    def tagged(column: str) -> Column:
+        items = F.coalesce(split_items(F.col(column)), F.array().cast("array<string>"))
+        return F.transform(items, lambda item, pos: F.struct(F.lit(column).alias("list"), pos.alias("pos"), item.alias("item")))
 
-    both = items("exclusions").unionByName(items("extras"))
-    named = both.join(toppings, _item_id(both["item"]) == toppings["topping_id"], "inner")
+    both = combos.select(*COMBO, "pizza_name", F.explode_outer(F.concat(tagged("exclusions"), tagged("extras"))).alias("e"))
+    named = both.join(toppings, _item_id(F.col("e.item")) == toppings["topping_id"], "left")
 
     def joined(column: str) -> Column:
-        entries = F.array_sort(F.collect_list(F.when(F.col("list") == column, F.struct("pos", "topping_name"))))
+        wanted = (F.col("e.list") == column) & F.col("topping_name").isNotNull()
+        entries = F.array_sort(F.collect_list(F.when(wanted, F.struct(F.col("e.pos").alias("pos"), "topping_name"))))
         return F.array_join(F.transform(entries, lambda e: e["topping_name"]), ", ")
 
-    return named.groupBy(*COMBO).agg(joined("exclusions").alias("excl_names"), joined("extras").alias("extra_names"))
+    return named.groupBy(*COMBO, "pizza_name").agg(
+        joined("exclusions").alias("excl_names"), joined("extras").alias("extra_names")
+    )
 
 
 def line_labels(orders: DataFrame, pizza_menu: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """A readable label per ordered pizza: name, then ' - Exclude ...' and ' - Extra ...' when set."""
-    combos = _combos(orders, pizza_menu)
-    names = _list_names(combos, _toppings(pizza_toppings))
-    labelled = _combo_join(combos, names, "left").select("l.*", "r.excl_names", "r.extra_names")
+    names = _list_names(_combos(orders, pizza_menu), _toppings(pizza_toppings))
     label = F.concat(
         F.col("pizza_name"),
-        F.when(F.col("exclusions").isNotNull(), F.concat(F.lit(" - Exclude "), F.coalesce("excl_names", F.lit(""))))
-        .otherwise(F.lit("")),
-        F.when(F.col("extras").isNotNull(), F.concat(F.lit(" - Extra "), F.coalesce("extra_names", F.lit(""))))
-        .otherwise(F.lit("")),
+        F.when(F.col("exclusions").isNotNull(), F.concat(F.lit(" - Exclude "), F.col("excl_names"))).otherwise(F.lit("")),
+        F.when(F.col("extras").isNotNull(), F.concat(F.lit(" - Extra "), F.col("extra_names"))).otherwise(F.lit("")),
     )
-    per_combo = labelled.select(*COMBO, label.alias("label"))
+    per_combo = names.select(*COMBO, label.alias("label"))
     return conform(_join_back(orders, per_combo, "label"), "order_id bigint, pizza_id bigint, label string")
 
 
 def _ids(raw: Column) -> Column:
-    """A comma list as an array of topping ids (items that are not numbers are dropped)."""
-    return F.filter(F.transform(split_items(raw), _item_id), lambda t: t.isNotNull())
+    """A comma list as an array of topping ids, items trimmed; items that are not numbers are dropped.
+
+    Splitting the trimmed text at commas with the spaces around them, casting
+    the array and compacting it uses compiled expressions only.
+    """
+    items = F.split(F.trim(raw), " *, *")
+    return F.array_compact(items.try_cast("array<bigint>"))
 
 
-def _quantities(combos: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _quantities(combos: DataFrame, carry: tuple[str, ...] = (), outer: bool = False) -> DataFrame:
     """Per combination and topping id: 1 if in the recipe and not excluded, plus its count in extras.
 
-    Computed with array functions inside one projection, then exploded: no
-    join or regrouping is needed for the arithmetic.
+    The recipe, exclusion and extra id arrays are parsed once per combination,
+    the candidate ids (recipe and extras) exploded, and each quantity computed
+    from the arrays with compiled array functions: no join or regrouping is
+    needed for the arithmetic. With ``outer`` a combination without any
+    candidate topping keeps one row with NULLs.
     """
-    recipe = F.array_distinct(_ids(F.col("toppings")))
-    excluded = F.coalesce(_ids(F.col("exclusions")), F.array().cast("array<bigint>"))
-    extras = F.coalesce(_ids(F.col("extras")), F.array().cast("array<bigint>"))
-    candidates = F.array_distinct(F.concat(recipe, extras))
-
-    def quantity(t: Column) -> Column:
-        kept = F.when(F.array_contains(recipe, t) & ~F.array_contains(excluded, t), 1).otherwise(0)
-        return F.struct(t.alias("topping_id"), (kept + F.size(F.filter(extras, lambda x: x == t))).alias("quantity"))
-
-    per_topping = combos.select(*COMBO, *carry, F.explode(F.transform(candidates, quantity)).alias("q"))
-    return per_topping.select(
-        *COMBO, *carry, F.col("q.topping_id").alias("topping_id"), F.col("q.quantity").cast("long").alias("quantity")
+    empty = F.array().cast("array<bigint>")
+    parsed = combos.select(
+        *COMBO,
+        *carry,
+        F.array_distinct(_ids(F.col("toppings"))).alias("_recipe"),
+        F.coalesce(_ids(F.col("exclusions")), empty).alias("_excluded"),
+        F.coalesce(_ids(F.col("extras")), empty).alias("_extras"),
     )
+    explode = F.explode_outer if outer else F.explode
+    candidates = F.array_distinct(F.concat(F.col("_recipe"), F.col("_extras")))
+    per_topping = parsed.select("*", explode(candidates).alias("topping_id"))
+    t, extras = F.col("topping_id"), F.col("_extras")
+    kept = F.when(F.array_contains("_recipe", t) & ~F.array_contains("_excluded", t), 1).otherwise(0)
+    times_extra = F.size(extras) - F.size(F.array_remove(extras, t))
+    quantity = F.when(t.isNotNull(), kept + times_extra).cast("long")
+    return per_topping.select(*COMBO, *carry, "topping_id", quantity.alias("quantity"))
 
 
 def ingredient_lists(orders: DataFrame, pizza_menu: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """Per ordered pizza: 'Name: ' and its ingredients sorted by name, '2x' marking doubles."""
-    combos = _combos(orders, pizza_menu)
-    named = _quantities(combos).filter(F.col("quantity") > 0).join(_toppings(pizza_toppings), "topping_id", "inner")
-    entries = F.array_sort(F.collect_list(F.struct("topping_name", "quantity")))
+    """Per ordered pizza: 'Name: ' and its ingredients sorted by name, '2x' marking doubles.
+
+    Quantities per combination come from array functions; toppings are matched
+    by a left join and each combination is regrouped once (a combination with
+    no ingredient keeps its row and gets 'Name: '), then joined back to the
+    order rows.
+    """
+    per_topping = _quantities(_combos(orders, pizza_menu), carry=("pizza_name",), outer=True)
+    named = per_topping.join(_toppings(pizza_toppings), "topping_id", "left")
+    used = (F.col("quantity") > 0) & F.col("topping_name").isNotNull()
+    entries = F.array_sort(F.collect_list(F.when(used, F.struct("topping_name", "quantity"))))
     as_text = F.transform(
         entries,
         lambda e: F.when(e["quantity"] >= 2, F.concat(e["quantity"].cast("string"), F.lit("x"), e["topping_name"]))
         .otherwise(e["topping_name"]),
     )
-    lists = named.groupBy(*COMBO).agg(F.array_join(as_text, ", ").alias("items"))
-    with_lists = _combo_join(combos, lists, "left").select("l.*", "r.items")
-    per_combo = with_lists.select(
-        *COMBO, F.concat(F.col("pizza_name"), F.lit(": "), F.coalesce(F.col("items"), F.lit(""))).alias("ingredients")
-    )
+    lists = named.groupBy(*COMBO, "pizza_name").agg(F.array_join(as_text, ", ").alias("items"))
+    per_combo = lists.select(*COMBO, F.concat(F.col("pizza_name"), F.lit(": "), F.col("items")).alias("ingredients"))
     return conform(_join_back(orders, per_combo, "ingredients"), "order_id bigint, pizza_id bigint, ingredients string")
 
 
