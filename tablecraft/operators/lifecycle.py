@@ -97,15 +97,42 @@ def states_at_month_ends(spans: DataFrame, time: str, state: str, out_col: str =
     return expanded.select(F.last_day("_month").alias("month_end"), state, out_col)
 
 
-def time_to_event(log: DataFrame, key: str, time: str, target: Column, gap) -> DataFrame:
-    """One row per target row: ``gap(first, time)`` from the entity's first row to this row.
+def time_to_event(log: DataFrame, key: str, time: str, target: Column, gap, weight_col: str = "rows") -> DataFrame:
+    """Per entity and time with target rows: their number and ``gap(first, time)`` from the entity's first row.
+
+    ``gap`` combines two date columns (for example a day count). The log is
+    counted per (entity, time) with a map-side partial aggregate, so each
+    entity's window holds one row per distinct time, and the first time is a
+    window minimum over those rows: one scan of the log and no join. Sum
+    ``weight_col`` to count target rows.
+    """
+    counted = log.groupBy(key, time).agg(F.count_if(target).alias(weight_col))
+    with_first = counted.withColumn("_first", F.min(time).over(Window.partitionBy(key)))
+    targets = with_first.filter(F.col(weight_col) > 0)
+    return targets.select(key, time, weight_col, gap(F.col("_first"), F.col(time)).alias("gap"))
+
 
-    ``gap`` combines two date columns (for example a day count). The first date
-    per entity is an aggregate joined back by key, one row per entity.
+def next_after_latest(log: DataFrame, key: str, time: str, state: str, anchor_state) -> DataFrame:
+    """Per entity with a row in ``anchor_state``: its latest such time and the first row strictly after it.
+
+    Returns ``key``, ``anchor_time``, ``next_time`` and ``next_state``; ties on
+    the next time go to the smallest state, and both are NULL when nothing
+    follows. The log is reduced to distinct (entity, time, state) rows, the
+    anchor time is a window maximum over each entity (bounded by the calendar
+    times the states), and the next row is a per-entity aggregate on the same
+    partitioning: one scan of the log and no join.
     """
-    first = log.groupBy(key).agg(F.min(time).alias("_first"))
-    targets = log.filter(target).select(key, time).join(first, key)
-    return targets.select(key, time, gap(F.col("_first"), F.col(time)).alias("gap"))
+    rows = log.select(key, time, state).distinct()
+    latest = F.max(F.when(F.col(state) == anchor_state, F.col(time))).over(Window.partitionBy(key))
+    marked = rows.withColumn("anchor_time", latest).filter(F.col("anchor_time").isNotNull())
+    later = F.col(time) > F.col("anchor_time")
+    candidates = marked.select(
+        key,
+        "anchor_time",
+        F.when(later, F.col(time)).alias("next_time"),
+        F.when(later, F.col(state)).alias("next_state"),
+    )
+    return first_per_key(candidates, [key, "anchor_time"], ["next_time", "next_state"])
 
 
 def with_share(df: DataFrame, count_col: str, total: Column, places: int, out_col: str = "pct") -> DataFrame:

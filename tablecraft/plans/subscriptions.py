@@ -23,7 +23,7 @@ from tablecraft.functions.shape import conform
 from tablecraft.operators.lifecycle import (
     bucket_label,
     funnel_counts,
-    next_after,
+    next_after_latest,
     previous_state,
     share_of_rows,
     state_as_of,
@@ -122,13 +122,9 @@ def plan_after_trial(subs: DataFrame) -> DataFrame:
 
 
 def next_plan_after_trial(subs: DataFrame) -> DataFrame:
-    """Per trial customer: the trial date and the plan of the first row after it (NULL if none)."""
-    trials = (
-        subs.filter(F.col("plan_id") == TRIAL)
-        .groupBy("customer_id")
-        .agg(F.max("start_date").alias("trial_date"))
-    )
-    return next_after(subs, trials, "customer_id", "start_date", "plan_id", "trial_date")
+    """Per trial customer: the latest trial date and the plan of the first row after it (NULL if none)."""
+    nxt = next_after_latest(subs, "customer_id", "start_date", "plan_id", TRIAL)
+    return nxt.select("customer_id", F.col("anchor_time").alias("trial_date"), "next_time", "next_state")
 
 
 def churn_after_trial_fixed(subs: DataFrame) -> DataFrame:
@@ -216,12 +212,12 @@ def time_to_annual_buckets(subs: DataFrame, calendar_days: bool = False) -> Data
         return _day_number(date, calendar_days) - _day_number(first, calendar_days)
 
     annual = time_to_event(subs, "customer_id", "start_date", F.col("plan_id") == PRO_ANNUAL, gap)
-    labelled = annual.select("gap").withColumn(
+    labelled = annual.select("gap", "rows").withColumn(
         "period", bucket_label(F.col("gap"), BUCKET_DAYS, LAST_BUCKET_UPPER, OVERFLOW_BUCKET)
     )
     out = (
         labelled.groupBy("period")
-        .agg(F.count(F.lit(1)).alias("customer_count"), F.min("gap").alias("smallest"))
+        .agg(F.sum("rows").alias("customer_count"), F.min("gap").alias("smallest"))
         .orderBy("smallest")
     )
     return conform(out, "period string, customer_count bigint")

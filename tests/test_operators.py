@@ -25,7 +25,14 @@ from tablecraft.operators.cleaning import (
 )
 from tablecraft.operators.constraints import enforce, split_valid
 from tablecraft.operators.joins import bounded_broadcast, has_at_most
-from tablecraft.operators.lifecycle import bucket_label, next_after, previous_state, state_as_of
+from tablecraft.operators.lifecycle import (
+    bucket_label,
+    next_after,
+    next_after_latest,
+    previous_state,
+    state_as_of,
+    time_to_event,
+)
 from tablecraft.operators.lists import explode_list, item_frequencies, ordered_concat
 from tablecraft.operators.ranking import dense_rank_by_value, first_per_key, running_total, weighted_rank
 from tablecraft.schemas import LAYOFFS
@@ -184,6 +191,48 @@ def test_state_as_of_and_next_after(spark):
     assert nxt == {1: 1, 2: None}
 
 
+def _random_log(seed: int):
+    rng = random.Random(seed)
+    rows = []
+    for c in range(30):
+        day = dt.date(2020, 1, 1) + dt.timedelta(days=rng.randrange(60))
+        for _ in range(rng.randrange(1, 6)):
+            rows.append((c, rng.choice([0, 0, 1, 2, 3, 4]), day))
+            if rng.random() < 0.3:
+                rows.append(rows[-1])  # exact repeat
+            if rng.random() < 0.3:
+                rows.append((c, rng.randrange(5), day))  # another state on the same day
+            day = day + dt.timedelta(days=rng.choice([0, 1, 7, 30]))
+    return rows
+
+
+def test_next_after_latest_matches_brute_force(spark):
+    rows = _random_log(3)
+    log = spark.createDataFrame(rows, "c long, s long, t date")
+    got = {r.c: (r.anchor_time, r.next_time, r.next_state) for r in next_after_latest(log, "c", "t", "s", 0).collect()}
+    want = {}
+    for c in {r[0] for r in rows}:
+        anchor = max((t for k, s, t in rows if k == c and s == 0), default=None)
+        if anchor is None:
+            continue
+        later = sorted((t, s) for k, s, t in rows if k == c and t > anchor)
+        want[c] = (anchor, *later[0]) if later else (anchor, None, None)
+    assert got == want
+
+
+def test_time_to_event_counts_every_target_row(spark):
+    rows = _random_log(5)
+    log = spark.createDataFrame(rows, "c long, s long, t date")
+    out = time_to_event(log, "c", "t", F.col("s") == 3, lambda first, t: F.datediff(t, first)).collect()
+    got = sorted((r.c, r.gap, r.rows) for r in out)
+    first = {c: min(t for k, _, t in rows if k == c) for c in {r[0] for r in rows}}
+    counts = {}
+    for c, s, t in rows:
+        if s == 3:
+            counts[(c, (t - first[c]).days)] = counts.get((c, (t - first[c]).days), 0) + 1
+    assert got == sorted((c, gap, n) for (c, gap), n in counts.items())
+
+
 def test_previous_state_ignores_exact_repeats(spark):
     log = spark.createDataFrame([(1, 2, dt.date(2020, 1, 1)), (1, 2, dt.date(2020, 1, 1)), (1, 1, dt.date(2020, 2, 1))], "c long, s long, t date")
     rows = previous_state(log, "c", "t", "s").orderBy("t").collect()
