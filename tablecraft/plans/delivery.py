@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import aligned_week_start, monday_week_start, parse_timestamp_strict
@@ -452,15 +452,16 @@ def runner_ratings(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def report(orders: DataFrame, runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per delivered pizza and matching rating (as the original SQL joins them)."""
-    sizes = _pizzas_per_order(orders).withColumnRenamed("n", "number_of_pizza")
+    """One row per delivered pizza and matching rating (as the original SQL joins them).
+
+    The pizzas of an order are counted with a window over the order, after the
+    join with its delivery: both are partitioned by order id, an order holds a
+    handful of pizzas, and the order rows are read once.
+    """
     delivered = _delivered(runner_orders).select("order_id", "runner_id", "pickup_time", "duration", "distance")
-    rows = (
-        orders.select("customer_id", "order_id", "order_time")
-        .join(delivered, "order_id")
-        .join(sizes, "order_id")
-        .join(ratings.select("order_id", "rating"), "order_id", "left")
-    )
+    pizzas = orders.select("customer_id", "order_id", "order_time").join(delivered, "order_id")
+    sized = pizzas.withColumn("number_of_pizza", F.count(F.lit(1)).over(Window.partitionBy("order_id")))
+    rows = sized.join(ratings.select("order_id", "rating"), "order_id", "left")
     out = rows.withColumns(
         {
             "time_btw_order_and_pickup": _minutes_between(F.col("order_time"), F.col("pickup_time")),

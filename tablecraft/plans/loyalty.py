@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.shape import conform
@@ -134,15 +134,17 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
 def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase of each member on their last purchase day strictly before joining.
 
-    Sales are counted once per (customer, day, product); the last day is found
-    on those counts and only that day's counts are expanded back to one row per
-    purchase, so the sales are read once.
+    Sales are counted once per (customer, day, product); the last day is a
+    window maximum over each member's counted rows (at most one per day and
+    menu product, so bounded by the calendar, not by purchases), and only that
+    day's counts are expanded back to one row per purchase. The sales and
+    members are read once and nothing is joined back.
     """
     counts = _daily_counts(sales, menu).join(_members(members), on="customer_id", how="inner").filter(
         F.col("order_date") < F.col("join_date")
     )
-    last_day = counts.groupBy("customer_id").agg(F.max("order_date").alias("order_date"))
-    that_day = counts.join(last_day, on=["customer_id", "order_date"], how="inner")
+    last_day = F.max("order_date").over(Window.partitionBy("customer_id"))
+    that_day = counts.withColumn("_last", last_day).filter(F.col("order_date") == F.col("_last"))
     out = expand_counts(that_day, "n", 1, "_copy")
     return conform(out, "customer_id string, order_date date, product_name string")
 

@@ -70,6 +70,7 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "loyalty_membership": lambda: loyalty.membership(sales, menu, members),
         "loyalty_membership_rank": lambda: loyalty.membership_rank(sales, menu, members),
         "loyalty_membership_rank_fixed": lambda: loyalty.membership_rank_fixed(sales, menu, members),
+        "loyalty_monthly_sales": lambda: loyalty.monthly_sales(sales, menu),
         "delivery_pizza_count": lambda: delivery.pizza_count(raw_co),
         "delivery_unique_orders": lambda: delivery.unique_orders(raw_co),
         "delivery_unique_orders_fixed": lambda: delivery.unique_orders_fixed(raw_co),
@@ -103,6 +104,7 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "delivery_report_fixed": lambda: delivery.report_fixed(cof, rof, t["ratings"]),
         "delivery_net_revenue": lambda: delivery.net_revenue(co, ro),
         "delivery_net_revenue_fixed": lambda: delivery.net_revenue_fixed(cof, rof),
+        "delivery_runner_ratings": lambda: delivery.runner_ratings(rof, t["ratings"]),
         "add_pizza_product": lambda: pizzas.add_pizza(pm, tp),
         "pizza_ingredient_names": lambda: pizzas.ingredient_names(pm, tp),
         "order_line_labels": lambda: pizzas.line_labels(cof, pm, tp),
@@ -125,6 +127,7 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "subs_time_to_annual_buckets_fixed": lambda: subscriptions.time_to_annual_buckets(subs, calendar_days=True),
         "subs_downgrades": lambda: subscriptions.downgrades(subs),
         "subs_downgrades_fixed": lambda: subscriptions.downgrades_fixed(subs),
+        "subs_monthly_plan_mix": lambda: subscriptions.monthly_plan_mix(subs),
         "layoff_duplicates_audit": lambda: layoffs.duplicates_audit(t["layoffs"]),
         "layoffs_max": lambda: layoffs.largest(lay),
         "layoffs_shutdowns": lambda: layoffs.shutdowns(lay),
@@ -153,6 +156,8 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "calls_by_reason": lambda: calls.by_reason(cc),
         "calls_center_performance": lambda: calls.center_performance(cc),
         "calls_daily_csat": lambda: calls.daily_csat(cc),
+        "calls_csat_by_reason": lambda: calls.csat_by_reason(cc),
+        "calls_sla_by_center": lambda: calls.sla_by_center(cc),
     }
 
 
