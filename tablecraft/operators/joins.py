@@ -13,19 +13,26 @@ from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
-# Results of size checks of file-backed tables, by (input files, plan, bound). Parquet files are
-# immutable once written, so the row count of the same files under the same plan cannot change.
+# Results of size checks of file-backed tables, by (input files, their total size in bytes, plan,
+# bound). Parquet files are written once; a file rewritten in place under the same name almost always
+# changes the total size, which makes the check run again.
 _CHECKED: dict[tuple, bool] = {}
 
 
+def _scan_bytes(df: DataFrame) -> int:
+    """Plan-time size estimate of ``df``; for a file scan, the total length of its files (no job runs)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most one row more).
 
-    The answer for a table read from files is remembered for the same files
-    and plan; a table with new or other files is checked again.
+    The answer for a table read from files is remembered for the same files,
+    total file size and plan; a table with new, other or resized files is
+    checked again.
     """
     files = tuple(sorted(df.inputFiles()))
-    key = (files, df.semanticHash(), max_rows) if files else None
+    key = (files, _scan_bytes(df), df.semanticHash(), max_rows) if files else None
     if key is not None and key in _CHECKED:
         return _CHECKED[key]
     small = df.limit(max_rows + 1).count() <= max_rows

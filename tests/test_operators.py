@@ -267,6 +267,17 @@ def test_bounded_broadcast_checks_size(spark):
     assert bounded_broadcast(small, 2) is small
 
 
+def test_size_check_runs_again_for_a_file_rewritten_under_the_same_name(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    path = os.path.join(tempfile.mkdtemp(prefix="size-check-"), "dim.parquet")
+    pq.write_table(pa.table({"k": list(range(3))}), path)
+    assert has_at_most(spark.read.parquet(path), 5)
+    pq.write_table(pa.table({"k": list(range(1000))}), path)
+    assert not has_at_most(spark.read.parquet(path), 5)
+
+
 def test_csv_import_and_table_round_trip(spark):
     work = tempfile.mkdtemp(prefix="roundtrip-")
     # Made-up layoff rows for the round trip, including NULLs.
