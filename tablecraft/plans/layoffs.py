@@ -6,8 +6,9 @@ trimming both stay), and industries are filled from the same company before
 rows without measures are dropped (so dropped rows still donate).
 
 Deduplication and the company lookup are aggregates with a map-side partial
-step; the lookup is one row per company and is joined back with a shuffle
-join that adaptive execution splits when one company dominates. Rankings run
+step; the lookup reads only company and industry of the raw rows, is one row
+per company and is joined back with a shuffle join that adaptive execution
+splits when one company dominates. Rankings run
 on distinct (year, total) pairs, never on all rows of a year.
 """
 
@@ -48,15 +49,26 @@ DOTTED_COUNTRY_PREFIX = "United States"
 DEFAULT_TOP_K = 5
 
 
-def clean_layoffs(raw: DataFrame) -> DataFrame:
-    """The cleaned layoffs table (see the module notes for the step order)."""
-    df = deduplicate(raw.select(*RAW_COLUMNS))
+def _company_industry(df: DataFrame) -> DataFrame:
+    """Company and industry spelled as the cleaned table spells them."""
     df = trim_columns(df, ["company"])
     df = canonicalize(df, "industry", INDUSTRY_VARIANTS)
+    return blank_to_null(df, ["industry"])
+
+
+def clean_layoffs(raw: DataFrame) -> DataFrame:
+    """The cleaned layoffs table (see the module notes for the step order).
+
+    Industry donors are the raw (company, industry) pairs with the same
+    spelling rules: deduplication removes repeated rows but no (company,
+    industry) value, so the lookup reads two columns of the raw table and
+    skips the deduplication shuffle.
+    """
+    rows = raw.select(*RAW_COLUMNS)
+    df = _company_industry(deduplicate(rows))
     df = strip_trailing(df, "country", ".", DOTTED_COUNTRY_PREFIX)
     df = df.withColumn("date", parse_us_date(F.col("date"), "layoff date"))
-    df = blank_to_null(df, ["industry"])
-    df = fill_from_peers(df, "company", "industry")
+    df = fill_from_peers(df, "company", "industry", donors=_company_industry(rows.select("company", "industry")))
     df = drop_all_null(df, ["total_laid_off", "percentage_laid_off"])
     return conform(df, CLEAN_COLUMNS)
 
