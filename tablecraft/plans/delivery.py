@@ -398,11 +398,15 @@ def net_revenue_fixed(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 # Ratings and the delivery report ------------------------------------------
 
+# Smallest and largest rating the ratings table accepts.
+MIN_RATING, MAX_RATING = 1, 5
+
+
 def rating_rules() -> dict[str, Column]:
     """The ratings table's rule: a rating is present and between 1 and 5, by reason of rejection."""
     return {
         "rating is null": F.col("rating").isNotNull(),
-        "rating out of range": F.col("rating").between(1, 5),
+        "rating out of range": F.col("rating").between(MIN_RATING, MAX_RATING),
     }
 
 
@@ -424,13 +428,19 @@ def runner_ratings(runner_orders: DataFrame, ratings: DataFrame) -> DataFrame:
     delivered it; ratings of cancelled or unknown orders, or naming another
     runner, are left out. An order rated more than once gets the mean of its
     distinct ratings, so an exact resubmission counts once and every rated
-    order weighs the same in its runner's mean. The mean is rounded half up to
+    order weighs the same in its runner's mean; an order's distinct ratings are
+    gathered as bits of one integer. The mean is rounded half up to
     two decimals from exact integer sums (60 times each order's mean), the
     share to one decimal; the mean is NULL for a runner with no rated order.
     """
-    rating = F.col("rating")
-    per_order = ratings.groupBy("order_id", "runner_id").agg(
-        (F.sum_distinct(rating) * RATING_MEAN_SCALE / F.count_distinct(rating)).cast("long").alias("scaled")
+    # The distinct ratings of an order as bits of one integer: a hash aggregate with a single shuffle.
+    seen = ratings.groupBy("order_id", "runner_id").agg(
+        F.bit_or(F.expr("shiftleft(1, rating)")).alias("_seen")
+    )
+    has = [F.shiftright(F.col("_seen"), r).bitwiseAND(F.lit(1)) for r in range(MIN_RATING, MAX_RATING + 1)]
+    total = sum((h * r for h, r in zip(has, range(MIN_RATING, MAX_RATING + 1))), F.lit(0))
+    per_order = seen.select(
+        "order_id", "runner_id", (total * RATING_MEAN_SCALE / F.bit_count("_seen")).cast("long").alias("scaled")
     )
     delivered = _delivered(runner_orders).select("order_id", "runner_id")
     rated = delivered.join(per_order, ["order_id", "runner_id"], "left")
