@@ -1,9 +1,12 @@
 """Joining a large fact table to a small dimension.
 
 A dimension is broadcast only after its row count has been checked against a
-bound; the check reads at most ``max_rows + 1`` rows. Beyond the bound the join
-is left to the planner, which shuffles both sides and, with adaptive execution,
-splits skewed partitions of the fact side.
+bound. The check is a plain count: each task counts its rows and sends one
+partial count, and a file scan reads no column data for it. (A limit before
+the count would instead move up to ``max_rows + 1`` rows from every task into
+a single one.) Beyond the bound the join is left to the planner, which
+shuffles both sides and, with adaptive execution, splits skewed partitions of
+the fact side.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ def _scan_bytes(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most one row more).
+    """True when ``df`` has no more than ``max_rows`` rows, from a map-side partial count.
 
     The answer for a table read from files is remembered for the same files,
     total file size and plan; a table with new, other or resized files is
@@ -35,7 +38,7 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     key = (files, _scan_bytes(df), df.semanticHash(), max_rows) if files else None
     if key is not None and key in _CHECKED:
         return _CHECKED[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     if key is not None:
         _CHECKED[key] = small
     return small
