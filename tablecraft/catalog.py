@@ -136,6 +136,7 @@ JOBS: dict[str, Job] = {
     "loyalty_monthly_sales": loyalty.monthly_sales_job,
     "delivery_runner_ratings": delivery.runner_ratings_job,
     "subs_monthly_plan_mix": subscriptions.monthly_plan_mix_job,
+    "subs_monthly_churn": subscriptions.monthly_churn_job,
     "calls_csat_by_reason": calls.csat_by_reason_job,
     "calls_sla_by_center": calls.sla_by_center_job,
 }
@@ -249,6 +250,7 @@ REFERENCE_SQL: dict[str, str] = {
     "loyalty_monthly_sales": loyalty_sql.MONTHLY_SALES_SQL,
     "delivery_runner_ratings": delivery_sql.RUNNER_RATINGS_SQL,
     "subs_monthly_plan_mix": subscriptions_sql.MONTHLY_PLAN_MIX_SQL,
+    "subs_monthly_churn": subscriptions_sql.MONTHLY_CHURN_SQL,
     "calls_csat_by_reason": calls_sql.CALLS_CSAT_BY_REASON_SQL,
     "calls_sla_by_center": calls_sql.CALLS_SLA_BY_CENTER_SQL,
 }
@@ -363,6 +365,7 @@ DESCRIPTIONS: dict[str, str] = {
     "loyalty_monthly_sales": "purchases, buying customers and menu revenue per month",
     "delivery_runner_ratings": "delivered, rated, mean rating and rated share per runner",
     "subs_monthly_plan_mix": "customers by plan at every month end, with shares",
+    "subs_monthly_churn": "customers churning per month against those active at its start",
     "calls_csat_by_reason": "calls, scored calls and mean satisfaction per reason",
     "calls_sla_by_center": "calls per response-time class and late share per centre",
 }

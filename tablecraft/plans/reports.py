@@ -128,6 +128,7 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "subs_downgrades": lambda: subscriptions.downgrades(subs),
         "subs_downgrades_fixed": lambda: subscriptions.downgrades_fixed(subs),
         "subs_monthly_plan_mix": lambda: subscriptions.monthly_plan_mix(subs),
+        "subs_monthly_churn": lambda: subscriptions.monthly_churn(subs),
         "layoff_duplicates_audit": lambda: layoffs.duplicates_audit(t["layoffs"]),
         "layoffs_max": lambda: layoffs.largest(lay),
         "layoffs_shutdowns": lambda: layoffs.shutdowns(lay),

@@ -173,6 +173,55 @@ def monthly_plan_mix(subs: DataFrame) -> DataFrame:
     return conform(out, "month_end date, plan_name string, customer_count bigint, pct double")
 
 
+def monthly_churn(subs: DataFrame) -> DataFrame:
+    """Per month: customers who churned in it, customers active at the end of the month before, and the rate.
+
+    A customer churns in a month when they have a churn row dated in it;
+    active customers hold a trial or paid plan (not churn) at the previous
+    month end, by the same rule as the plan mix. The rate is churned / active
+    x 100, rounded half up to one decimal, NULL when nobody was active (the
+    first month); a customer who starts and churns within one month counts as
+    churned but was not active before it. Every month of the log has a row.
+
+    Churn months are read from the churn rows alone (a filter pushed to the
+    scan); active customers come from the plan spans. Each month-end count row adds
+    its month as seen and its active customers to the next month; churned
+    customers add one each; a single aggregate per month combines them, and
+    the month after the log's last month, seen by no count row, is dropped.
+    """
+    spans = state_spans(subs, "customer_id", "start_date", "plan_id")
+    churn_months = (
+        subs.filter(F.col("plan_id") == CHURN)
+        .select(F.last_day("start_date").alias("month_end"), "customer_id")
+        .distinct()
+        .select("month_end", F.lit(0).cast("long").alias("active"), F.lit(1).cast("long").alias("churned"),
+                F.lit(False).alias("seen"))
+    )
+    counts = states_at_month_ends(spans, "start_date", "plan_id", "customers")
+    active = F.when(F.col("plan_id").between(TRIAL, PRO_ANNUAL), F.col("customers")).otherwise(F.lit(0)).cast("long")
+    zero = F.lit(0).cast("long")
+    from_counts = counts.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("month_end"), zero.alias("active"), zero.alias("churned"), F.lit(True).alias("seen")),
+                F.struct(
+                    F.last_day(F.add_months("month_end", 1)).alias("month_end"),
+                    active.alias("active"),
+                    zero.alias("churned"),
+                    F.lit(False).alias("seen"),
+                ),
+            )
+        )
+    )
+    per_month = from_counts.unionByName(churn_months).groupBy("month_end").agg(
+        F.sum("active").alias("active_at_start"), F.sum("churned").alias("churned"), F.max("seen").alias("seen")
+    )
+    out = per_month.filter(F.col("seen")).withColumn(
+        "churn_pct", rounded_ratio(F.col("churned") * 100, F.col("active_at_start"), 1)
+    )
+    return conform(out.orderBy("month_end"), "month_end date, churned bigint, active_at_start bigint, churn_pct double")
+
+
 def annual_upgrades(subs: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, start: dt.date | None = None) -> DataFrame:
     """Customers with an annual plan started on or before ``cutoff`` (and on or after ``start`` if given)."""
     rows = subs.filter((F.col("plan_id") == PRO_ANNUAL) & (F.col("start_date") <= F.lit(cutoff)))
@@ -324,3 +373,7 @@ def downgrades_fixed_job(spark: SparkSession, root: str, year: int = DEFAULT_YEA
 
 def monthly_plan_mix_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_plan_mix(_subs(spark, root))
+
+
+def monthly_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_churn(_subs(spark, root))

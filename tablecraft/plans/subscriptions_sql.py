@@ -182,3 +182,28 @@ SELECT b.month_end, {_PLAN_NAME.format(col="b.plan_id")} AS plan_name, CAST(b.n
 FROM by_plan b JOIN total t ON b.month_end = t.month_end
 WHERE b.plan_id BETWEEN 0 AND 4
 """
+
+MONTHLY_CHURN_SQL = """
+WITH bounds AS (SELECT MIN(start_date) AS lo, MAX(start_date) AS hi FROM subscriptions),
+months AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi), INTERVAL 1 MONTH)) AS m
+        FROM bounds)
+),
+ranked AS (
+  SELECT m.month_end, s.plan_id,
+         ROW_NUMBER() OVER (PARTITION BY m.month_end, s.customer_id ORDER BY s.start_date DESC, s.plan_id DESC) AS rn
+  FROM months m JOIN subscriptions s ON s.start_date <= m.month_end
+),
+active AS (
+  SELECT CAST(last_day(month_end + INTERVAL 1 MONTH) AS DATE) AS month_end, COUNT(*) AS n
+  FROM ranked WHERE rn = 1 AND plan_id BETWEEN 0 AND 3 GROUP BY 1
+),
+churned AS (
+  SELECT CAST(last_day(start_date) AS DATE) AS month_end, COUNT(DISTINCT customer_id) AS n
+  FROM subscriptions WHERE plan_id = 4 GROUP BY 1
+)
+SELECT m.month_end, CAST(COALESCE(c.n, 0) AS BIGINT) AS churned, CAST(COALESCE(a.n, 0) AS BIGINT) AS active_at_start,
+       CASE WHEN COALESCE(a.n, 0) > 0 THEN """ + round_half_up("COALESCE(c.n, 0) * 100", "a.n", 1) + """ END AS churn_pct
+FROM months m LEFT JOIN active a ON a.month_end = m.month_end LEFT JOIN churned c ON c.month_end = m.month_end
+"""

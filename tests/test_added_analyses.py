@@ -1,5 +1,5 @@
-"""Monthly sales, runner ratings, monthly plan mix, satisfaction by reason and
-service levels by centre, on small tables built here with odd rows."""
+"""Monthly sales, runner ratings, monthly plan mix and churn, satisfaction by
+reason and service levels by centre, on small tables built here with odd rows."""
 
 import datetime as dt
 import random
@@ -9,7 +9,7 @@ from tablecraft.operators.lifecycle import state_spans, states_at_month_ends
 from tablecraft.plans.calls import csat_by_reason, sla_by_center
 from tablecraft.plans.delivery import runner_ratings
 from tablecraft.plans.loyalty import monthly_sales
-from tablecraft.plans.subscriptions import monthly_plan_mix
+from tablecraft.plans.subscriptions import monthly_churn, monthly_plan_mix
 
 
 def _month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -87,6 +87,32 @@ def test_monthly_plan_mix_shares_count_churned_customers(spark):
     ]
 
 
+def test_monthly_churn_counts_each_churning_customer_once_per_month(spark):
+    subs = spark.createDataFrame(
+        [
+            (1, 0, dt.date(2020, 1, 1)),
+            (1, 1, dt.date(2020, 1, 8)),
+            (1, 4, dt.date(2020, 3, 10)),
+            (1, 4, dt.date(2020, 3, 10)),  # exact repeat
+            (1, 4, dt.date(2020, 3, 20)),  # second churn row in the same month
+            (2, 0, dt.date(2020, 1, 30)),
+            (2, 4, dt.date(2020, 2, 6)),
+            (3, 0, dt.date(2020, 3, 31)),
+            (4, 0, dt.date(2020, 2, 1)),
+            (4, 4, dt.date(2020, 2, 5)),  # starts and churns within February
+            (5, 0, dt.date(2020, 2, 10)),
+            (5, 1, dt.date(2020, 2, 17)),
+        ],
+        "customer_id bigint, plan_id bigint, start_date date",
+    )
+    got = [tuple(r) for r in monthly_churn(subs).collect()]
+    assert got == [
+        (dt.date(2020, 1, 31), 0, 0, None),
+        (dt.date(2020, 2, 29), 2, 2, 100.0),
+        (dt.date(2020, 3, 31), 1, 2, 50.0),
+    ]
+
+
 def test_runner_ratings_count_matching_delivered_orders_once(spark):
     runs = spark.createDataFrame(
         [
