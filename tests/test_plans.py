@@ -56,3 +56,30 @@ def test_monthly_plan_mix_reads_the_log_once_and_shuffles_no_month_per_customer(
 def test_monthly_sales_join_the_menu_without_shuffling_sales(spark, root_small):
     plan = _plan_text(JOBS["loyalty_monthly_sales"](spark, root_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+# Raw tables whose row count grows with the data.
+GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runners", "order_ratings",
+           "subscriptions", "layoffs", "call_center")
+# Jobs that read a growing table twice on purpose: the layoffs industry lookup (company and industry
+# only, joined back rather than windowed per company), the pizza combinations joined back to the
+# order rows, and the churn rows of the monthly churn (a filter pushed to the scan).
+READ_TWICE = {
+    "layoffs_by_industry": "layoffs",
+    "layoffs_shutdowns": "layoffs",
+    "layoffs_company_rank": "layoffs",
+    "layoffs_company_rank_fixed": "layoffs",
+    "layoffs_top_companies": "layoffs",
+    "layoffs_top_companies_fixed": "layoffs",
+    "order_line_labels": "customer_orders",
+    "order_ingredient_lists": "customer_orders",
+    "subs_monthly_churn": "subscriptions",
+}
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_growing_tables_are_scanned_once(spark, root_small, name):
+    plan = _plan_text(JOBS[name](spark, root_small))
+    scans = {t: plan.count(f"/{t}.parquet") for t in GROWING}
+    allowed = {t: 2 if READ_TWICE.get(name) == t else 1 for t in GROWING}
+    assert {t: n for t, n in scans.items() if n > allowed[t]} == {}
