@@ -4,6 +4,8 @@ reason and service levels by centre, on small tables built here with odd rows.""
 import datetime as dt
 import random
 from collections import Counter
+from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from tablecraft.operators.lifecycle import state_spans, states_at_month_ends
 from tablecraft.plans.calls import csat_by_reason, sla_by_center
@@ -141,6 +143,36 @@ def test_runner_ratings_count_matching_delivered_orders_once(spark):
     assert got == {10: (3, 2, 3.75, 66.7), 20: (1, 0, None, 0.0)}
 
 
+def _half_up(value: Fraction, places: int) -> float:
+    exact = Decimal(value.numerator) / Decimal(value.denominator)
+    return float(exact.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def test_runner_ratings_match_exact_means_of_distinct_ratings(spark):
+    rng = random.Random(11)
+    runs, ratings = [], []
+    for order in range(300):
+        runner = rng.randrange(6)
+        runs.append((order, runner, None if rng.random() < 0.9 else "Restaurant Cancellation"))
+        for _ in range(rng.choice([0, 0, 1, 1, 1, 2, 3, 6])):
+            ratings.append((order, runner if rng.random() < 0.95 else runner + 100, rng.randrange(1, 6)))
+    got = {r.runner_id: tuple(r)[1:] for r in runner_ratings(
+        spark.createDataFrame(runs, "order_id bigint, runner_id bigint, cancellation string"),
+        spark.createDataFrame(ratings, "order_id bigint, runner_id bigint, rating int"),
+    ).collect()}
+    want = {}
+    for runner in {r for _, r, c in runs if c is None}:
+        delivered = [o for o, r, c in runs if r == runner and c is None]
+        means = []
+        for o in delivered:
+            distinct = {x for oo, rr, x in ratings if oo == o and rr == runner}
+            if distinct:
+                means.append(Fraction(sum(distinct), len(distinct)))
+        avg = _half_up(sum(means, Fraction(0)) / len(means), 2) if means else None
+        want[runner] = (len(delivered), len(means), avg, _half_up(Fraction(100 * len(means), len(delivered)), 1))
+    assert got == want
+
+
 def test_monthly_sales_price_only_menu_products(spark):
     sales = spark.createDataFrame(
         [
