@@ -1,11 +1,12 @@
-"""State-change logs: snapshots, next states, funnels, shares and buckets.
+"""State-change logs: snapshots, next states, spans, month-end counts, funnels, shares and buckets.
 
 A log holds one row per state change of an entity; a state holds until the
 entity's next row. Everything here is computed with per-entity aggregates and
 equi-joins so that an entity with a very long history is combined on the map
-side. The windows over an entity (previous state, state spans) run over a
-log reduced to distinct (entity, date, state) or (entity, date) rows, which
-bounds each window partition by the calendar times the number of states.
+side. The windows over an entity (previous state, state spans, the row after
+the latest anchor, time to an event) run over a log reduced to distinct
+(entity, date, state) or (entity, date) rows, which bounds each window
+partition by the calendar times the number of states.
 """
 
 from __future__ import annotations
