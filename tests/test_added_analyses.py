@@ -191,6 +191,29 @@ def test_monthly_sales_price_only_menu_products(spark):
     assert got == [(dt.date(2021, 1, 1), 4, 3, 35), (dt.date(2021, 2, 1), 1, 1, 0)]
 
 
+def test_monthly_sales_match_brute_force_with_a_heavy_customer(spark):
+    rng = random.Random(13)
+    prices = {1: 10, 2: 15, 3: None, 4: 12}
+    rows = []
+    for _ in range(2000):
+        customer = "HEAVY" if rng.random() < 0.35 else f"C{rng.randrange(60):03d}"
+        day = dt.date(2021, 1, 1) + dt.timedelta(days=rng.randrange(150))
+        rows.append((customer, day, rng.choice([1, 1, 2, 3, 4, 42])))  # 42 is not on the menu
+    rows += rows[:50]  # identical rows are separate purchases
+    sales = spark.createDataFrame(rows, "customer_id string, order_date date, product_id bigint")
+    menu = spark.createDataFrame(
+        [(p, f"item {p}", price) for p, price in prices.items()], "product_id bigint, product_name string, price int"
+    )
+    got = [tuple(r) for r in monthly_sales(sales, menu).collect()]
+    months = sorted({d.replace(day=1) for _, d, _ in rows})
+    want = []
+    for m in months:
+        month_rows = [(c, p) for c, d, p in rows if d.replace(day=1) == m]
+        revenue = sum(prices.get(p) or 0 for _, p in month_rows)
+        want.append((m, len(month_rows), len({c for c, _ in month_rows}), revenue))
+    assert got == want
+
+
 def test_calls_by_reason_and_service_level(spark):
     calls = spark.createDataFrame(
         [
