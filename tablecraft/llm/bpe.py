@@ -29,6 +29,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -222,7 +223,7 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray) -> str:
 
 def pieces(batch: pa.RecordBatch, text_column: str, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
     """The rows of a batch in slices of about ``most_bytes`` of text, one row at least."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch[text_column]), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch[text_column]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):

@@ -9,10 +9,12 @@ tile reports is at most a few rows for each of its rows, never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.session import ensure_checkpoint_dir
@@ -24,6 +26,38 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def join_same(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on equal columns, where null equals null; the right side adds its other columns."""
+    names = {c: unused(left, f"right_{c}") for c in on}
+    right = right.withColumnsRenamed(names)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(n)) for c, n in names.items()])
+    return left.join(right, same, how).drop(*names.values())
+
+
+def rank_by_bucket(rows: DataFrame, groups: Sequence[str], bucket: Column, order: Sequence[str], output: str = "rank") -> DataFrame:
+    """``rows`` with their rank (from 1) in ``order`` within ``groups``, where one group may hold all rows.
+
+    ``bucket`` must not fall as ``order`` rises and have a few thousand values at most. Rows
+    are ranked within their bucket, and the counts of the buckets before it are added.
+    """
+    b = unused(rows, "bucket")
+    rows = rows.withColumn(b, bucket)
+    counts = rows.groupBy(*groups, b).count()
+    before = Window.partitionBy(*groups).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    n = unused(rows, "before")
+    offsets = counts.select(*groups, b, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(n))
+    within = F.row_number().over(Window.partitionBy(*groups, b).orderBy(*order))
+    return join_same(rows.withColumn(output, within), offsets, [*groups, b]).withColumn(output, F.col(output) + F.col(n)).drop(b, n)
+
+
 def tiled(rows: DataFrame, bucket: Sequence[str], spread: Column, most: int) -> DataFrame:
     """``rows`` with columns ``low``, ``high`` and ``side`` that deal each bucket's comparisons into tiles.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, simhash
+from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash
 
 
 def corpus(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
@@ -21,3 +21,31 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document: 3-word shingles, at most 3 differing bits."""
     found = simhash.near_duplicates(corpus(spark, root), shingle_words=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts by kind, a digest of the basic kinds' spans, and all spans."""
+    found = secret_scan.find_secrets(corpus(spark, root).select("doc_id", "text"))
+    base = [r.kind for r in secret_scan.BASE_RULES]
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(written(F.filter("secrets", lambda s: s["rule"] < len(base))), 256).alias("base_sha256"),
+        written(F.col("secrets")).alias("spans"),
+    )
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Shard and slot of every document in 16 shards that all have the corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    rows = corpus(spark, root).select("doc_id", "source", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    dealt = sharding.proportional_shards(rows, 16, shuffle_by=["doc_id", "text_crc32", "size"])
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the training mix takes from every document, with its source's size and target."""
+    mixed = mixing.mix(corpus(spark, root).select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.positions")
