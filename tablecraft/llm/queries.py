@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash
+from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash, toxicity
 
 
 def corpus(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
@@ -49,3 +49,12 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from every document, with its source's size and target."""
     mixed = mixing.mix(corpus(spark, root).select("doc_id", "text", "source"))
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.positions")
+
+
+def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones; the others are held out."""
+    docs, labels = corpus(spark, root).select("doc_id", "text"), corpus(spark, root, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    index = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.withColumn("found", toxicity.toxicity(spark, F.col("text"), index))
+    return scored.select("doc_id", held_out.alias("held_out"), "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
