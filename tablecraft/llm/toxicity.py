@@ -11,7 +11,7 @@ order of their bound until no bound exceeds the k-th best similarity found. The
 is the exact k nearest examples.
 
 **Score.** The neighbours vote with weights that rise with their similarity, and the
-label's frequency among examples without any feature counts as a weak vote. A document
+label's frequency among examples without any feature counts as one more vote. A document
 without features gets that frequency itself, so null and empty texts have a score too.
 The neighbours are returned as evidence.
 
@@ -38,12 +38,14 @@ WORDS = re.compile(r"[^\W\d_]+").findall
 SAMPLE_ROWS = 20_000
 #: Features kept, at most: the most telling ones.
 MOST_FEATURES = 4096
-#: Chi-squared value that a feature must reach to count as telling.
-LEAST_CHI2 = 25.0
+#: Features occurring in fewer sampled documents are not considered.
+LEAST_DOCUMENTS = 3
+#: Share of the kept features that may be telling by chance alone.
+FALSE_FEATURES = 0.05
 NEIGHBOURS = 15
 BLOCK = 64
 #: Weight of the prior against the neighbours' votes.
-PRIOR_WEIGHT = 0.2
+PRIOR_WEIGHT = 1.0
 
 
 def features(text: str | None) -> set[str]:
@@ -133,18 +135,26 @@ def count_features(texts: DataFrame, wanted: frozenset[str] | None = None) -> Da
     return texts.select("text", F.col("label").cast("int")).mapInArrow(run, "feature string, label int, documents long").groupBy("feature", "label").agg(F.sum("documents").alias("documents"))
 
 
-def telling_features(sample: DataFrame, most: int = MOST_FEATURES, least_chi2: float = LEAST_CHI2) -> list[str]:
-    """Features that occur mostly in documents with the label, far beyond chance."""
+def telling_features(sample: DataFrame, most: int = MOST_FEATURES, false_share: float = FALSE_FEATURES) -> list[str]:
+    """Features that occur mostly in documents with the label, and more often there than chance explains.
+
+    The chance of a feature's counts is bounded by Chernoff's inequality, and the
+    Benjamini-Hochberg rule keeps as many features as ``false_share`` allows.
+    """
     sizes = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
     with_label = F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("documents"))), F.lit(0))
-    table = count_features(sample).groupBy("feature").agg(with_label.alias("a"), F.sum("documents").alias("n"))
-    a, n, total = F.col("a"), F.col("n"), float(toxic + clean)
-    chi2 = total * F.pow(a * clean - (n - a) * toxic, F.lit(2.0)) / (n * (total - n) * toxic * clean)
-    telling = table.where((2 * a > n) & (n < total)).withColumn("chi2", chi2).where(F.col("chi2") >= least_chi2)
-    return [r["feature"] for r in telling.orderBy(F.desc("chi2"), "feature").limit(most).collect()]
+    table = stored(count_features(sample).groupBy("feature").agg(with_label.alias("a"), F.sum("documents").alias("n")).where(F.col("n") >= LEAST_DOCUMENTS))
+    rate, share = toxic / (toxic + clean), F.col("a") / F.col("n")
+    absent = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - rate))).otherwise(0.0)
+    surprise = F.col("n") * (share * F.log(share / rate) + absent)
+    telling = table.where((2 * F.col("a") > F.col("n")) & (share > rate)).withColumn("surprise", surprise)
+    best = telling.orderBy(F.desc("surprise"), "feature").limit(most).collect()
+    tested = table.count()
+    passed = [i for i, r in enumerate(best, 1) if r["surprise"] >= np.log(tested / (i * false_share))]
+    return [r["feature"] for r in best[: max(passed, default=0)]]
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Index:
