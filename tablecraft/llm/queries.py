@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash, toxicity
+from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash, toxicity, url_filter, vector_dedup, vector_search
+
+#: Rules for the crawl's hosts: verdict, host with its subdomains, start of the path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
 
 
 def corpus(spark: SparkSession, root: str, table: str = "documents") -> DataFrame:
@@ -58,3 +67,21 @@ def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     index = toxicity.fit(docs, labels.where(~held_out))
     scored = docs.withColumn("found", toxicity.toxicity(spark, F.col("text"), index))
     return scored.select("doc_id", held_out.alias("held_out"), "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.evidence")
+
+
+def judge_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL under URL_RULES."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge(corpus(spark, root, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Number of links and component of every embedding, linked at a cosine of 0.9 or more."""
+    found = vector_dedup.near_duplicates(corpus(spark, root, "embeddings"), threshold=0.9)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def search_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other embeddings by inner product of every fiftieth one."""
+    vectors = corpus(spark, root, "embeddings")
+    return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
