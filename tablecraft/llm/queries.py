@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, mixing, secret_scan, sharding, simhash, toxicity, url_filter, vector_dedup, vector_search
+from tablecraft.llm import bpe, mixing, personal_data, secret_scan, sharding, simhash, toxicity, url_filter, vector_dedup, vector_search
 
 #: Rules for the crawl's hosts: verdict, host with its subdomains, start of the path.
 URL_RULES = (
@@ -21,6 +21,11 @@ def corpus(spark: SparkSession, root: str, table: str = "documents") -> DataFram
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
+def written(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of every document and digests of its token ids and of the text decoded from them."""
     return bpe.round_trip_digests(corpus(spark, root), bpe.default_vocabulary_path())
@@ -36,7 +41,6 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
     """Secrets of every document: counts by kind, a digest of the basic kinds' spans, and all spans."""
     found = secret_scan.find_secrets(corpus(spark, root).select("doc_id", "text"))
     base = [r.kind for r in secret_scan.BASE_RULES]
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
@@ -85,3 +89,12 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other embeddings by inner product of every fiftieth one."""
     vectors = corpus(spark, root, "embeddings")
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document: strict matches by kind with a digest of their spans, and all spans."""
+    docs = corpus(spark, root).select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.personal_data(spark, F.col("text"), personal_data.fit(docs)).alias("found"))
+    base = F.filter("found", lambda s: s["base"])
+    count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
