@@ -12,7 +12,7 @@ import argparse
 
 from tablecraft.catalog import DESCRIPTIONS, JOBS
 from tablecraft.plans.reports import write_reports
-from tablecraft.session import local_session
+from tablecraft.session import command_line_session
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name}\t{DESCRIPTIONS.get(name, '')}")
         return
 
-    spark = local_session()
+    spark = command_line_session()
     if args.command == "report":
         names = args.only.split(",") if args.only else None
         for name, folder in write_reports(spark, args.root, args.out, names).items():

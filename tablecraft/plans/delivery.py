@@ -54,8 +54,6 @@ EXTRA_CHARGE = 1
 CHEESE_TOPPING = "4"
 # Runner pay per km of delivery distance.
 RUNNER_RATE_PER_KM = Decimal("0.30")
-# The original list reader sees only the first four items of a list.
-REFERENCE_MAX_LIST_ITEMS = 4
 SIGNUP_WEEK_ANCHOR = dt.date(2021, 1, 1)
 MAX_MENU_ROWS = 100_000
 
@@ -115,7 +113,8 @@ def _price(pizza_id: Column) -> Column:
 
 
 def _minutes_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MINUTE", start, end)
+    """Whole minutes elapsed; the times have no zone, so the session's zone and its clock changes play no part."""
+    return (end - start).cast("interval minute").cast("bigint")
 
 
 def _pizza_menu(pizza_menu: DataFrame) -> DataFrame:
@@ -330,13 +329,13 @@ def success_rate(runner_orders: DataFrame) -> DataFrame:
 # Toppings in lists --------------------------------------------------------
 
 
-def top_extras(orders: DataFrame, max_items: int | None = REFERENCE_MAX_LIST_ITEMS) -> DataFrame:
+def top_extras(orders: DataFrame, max_items: int | None = None) -> DataFrame:
     """How often each extra topping id occurs, most common first."""
     out = item_frequencies(orders, "extras", "extra", max_items).orderBy(F.col("count").desc())
     return conform(out, "extra string, count bigint")
 
 
-def top_exclusions(orders: DataFrame, max_items: int | None = REFERENCE_MAX_LIST_ITEMS) -> DataFrame:
+def top_exclusions(orders: DataFrame, max_items: int | None = None) -> DataFrame:
     """How often each excluded topping id occurs, most common first."""
     out = item_frequencies(orders, "exclusions", "excl", max_items).orderBy(F.col("count").desc())
     return conform(out, "excl string, count bigint")
@@ -627,14 +626,6 @@ def success_rate_job(spark: SparkSession, root: str) -> DataFrame:
     return success_rate(_runs(spark, root))
 
 
-def top_extras_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_extras(_orders(spark, root))
-
-
-def top_exclusions_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_exclusions(_orders(spark, root))
-
-
 def top_extras_all_job(spark: SparkSession, root: str) -> DataFrame:
     return top_extras(_orders(spark, root, True), max_items=None)
 

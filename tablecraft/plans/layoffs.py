@@ -91,7 +91,7 @@ def largest(t: DataFrame) -> DataFrame:
 
 def shutdowns(t: DataFrame) -> DataFrame:
     """Rounds whose percentage reads as the number 1, best funded first."""
-    whole = t.filter(F.col("percentage_laid_off").try_cast("double") == 1.0)
+    whole = t.filter(F.col("percentage_laid_off").try_cast("decimal(38,18)") == 1)
     return conform(whole.orderBy(F.col("funds_raised_millions").desc_nulls_last()), CLEAN_COLUMNS)
 
 

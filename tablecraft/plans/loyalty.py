@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.shape import conform
-from tablecraft.operators.joins import bounded_broadcast, has_at_most
+from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.operators.cleaning import expand_counts
 from tablecraft.operators.ranking import first_per_key, weighted_rank
 from tablecraft.plans._io import load
@@ -119,13 +119,9 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     """Each member's first purchase on or after joining: the day, and the smallest product id that day."""
     dim = _menu(menu)
     on_menu = _on_menu(sales, dim)
-    member_dim = members.select("customer_id", "join_date")
-    if has_at_most(members, MAX_BROADCAST_MEMBERS):
-        member_dim = F.broadcast(member_dim)
-    else:
-        # The member list is shuffled: first reduce sales to one row per customer and day.
-        on_menu = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
-    after = on_menu.join(member_dim, on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
+    # One row per customer and day, so a heavy customer stays small however the members are joined.
+    on_menu = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
+    after = on_menu.join(_members(members), on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
     first = first_per_key(after, ["customer_id"], ["order_date", "product_id"])
     out = first.join(dim, on="product_id", how="inner")
     return conform(out, "customer_id string, order_date date, product_name string")
@@ -327,7 +323,7 @@ def membership_rank_job(spark: SparkSession, root: str, out: str | None = None)
 def membership_rank_fixed_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build and store the membership table with ranks counted over member purchases only."""
     table = membership_rank_fixed(*load(spark, root, "diner_sales", "menu", "members"))
-    return write_table(table, "membership_rank_member_only", out)
+    return write_table(table, "membership_rank", out)
 
 
 def monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.shape import conform
 from tablecraft.functions.text import split_items
-from tablecraft.operators.joins import bounded_broadcast, has_at_most
+from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.plans._io import load
 from tablecraft.plans.delivery import clean_customer_orders, clean_runner_orders
 from tablecraft.sources.sinks import write_table
@@ -60,11 +60,9 @@ def add_pizza(pizza_menu: DataFrame, pizza_toppings: DataFrame, name: str = NEW_
     """The menu plus a new pizza with every topping, its recipe ids in ascending order.
 
     The new id is one more than the largest existing id. Both facts come from
-    one aggregate over the union of the two tables; the topping list is a
-    fixed-size dimension, checked before it is gathered into one row.
+    one aggregate over the union of the two tables; the recipe is one row and so
+    holds every distinct topping id.
     """
-    if not has_at_most(pizza_toppings, MAX_TOPPINGS):
-        raise ValueError(f"more than {MAX_TOPPINGS} toppings; a recipe of all toppings is not built")
     ids = pizza_menu.select(F.col("pizza_id"), F.lit(None).cast("bigint").alias("topping_id")).unionByName(
         pizza_toppings.select(F.lit(None).cast("bigint").alias("pizza_id"), F.col("topping_id"))
     )

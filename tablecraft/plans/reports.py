@@ -92,8 +92,6 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "delivery_duration_range": lambda: delivery.duration_range(ro),
         "delivery_speed": lambda: delivery.speed(ro),
         "delivery_success_rate": lambda: delivery.success_rate(ro),
-        "delivery_top_extras": lambda: delivery.top_extras(co),
-        "delivery_top_exclusions": lambda: delivery.top_exclusions(co),
         "delivery_top_extras_all": lambda: delivery.top_extras(cof, max_items=None),
         "delivery_top_exclusions_fixed": lambda: delivery.top_exclusions(cof, max_items=None),
         "delivery_revenue": lambda: delivery.revenue(raw_co),

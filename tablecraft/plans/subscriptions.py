@@ -279,7 +279,7 @@ def downgrades(
 
     Rows outside the year are removed before ordering, as the original SQL does.
     """
-    in_year = subs.filter(F.year("start_date") == year)
+    in_year = subs.filter(F.col("start_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
     prev = previous_state(in_year, "customer_id", "start_date", "plan_id")
     hits = prev.filter((F.col("plan_id") == to_plan) & (F.col("previous_state") == from_plan))
     return conform(hits.agg(F.count_distinct("customer_id").alias("customer_count")), "customer_count bigint")

@@ -7,34 +7,29 @@ lineage put their files there and never in a machine-local temporary folder.
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Folder, visible to every executor, where jobs may write tables.
-
-    It is the session's ``spark.checkpoint.dir``. When a session has none, the
-    SQL warehouse folder is used instead, which is the shared location managed
-    tables already live in.
-    """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
-    return folder.rstrip("/")
+    """Folder, visible to every executor, where jobs may write tables: the session's ``spark.checkpoint.dir``."""
+    return ensure_checkpoint_dir(spark).rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, prefix: str = "tablecraft-checkpoint-") -> str:
-    """The session's checkpoint folder, creating a local one only when the session names none.
+    """The session's checkpoint folder.
 
-    ``spark.checkpoint.dir`` cannot be changed once the context runs, so a
-    session without it gets its folder through ``setCheckpointDir``, which
-    ``shared_dir`` also reads. Meant for single-machine sessions; a cluster
-    session names its shared folder in its configuration.
+    A session on one machine that names none gets a temporary one, through
+    ``setCheckpointDir``. On a cluster that would be a different folder on every
+    machine, so a cluster session without the setting is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; tables are written there")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=prefix))
         folder = spark.sparkContext.getCheckpointDir()
     return folder
@@ -45,6 +40,12 @@ def table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tablecraft/{name}"
 
 
+def command_line_session(app: str = "tablecraft") -> SparkSession:
+    """The session of the command line: as ``spark-submit`` configured it, or else one on this machine."""
+    submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.appName(app).getOrCreate() if submitted else local_session(app)
+
+
 def local_session(app: str = "tablecraft", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """Session for running jobs on one machine (tests, command line).
 

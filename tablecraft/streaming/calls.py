@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecraft.plans.calls import clean_calls
 from tablecraft.schemas import CALL_CENTER
-from tablecraft.session import shared_dir
 
 
 def ingest_calls(
@@ -29,12 +28,13 @@ def ingest_calls(
 
     With ``once`` the query processes every file present and stops
     (``availableNow``); otherwise it keeps watching the folder.
+    The files already read are remembered per table, beside it, unless ``checkpoint_dir`` is given.
     """
     reader = spark.readStream.schema(CALL_CENTER)
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     cleaned = clean_calls(reader.parquet(landing_dir))
-    checkpoint = checkpoint_dir or f"{shared_dir(spark)}/streams/calls_clean"
+    checkpoint = checkpoint_dir or f"{table_dir.rstrip('/')}.checkpoint"
     writer = (
         cleaned.writeStream.format("parquet")
         .option("path", table_dir)

@@ -185,15 +185,15 @@ def test_monthly_sales_price_only_menu_products(spark):
         "customer_id string, order_date date, product_id bigint",
     )
     menu = spark.createDataFrame(
-        [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", None)], "product_id bigint, product_name string, price int"
+        [(1, "Lentil soup", 7), (2, "Flatbread", 4), (3, "Baked trout", None)], "product_id bigint, product_name string, price int"
     )
     got = [tuple(r) for r in monthly_sales(sales, menu).collect()]
-    assert got == [(dt.date(2021, 1, 1), 4, 3, 35), (dt.date(2021, 2, 1), 1, 1, 0)]
+    assert got == [(dt.date(2021, 1, 1), 4, 3, 18), (dt.date(2021, 2, 1), 1, 1, 0)]
 
 
 def test_monthly_sales_match_brute_force_with_a_heavy_customer(spark):
     rng = random.Random(13)
-    prices = {1: 10, 2: 15, 3: None, 4: 12}
+    prices = {1: 7, 2: 4, 3: None, 4: 18}
     rows = []
     for _ in range(2000):
         customer = "HEAVY" if rng.random() < 0.35 else f"C{rng.randrange(60):03d}"

@@ -17,12 +17,12 @@ D = dt.date
 
 def _sales(spark):
     rows = [
-        ("C1", D(2021, 1, 1), 1), ("C1", D(2021, 1, 1), 2), ("C1", D(2021, 1, 1), 2),
-        ("C1", D(2021, 1, 7), 3), ("C1", D(2021, 1, 8), 2), ("C1", D(2021, 1, 14), 2), ("C1", D(2021, 2, 1), 1),
-        ("c1", D(2021, 1, 2), 1), ("C2", D(2021, 1, 3), 41),
+        ("C1", D(2021, 1, 3), 1), ("C1", D(2021, 1, 3), 2), ("C1", D(2021, 1, 3), 2),
+        ("C1", D(2021, 1, 9), 3), ("C1", D(2021, 1, 10), 2), ("C1", D(2021, 1, 16), 2), ("C1", D(2021, 2, 1), 1),
+        ("c1", D(2021, 1, 4), 1), ("C2", D(2021, 1, 5), 41),
     ]
-    menu = [(1, "Ramen", 12), (2, "Curry", 15), (3, "Sushi", 10)]
-    members = [("C1", D(2021, 1, 7)), ("C9", D(2021, 1, 1))]
+    menu = [(1, "Lentil soup", 7), (2, "Flatbread", 4), (3, "Baked trout", 18)]
+    members = [("C1", D(2021, 1, 9)), ("C9", D(2021, 1, 3))]
     return (
         spark.createDataFrame(rows, DINER_SALES),
         spark.createDataFrame(menu, MENU),
@@ -49,9 +49,9 @@ def test_member_rank_counts_earlier_purchases_only_in_the_original(spark):
 def test_promo_week_and_points(spark):
     sales, menu, members = _sales(spark)
     promo = {r.customer_id: r.total_points for r in loyalty.promo_points(sales, menu, members).collect()}
-    # Jan 1 before joining: 12*20 + 2*15*10 = 540; Jan 7 and 8 in the promo week: 10*20 + 15*20 = 500;
-    # Jan 14 after it: 150. Feb 1 is after the cutoff.
-    assert promo == {"C1": 1190}
+    # Jan 3 before joining: 7*20 + 2*4*10 = 220; Jan 9 and 10 in the promo week: 18*20 + 4*20 = 440;
+    # Jan 16 after it: 40. Feb 1 is after the cutoff.
+    assert promo == {"C1": 700}
     everyone = {r.customer_id: r.points for r in loyalty.points_all_customers(sales, menu).collect()}
     assert set(everyone) == {"C1", "c1"}
     assert everyone["C1"] == {r.customer_id: r.points for r in loyalty.points(sales, menu, members).collect()}["C1"]
@@ -87,7 +87,7 @@ def test_blank_exclusions_count_as_changes_only_in_the_original(spark):
     changed = {r.customer_id: (r.pizza_changes, r.pizza_nochanges) for r in delivery.changes(original, runs).collect()}
     assert changed == {101: (3, 0), 102: (1, 0)}
     excl = {r.excl: r["count"] for r in delivery.top_exclusions(original).collect()}
-    excl_fixed = {r.excl: r["count"] for r in delivery.top_exclusions(fixed, max_items=None).collect()}
+    excl_fixed = {r.excl: r["count"] for r in delivery.top_exclusions(fixed).collect()}
     assert excl[""] == 2 and "" not in excl_fixed
 
 
