@@ -124,8 +124,7 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
 
     Alternates two steps until nothing changes. Each links the neighbours of a node to its
     smallest neighbour: first those above the node, then those below it. The number of steps
-    grows with the logarithm of the graph's size. Nodes without a link to another node have
-    no row.
+    grows with the logarithm of the graph's size. A node that is its own root has no row.
     """
     edges = stored(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct())
     mark = lambda df: tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())

@@ -150,7 +150,8 @@ def count_factors(texts: DataFrame) -> DataFrame:
                 label = np.where(f.fixed < 0, NONE, f.fixed).tolist()
                 counts.update(("shape", s, "") for s, known in zip(f.shapes, f.fixed) if known < 0)
                 counts.update(("chain", str(label[i]), str(label[j])) for i, j in f.chain)
-                counts.update(("same", str(label[i]), str(label[j])) for g in f.same for i, j in zip(g, g[1:]))
+                # A repeat that no pattern accepts may be what is looked for, so it is no evidence.
+                counts.update(("same", str(label[i]), str(label[j])) for g in f.same for i, j in zip(g, g[1:]) if min(f.fixed[i], f.fixed[j]) >= 0)
         columns = [[k[i] for k in counts] for i in range(3)]
         yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns), pa.array(list(counts.values()), pa.int64())], names=["factor", "a", "b", "n"])
 
