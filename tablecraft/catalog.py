@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecraft.plans import (
     calls,
     calls_sql,
+    customers,
     delivery,
     delivery_sql,
     layoffs,
@@ -137,6 +138,12 @@ JOBS: dict[str, Job] = {
     "subs_monthly_churn": subscriptions.monthly_churn_job,
     "calls_csat_by_reason": calls.csat_by_reason_job,
     "calls_sla_by_center": calls.sla_by_center_job,
+    "loyalty_customer_master": customers.customer_master_job,
+    "loyalty_bought_together": customers.bought_together_job,
+    "delivery_problem_orders": customers.problem_orders_job,
+    "subs_plan_periods": customers.plan_periods_job,
+    "subs_plan_revenue": customers.plan_revenue_job,
+    "subs_retention_cohorts": customers.retention_cohorts_job,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -350,4 +357,10 @@ DESCRIPTIONS: dict[str, str] = {
     "subs_monthly_churn": "customers churning per month against those active at its start",
     "calls_csat_by_reason": "calls, scored calls and mean satisfaction per reason",
     "calls_sla_by_center": "calls per response-time class and late share per centre",
+    "loyalty_customer_master": "one record per restaurant customer, with card codes merged that differ only in spelling",
+    "loyalty_bought_together": "menu items bought on one visit more often than by chance",
+    "delivery_problem_orders": "orders on which the delivery tables contradict each other",
+    "subs_plan_periods": "first and last day of every plan a customer held",
+    "subs_plan_revenue": "revenue per subscription plan and month",
+    "subs_retention_cohorts": "share of each month's new customers still subscribed after each further month",
 }

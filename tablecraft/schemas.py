@@ -8,6 +8,7 @@ producing silently different results downstream.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    DecimalType,
     DateType,
     DoubleType,
     IntegerType,
@@ -51,6 +52,7 @@ PIZZA_MENU = _schema(("pizza_id", LongType()), ("pizza_name", StringType()), ("t
 PIZZA_TOPPINGS = _schema(("topping_id", LongType()), ("topping_name", StringType()))
 
 # Subscriptions
+PLANS = _schema(("plan_id", LongType()), ("plan_name", StringType()), ("price", DecimalType(5, 2)))
 SUBSCRIPTIONS = _schema(("customer_id", LongType()), ("plan_id", LongType()), ("start_date", DateType()))
 
 # Layoffs
@@ -92,6 +94,7 @@ RAW_TABLES: dict[str, StructType] = {
     "order_ratings": ORDER_RATINGS,
     "pizza_menu": PIZZA_MENU,
     "pizza_toppings": PIZZA_TOPPINGS,
+    "plans": PLANS,
     "subscriptions": SUBSCRIPTIONS,
     "layoffs": LAYOFFS,
     "call_center": CALL_CENTER,
