@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import calls, delivery, layoffs, loyalty, pizzas, subscriptions
+from tablecraft.plans import calls, customers, delivery, layoffs, loyalty, pizzas, subscriptions
 from tablecraft.plans._io import load
 from tablecraft.sources.sinks import stage, write_table
 
@@ -25,9 +25,9 @@ def _stored_inputs(spark: SparkSession, root: str, out: str) -> dict[str, DataFr
     raw = dict(
         zip(
             ["diner_sales", "menu", "members", "customer_orders", "runner_orders", "runners", "order_ratings",
-             "pizza_menu", "pizza_toppings", "subscriptions", "layoffs", "call_center"],
+             "pizza_menu", "pizza_toppings", "subscriptions", "plans", "layoffs", "call_center"],
             load(spark, root, "diner_sales", "menu", "members", "customer_orders", "runner_orders", "runners",
-                 "order_ratings", "pizza_menu", "pizza_toppings", "subscriptions", "layoffs", "call_center"),
+                 "order_ratings", "pizza_menu", "pizza_toppings", "subscriptions", "plans", "layoffs", "call_center"),
         )
     )
 
@@ -157,6 +157,12 @@ def _reports(t: dict[str, DataFrame]) -> dict[str, Callable[[], DataFrame]]:
         "calls_daily_csat": lambda: calls.daily_csat(cc),
         "calls_csat_by_reason": lambda: calls.csat_by_reason(cc),
         "calls_sla_by_center": lambda: calls.sla_by_center(cc),
+        "loyalty_customer_master": lambda: customers.customer_master(sales, menu, members),
+        "loyalty_bought_together": lambda: customers.bought_together(sales, menu),
+        "delivery_problem_orders": lambda: customers.problem_orders(raw_co, t["runner_orders"], t["order_ratings"], t["runners"], pm),
+        "subs_plan_periods": lambda: customers.plan_periods(subs),
+        "subs_plan_revenue": lambda: customers.plan_revenue(subs, t["plans"]),
+        "subs_retention_cohorts": lambda: customers.retention_cohorts(subs),
     }
 
 
