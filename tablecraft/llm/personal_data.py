@@ -158,13 +158,16 @@ def count_factors(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "factor string, a string, b string, n long").groupBy("factor", "a", "b").agg(F.sum("n").alias("n"))
 
 
-def fit(docs: DataFrame, text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Weights:
-    """Weights from the factors' counts over about ``sample_rows`` documents, chosen by hash."""
+def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Weights:
+    """Weights from the factors' counts over about ``sample_rows`` documents, chosen by the hash of their key.
+
+    Copies of one text have keys of their own, so many copies don't enter the sample together.
+    """
     total = docs.count()
-    chosen = docs.select(F.col(text).alias("text"))
+    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     if total > sample_rows:
-        chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * sample_rows // total)
-    rows = count_factors(chosen).orderBy(F.col("factor") == "shape", F.desc("n"), "a").limit(MOST_SHAPES + 2 * LABELS**2).collect()
+        chosen = chosen.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * sample_rows // total)
+    rows = count_factors(chosen.select("text")).orderBy(F.col("factor") == "shape", F.desc("n"), "a").limit(MOST_SHAPES + 2 * LABELS**2).collect()
     tables = {name: np.where(np.eye(LABELS) > 0, agree, differ) for name, (differ, agree) in PRIOR_COUNTS.items()}
     for r in rows:
         if r["factor"] in tables:
