@@ -145,18 +145,14 @@ def orders_by_runner(runner_orders: DataFrame) -> DataFrame:
     return conform(out, "runner_id bigint, successful_orders bigint")
 
 
-def _pizzas_per_order(orders: DataFrame, *keys: str) -> DataFrame:
-    return orders.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+def _pizzas_per_order(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("n"))
 
 
 def by_pizza(orders: DataFrame, runner_orders: DataFrame, pizza_menu: DataFrame) -> DataFrame:
     """Delivered pizzas per pizza name."""
-    counts = _pizzas_per_order(orders, "pizza_id").join(
-        _delivered(runner_orders).select("order_id"), on="order_id", how="left_semi"
-    )
-    out = counts.join(_pizza_menu(pizza_menu), on="pizza_id", how="inner").groupBy("pizza_name").agg(
-        F.sum("n").alias("delivered")
-    )
+    pizzas = _delivered_pizzas(orders, runner_orders).join(_pizza_menu(pizza_menu), on="pizza_id", how="inner")
+    out = pizzas.groupBy("pizza_name").agg(F.count(F.lit(1)).alias("delivered"))
     return conform(out, "pizza_name string, delivered bigint")
 
 
@@ -246,10 +242,11 @@ def _picked_up(runner_orders: DataFrame) -> DataFrame:
 
 def pickup_time(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Mean whole minutes from order to pickup per runner, one value per pizza."""
-    per_time = _pizzas_per_order(orders, "order_time")
-    joined = per_time.join(_picked_up(runner_orders).select("order_id", "runner_id", "pickup_time"), "order_id")
+    joined = orders.select("order_id", "order_time").join(
+        _picked_up(runner_orders).select("order_id", "runner_id", "pickup_time"), "order_id"
+    )
     minutes = _minutes_between(F.col("order_time"), F.col("pickup_time"))
-    out = joined.groupBy("runner_id").agg(exact_mean(F.sum(minutes * F.col("n")), F.sum("n")).alias("avg_time"))
+    out = joined.groupBy("runner_id").agg(exact_mean(F.sum(minutes), F.count(minutes)).alias("avg_time"))
     return conform(out, "runner_id bigint, avg_time double")
 
 
@@ -264,34 +261,36 @@ def pickup_time_fixed(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 
 def prep_time(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Per delivered order with a pickup: its pizzas beside the mean minutes from order to pickup."""
-    per_time = _pizzas_per_order(orders, "order_time")
-    joined = per_time.join(_picked_up(runner_orders).select("order_id", "pickup_time"), "order_id")
+    joined = orders.select("order_id", "order_time").join(
+        _picked_up(runner_orders).select("order_id", "pickup_time"), "order_id"
+    )
     minutes = _minutes_between(F.col("order_time"), F.col("pickup_time"))
     out = (
         joined.groupBy("order_id")
-        .agg(F.sum("n").alias("pizza_num"), exact_mean(F.sum(minutes * F.col("n")), F.sum("n")).alias("avg_time"))
+        .agg(F.count(F.lit(1)).alias("pizza_num"), exact_mean(F.sum(minutes), F.count(minutes)).alias("avg_time"))
         .orderBy("pizza_num")
     )
     return conform(out, "order_id bigint, pizza_num bigint, avg_time double")
 
 
+def _with_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
+    """Customer and known distance of every pizza's order."""
+    known = runner_orders.filter(F.col("distance").isNotNull()).select("order_id", "distance")
+    return orders.select("order_id", "customer_id").join(known, "order_id")
+
+
 def customer_distance(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Mean delivery distance per customer, one value per pizza."""
-    per_customer = _pizzas_per_order(orders, "customer_id")
-    joined = per_customer.join(
-        runner_orders.filter(F.col("distance").isNotNull()).select("order_id", "distance"), "order_id"
-    )
-    out = joined.groupBy("customer_id").agg(
-        exact_mean(F.sum(F.col("distance") * F.col("n")), F.sum("n")).alias("avg_distance")
+    out = _with_distance(orders, runner_orders).groupBy("customer_id").agg(
+        exact_mean(F.sum("distance"), F.count("distance")).alias("avg_distance")
     )
     return conform(out, "customer_id bigint, avg_distance double")
 
 
 def customer_distance_fixed(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Mean delivery distance per customer, each order once."""
-    pairs = orders.select("customer_id", "order_id").distinct()
-    joined = pairs.join(runner_orders.filter(F.col("distance").isNotNull()).select("order_id", "distance"), "order_id")
-    out = joined.groupBy("customer_id").agg(
+    # The join has already brought an order's rows together, so the distinct moves none of them.
+    out = _with_distance(orders, runner_orders).distinct().groupBy("customer_id").agg(
         exact_mean(F.sum("distance"), F.count("distance")).alias("avg_distance")
     )
     return conform(out, "customer_id bigint, avg_distance double")
@@ -375,10 +374,10 @@ def revenue_extras_fixed(orders: DataFrame, runner_orders: DataFrame) -> DataFra
 
 def net_revenue(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Sum over delivered pizzas of price minus runner pay on the order's distance (pay repeated per pizza)."""
-    per_pizza = _pizzas_per_order(orders, "pizza_id").join(
+    per_pizza = orders.select("order_id", "pizza_id").join(
         _delivered(runner_orders).select("order_id", "distance"), "order_id"
     )
-    net = (_price(F.col("pizza_id")).cast("decimal(10,2)") - F.lit(RUNNER_RATE_PER_KM) * F.col("distance")) * F.col("n")
+    net = _price(F.col("pizza_id")).cast("decimal(10,2)") - F.lit(RUNNER_RATE_PER_KM) * F.col("distance")
     out = per_pizza.agg(F.sum(net).cast("double").alias("leftover"))
     return conform(out, "leftover double")
 
@@ -386,9 +385,7 @@ def net_revenue(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
 def net_revenue_fixed(orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Delivered income minus runner pay, each delivery's distance paid once."""
     delivered = _delivered(runner_orders).select("order_id", "distance")
-    per_order = _pizzas_per_order(orders, "pizza_id").groupBy("order_id").agg(
-        F.sum(_price(F.col("pizza_id")) * F.col("n")).alias("income")
-    )
+    per_order = orders.groupBy("order_id").agg(F.sum(_price(F.col("pizza_id"))).alias("income"))
     joined = per_order.join(delivered, "order_id")
     cost = F.coalesce(F.sum(F.lit(RUNNER_RATE_PER_KM) * F.col("distance")), F.lit(Decimal("0")))
     out = joined.agg((F.sum("income").cast("decimal(38,3)") - cost).cast("double").alias("leftover"))

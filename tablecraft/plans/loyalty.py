@@ -6,9 +6,11 @@ therefore:
 
 * join the fixed-size ``menu`` by broadcast after checking its row count, so
   the sales rows are never shuffled for that join;
-* reduce sales to per-(customer, day, product) counts with a map-side partial
-  aggregate before joining ``members`` or ranking, so a heavy customer turns
-  into at most one row per day and product before any shuffle;
+* keep only members' sales before anything is shuffled where only members count
+  (a broadcast semi-join while the member list is small enough);
+* reduce those sales to per-(customer, day, product) counts with a map-side
+  partial aggregate before joining ``members`` or ranking, so a heavy customer
+  turns into at most one row per day and product before any shuffle;
 * take per-customer "first" rows with aggregates instead of windows over raw
   rows.
 
@@ -120,8 +122,9 @@ def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     dim = _menu(menu)
     on_menu = _on_menu(sales, dim)
     # One row per customer and day, so a heavy customer stays small however the members are joined.
-    on_menu = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
-    after = on_menu.join(_members(members), on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
+    known = _members(members)
+    first_of_day = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
+    after = _of_members(first_of_day, known).join(known, on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
     first = first_per_key(after, ["customer_id"], ["order_date", "product_id"])
     out = first.join(dim, on="product_id", how="inner")
     return conform(out, "customer_id string, order_date date, product_name string")
@@ -133,61 +136,57 @@ def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> D
     Sales are counted once per (customer, day, product); the last day is a
     window maximum over each member's counted rows (at most one per day and
     menu product, so bounded by the calendar, not by purchases), and only that
-    day's counts are expanded back to one row per purchase. The sales and
-    members are read once and nothing is joined back.
+    day's counts are expanded back to one row per purchase. The sales are read
+    once and nothing is joined back to them.
     """
-    counts = _daily_counts(sales, menu).join(_members(members), on="customer_id", how="inner").filter(
-        F.col("order_date") < F.col("join_date")
-    )
+    counts = _member_daily_counts(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
     last_day = F.max("order_date").over(Window.partitionBy("customer_id"))
     that_day = counts.withColumn("_last", last_day).filter(F.col("order_date") == F.col("_last"))
     out = expand_counts(that_day, "n", 1, "_copy")
     return conform(out, "customer_id string, order_date date, product_name string")
 
 
-def _daily_counts(sales: DataFrame, menu: DataFrame) -> DataFrame:
-    """Purchases of menu products per (customer, day, product), with name and price.
+def _of_members(grouped: DataFrame, checked_members: DataFrame) -> DataFrame:
+    """Groups of members only. The optimizer moves this semi-join below the grouping when it can broadcast it."""
+    return grouped.join(checked_members.select("customer_id"), on="customer_id", how="left_semi")
 
-    The count runs on the raw sales with a map-side partial aggregate; the
-    menu is joined to the much smaller counted rows.
-    """
+
+def _member_daily_counts(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Members' purchases of menu products per (customer, day, product), with name, price and join date."""
+    known = _members(members)
     counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.join(_menu(menu), on="product_id", how="inner")
+    return _of_members(counts, known).join(_menu(menu), "product_id").join(known, "customer_id")
 
 
 def pre_member_spend(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Items bought and amount spent by each member strictly before joining."""
-    before = _daily_counts(sales, menu).join(_members(members), on="customer_id", how="inner").filter(
-        F.col("order_date") < F.col("join_date")
-    )
+    before = _member_daily_counts(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
     out = before.groupBy("customer_id").agg(
         F.sum("n").alias("item_count"), F.sum(F.col("price") * F.col("n")).alias("spent")
     )
     return conform(out, "customer_id string, item_count bigint, spent bigint")
 
 
-def _points(counts: DataFrame) -> DataFrame:
-    earned = F.col("price").cast("long") * _points_rate(F.col("product_id")) * F.col("n")
-    return counts.groupBy("customer_id").agg(F.sum(earned).alias("points"))
+def _points(sales: DataFrame, menu: DataFrame) -> DataFrame:
+    earned = F.col("price").cast("long") * _points_rate(F.col("product_id"))
+    return priced_sales(sales, menu).groupBy("customer_id").agg(F.sum(earned).alias("points"))
 
 
 def points(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Points of members over all their purchases: 10 per unit of price, 20 for bonus products."""
-    counts = _daily_counts(sales, menu).join(_members(members).select("customer_id"), "customer_id", "left_semi")
-    return conform(_points(counts), "customer_id string, points bigint")
+    return conform(_of_members(_points(sales, menu), _members(members)), "customer_id string, points bigint")
 
 
 def points_all_customers(sales: DataFrame, menu: DataFrame) -> DataFrame:
     """Points for every customer, member or not, at the same rates."""
-    return conform(_points(_daily_counts(sales, menu)), "customer_id string, points bigint")
+    return conform(_points(sales, menu), "customer_id string, points bigint")
 
 
 def promo_points(
     sales: DataFrame, menu: DataFrame, members: DataFrame, cutoff: dt.date = PROMO_CUTOFF
 ) -> DataFrame:
     """Member points up to ``cutoff``, doubled on everything in the first week from the join date."""
-    counts = _daily_counts(sales.filter(F.col("order_date") <= F.lit(cutoff)), menu)
-    joined = counts.join(_members(members), on="customer_id", how="inner")
+    joined = _member_daily_counts(sales.filter(F.col("order_date") <= F.lit(cutoff)), menu, members)
     in_promo = F.col("order_date").between(F.col("join_date"), F.date_add(F.col("join_date"), PROMO_DAYS_AFTER_JOIN))
     rate = F.when(in_promo, 2 * POINTS_PER_UNIT).otherwise(_points_rate(F.col("product_id")))
     out = joined.groupBy("customer_id").agg(
@@ -207,33 +206,37 @@ def _flag(joined: DataFrame) -> DataFrame:
     return joined.withColumn("member", F.when(is_member, "Y").otherwise("N"))
 
 
-def _ranked_membership(sales: DataFrame, menu: DataFrame, members: DataFrame, partition: list[str]) -> DataFrame:
-    """Membership rows with the rank of each 'Y' row within ``partition``, ordered by day and name.
+def _ranked(counts: DataFrame) -> DataFrame:
+    """One row per counted sale, with its rank among the customer's sales by day, then product name."""
+    return expand_counts(weighted_rank(counts, ["customer_id"], ["order_date", "product_name"], "n", "rank"), "n", 1, "_copy")
 
-    Sales are first counted per (customer, day, product) with a map-side
-    partial aggregate; the menu and member joins, the flag and the rank are
-    computed on those counts (a customer's window holds at most one row per day
-    and product), and the counts are then expanded back to one row per sale.
-    The sales are read once and never shuffled whole.
-    """
-    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    joined = counts.join(_menu(menu), on="product_id", how="inner").join(
-        _members(members), on="customer_id", how="left"
+
+def _with_unranked(ranked: DataFrame, others: DataFrame) -> DataFrame:
+    return conform(ranked, MEMBERSHIP_RANK_COLUMNS).unionByName(
+        conform(others.withColumn("rank", F.lit(None).cast("int")), MEMBERSHIP_RANK_COLUMNS)
     )
-    ranked = weighted_rank(_flag(joined), partition, ["order_date", "product_name"], "n", "rank")
-    rows = expand_counts(ranked, "n", 1, "_copy")
-    out = rows.withColumn("rank", F.when(F.col("member") == "Y", F.col("rank")))
-    return conform(out, MEMBERSHIP_RANK_COLUMNS)
 
 
 def membership_rank(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Membership rows with the rank of each member purchase among all the customer's purchases."""
-    return _ranked_membership(sales, menu, members, ["customer_id"])
+    """Membership rows with the rank of each member purchase among all the customer's purchases.
+
+    Only members' sales are counted and ranked. Those of other customers, which have no
+    rank, come from a second scan and are not shuffled for it.
+    """
+    ranked = _ranked(_flag(_member_daily_counts(sales, menu, members)))
+    ranked = ranked.withColumn("rank", F.when(F.col("member") == "Y", F.col("rank")))
+    others = priced_sales(sales, menu).join(_members(members).select("customer_id"), "customer_id", "left_anti")
+    return _with_unranked(ranked, others.withColumn("member", F.lit("N")))
 
 
 def membership_rank_fixed(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Membership rows with the rank of each member purchase among purchases made as a member."""
-    return _ranked_membership(sales, menu, members, ["customer_id", "member"])
+    """Membership rows with the rank of each member purchase among purchases made as a member.
+
+    Only the purchases made as a member are counted and ranked; the others come from a second scan.
+    """
+    flagged = _flag(_member_daily_counts(sales, menu, members)).filter(F.col("member") == "Y")
+    others = membership(sales, menu, members).filter(F.col("member") == "N")
+    return _with_unranked(_ranked(flagged), others)
 
 
 def monthly_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:

@@ -32,14 +32,45 @@ def test_first_rows_use_a_hash_aggregate(spark, root_small):
     assert "HashAggregate" in plan and "SortAggregate" not in plan
 
 
-def test_membership_ranking_reads_sales_once_and_ranks_reduced_rows(spark, root_small):
+def _exchanges(plan: str) -> int:
+    return plan.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("name", ["membership_rank", "membership_rank_fixed"])
+def test_membership_ranking_shuffles_only_member_sales(spark, root_small, name):
     from tablecraft.plans import loyalty
     from tablecraft.plans._io import load
 
-    df = loyalty.membership_rank(*load(spark, root_small, "diner_sales", "menu", "members"))
-    plan = _plan_text(df)
-    assert plan.count("diner_sales.parquet") == 1
-    assert plan.index("Window") < plan.index("HashAggregate")
+    ranked, others = _plan_text(getattr(loyalty, name)(*load(spark, root_small, "diner_sales", "menu", "members"))).split("diner_sales.parquet")[:2]
+    first_shuffle = ranked.rindex("Exchange hashpartitioning")
+    assert "LeftSemi" in ranked[first_shuffle:]  # below the first shuffle
+    assert _exchanges(others) == 0
+
+
+@pytest.mark.parametrize("name", ["loyalty_pre_member_spend", "loyalty_last_before_join", "loyalty_promo_points", "loyalty_first_after_join"])
+def test_sales_of_others_are_dropped_before_the_first_shuffle(spark, root_small, name):
+    plan = _plan_text(JOBS[name](spark, root_small))
+    assert "LeftSemi" in plan[plan.rindex("Exchange hashpartitioning"):]
+
+
+@pytest.mark.parametrize("name", ["loyalty_points", "loyalty_points_all_customers"])
+def test_points_shuffle_sales_once_by_customer(spark, root_small, name):
+    plan = _plan_text(JOBS[name](spark, root_small))
+    assert _exchanges(plan) == plan.count("Exchange hashpartitioning(customer_id") == 1
+
+
+@pytest.mark.parametrize("name, final", [
+    ("delivery_by_pizza", 1), ("delivery_pickup_time", 1), ("delivery_prep_time", 0), ("delivery_customer_distance", 1),
+    ("delivery_customer_distance_fixed", 1), ("delivery_net_revenue", 0), ("delivery_net_revenue_fixed", 0),
+])
+def test_orders_are_shuffled_once_before_the_final_grouping(spark, root_small, name, final):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = _plan_text(JOBS[name](spark, root_small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert _exchanges(plan) == 2 + final  # both sides of the join, and the final grouping
 
 
 def test_size_checked_dimensions_are_broadcast(spark, root_small):
@@ -61,25 +92,33 @@ def test_monthly_sales_join_the_menu_without_shuffling_sales(spark, root_small):
 # Raw tables whose row count grows with the data.
 GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runners", "order_ratings",
            "subscriptions", "layoffs", "call_center")
-# Jobs that read a growing table twice on purpose: the layoffs industry lookup (company and industry
+# Jobs that read a growing table more than once on purpose: the layoffs industry lookup (company and industry
 # only, joined back rather than windowed per company), the pizza combinations joined back to the
-# order rows, and the churn rows of the monthly churn (a filter pushed to the scan).
-READ_TWICE = {
-    "layoffs_by_industry": "layoffs",
-    "layoffs_shutdowns": "layoffs",
-    "layoffs_company_rank": "layoffs",
-    "layoffs_company_rank_fixed": "layoffs",
-    "layoffs_top_companies": "layoffs",
-    "layoffs_top_companies_fixed": "layoffs",
-    "order_line_labels": "customer_orders",
-    "order_ingredient_lists": "customer_orders",
-    "subs_monthly_churn": "subscriptions",
+# order rows, the churn rows of the monthly churn (a filter pushed to the scan), the sizes of the cohorts, the
+# member list, which first drops the sales of others and then adds the join date, the items' and visits' own
+# counts beside those of pairs of items, and the order checks, each of which compares two tables.
+READ_AGAIN = {
+    "layoffs_by_industry": {"layoffs": 2},
+    "layoffs_shutdowns": {"layoffs": 2},
+    "layoffs_company_rank": {"layoffs": 2},
+    "layoffs_company_rank_fixed": {"layoffs": 2},
+    "layoffs_top_companies": {"layoffs": 2},
+    "layoffs_top_companies_fixed": {"layoffs": 2},
+    "order_line_labels": {"customer_orders": 2},
+    "order_ingredient_lists": {"customer_orders": 2},
+    "subs_monthly_churn": {"subscriptions": 2},
+    "subs_retention_cohorts": {"subscriptions": 2},
+    "loyalty_first_after_join": {"members": 2},
+    "loyalty_last_before_join": {"members": 2},
+    "loyalty_pre_member_spend": {"members": 2},
+    "loyalty_promo_points": {"members": 2},
+    "loyalty_bought_together": {"diner_sales": 3},
+    "delivery_problem_orders": {"customer_orders": 3, "runner_orders": 6, "order_ratings": 2},
 }
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_growing_tables_are_scanned_once(spark, root_small, name):
+def test_growing_tables_are_read_no_more_than_needed(spark, root_small, name):
     plan = _plan_text(JOBS[name](spark, root_small))
     scans = {t: plan.count(f"/{t}.parquet") for t in GROWING}
-    allowed = {t: 2 if READ_TWICE.get(name) == t else 1 for t in GROWING}
-    assert {t: n for t, n in scans.items() if n > allowed[t]} == {}
+    assert {t: n for t, n in scans.items() if n > READ_AGAIN.get(name, {}).get(t, 1)} == {}
