@@ -144,6 +144,7 @@ JOBS: dict[str, Job] = {
     "subs_plan_periods": customers.plan_periods_job,
     "subs_plan_revenue": customers.plan_revenue_job,
     "subs_retention_cohorts": customers.retention_cohorts_job,
+    "subs_churn_risk": customers.churn_risk_job,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -363,4 +364,5 @@ DESCRIPTIONS: dict[str, str] = {
     "subs_plan_periods": "first and last day of every plan a customer held",
     "subs_plan_revenue": "revenue per subscription plan and month",
     "subs_retention_cohorts": "share of each month's new customers still subscribed after each further month",
+    "subs_churn_risk": "chance that each current subscriber churns in the next 90 days",
 }

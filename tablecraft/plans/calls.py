@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tablecraft.functions.dates import parse_us_date
 from tablecraft.functions.numbers import exact_mean, rounded_ratio
 from tablecraft.functions.shape import conform
 from tablecraft.plans._io import load
+from tablecraft.schemas import CALL_CENTER
 from tablecraft.sources.sinks import write_table
+from tablecraft.sources.tables import read_csv
 
 CLEAN_COLUMNS = (
     "id string, customer_name string, sentiment string, csat_score int, call_timestamp date, reason string, "
@@ -31,6 +34,23 @@ def clean_calls(raw: DataFrame) -> DataFrame:
     return conform(df, CLEAN_COLUMNS)
 
 
+#: Header of the duration column in exported files.
+DURATION_HEADER = "call duration in minutes"
+
+
+def import_records(spark: SparkSession, path: str, expected: int, out: str | None = None) -> DataFrame:
+    """Import exported call records (CSV files with headers) as a stored table with declared types.
+
+    ``expected`` is the number of records exported; any other number arriving is an error.
+    """
+    header = StructType([StructField(DURATION_HEADER if f.name == "call_duration_in_minutes" else f.name, f.dataType) for f in CALL_CENTER])
+    table = write_table(read_csv(spark, path, header).toDF(*CALL_CENTER.names), "imported_calls", out)
+    arrived = table.count()
+    if arrived != expected:
+        raise ValueError(f"{expected} call records were exported, but {arrived} arrived")
+    return table
+
+
 def _count(t: DataFrame, keys: list[str], name: str) -> DataFrame:
     return t.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tablecraft.schemas import RAW_TABLES
 
+#: What the CSV reader gives for a quoted empty value, to tell it from a missing one.
+QUOTED_EMPTY = "\x02empty\x03"
+
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with the table's declared schema.
@@ -21,8 +25,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Import a CSV export with a declared schema; rows that do not fit fail the read."""
-    return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
+    """Import a CSV export with a declared schema; rows that do not fit fail the read.
+
+    Values may hold commas, quotes (doubled) and line breaks, and keep their outer spaces.
+    An empty value is NULL, and a quoted empty one is the empty text.
+    """
+    options = {"header": header, "mode": "FAILFAST", "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "emptyValue": QUOTED_EMPTY, "enforceSchema": not header}
+    rows = spark.read.schema(schema).options(**options).csv(path)
+    texts = {f.name: F.when(F.col(f"`{f.name}`") != QUOTED_EMPTY, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "") for f in schema if isinstance(f.dataType, StringType)}
+    return rows.withColumns(texts)
 
 
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from tablecraft.plans import customers
 from tablecraft.plans._io import load
-from tablecraft.schemas import DINER_SALES, MEMBERS, MENU
+from tablecraft.schemas import DINER_SALES, MEMBERS, MENU, SUBSCRIPTIONS
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
@@ -98,3 +98,18 @@ def test_contradicting_orders(spark):
         ("never ordered", 3, 1), ("not assigned", 2, 1), ("rated but not delivered", 3, 1), ("rated but not delivered", 4, 1),
         ("unknown pizza", 1, 1), ("unknown runner", 3, 1), ("wrong runner rated", 1, 1),
     ]
+
+
+def test_churn_risk_is_learned_from_the_past_alone(spark):
+    # Made up: monthly customers (plan 1) churn after 40 days, yearly ones (plan 3) never do.
+    day = lambda n: dt.date(2020, 1, 1) + dt.timedelta(n)
+    rows = [(i, 1 if i % 2 else 3, day(i)) for i in range(360)] + [(i, 4, day(i + 40)) for i in range(1, 360, 2)]
+    cutoff = day(365)
+    log = spark.createDataFrame(rows, SUBSCRIPTIONS)
+    risk = {r.customer_id: r.churn_probability for r in customers.churn_risk(log, cutoff).collect()}
+    assert set(risk) == {i for i in range(360) if i % 2 == 0 or i + 40 > 365}
+    assert all((p > 0.8) if i % 2 else (p < 0.2) for i, p in risk.items())
+    earlier = log.where(log.start_date <= cutoff)
+    assert {r.customer_id: r.churn_probability for r in customers.churn_risk(earlier, cutoff).collect()} == risk
+    assert {r.churn_probability for r in customers.churn_risk(log, day(60)).collect()} == {0.5}
+    assert customers.churn_risk(log.where("false"), cutoff).count() == 0

@@ -95,6 +95,7 @@ GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runner
 # Jobs that read a growing table more than once on purpose: the layoffs industry lookup (company and industry
 # only, joined back rather than windowed per company), the pizza combinations joined back to the
 # order rows, the churn rows of the monthly churn (a filter pushed to the scan), the sizes of the cohorts, the
+# subscribers beside the history that their risk is learned from, the
 # member list, which first drops the sales of others and then adds the join date, the items' and visits' own
 # counts beside those of pairs of items, and the order checks, each of which compares two tables.
 READ_AGAIN = {
@@ -108,6 +109,7 @@ READ_AGAIN = {
     "order_ingredient_lists": {"customer_orders": 2},
     "subs_monthly_churn": {"subscriptions": 2},
     "subs_retention_cohorts": {"subscriptions": 2},
+    "subs_churn_risk": {"subscriptions": 2},
     "loyalty_first_after_join": {"members": 2},
     "loyalty_last_before_join": {"members": 2},
     "loyalty_pre_member_spend": {"members": 2},

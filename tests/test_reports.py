@@ -1,5 +1,6 @@
 """Writing every report from once-cleaned stored tables gives the same rows as each job alone."""
 
+import os
 import tempfile
 
 from tablecraft.catalog import JOBS
@@ -21,3 +22,9 @@ def test_reports_match_the_jobs(spark, root_odd):
     assert set(written) == set(REPORT_NAMES)
     for name, folder in written.items():
         assert _bag(spark.read.parquet(folder)) == _bag(JOBS[name](spark, root_odd)), name
+
+
+def test_a_single_report_cleans_only_what_it_reads(spark, root_odd):
+    out = tempfile.mkdtemp(prefix="reports-") + "/run"
+    write_reports(spark, root_odd, out, ["calls_by_channel"])
+    assert os.listdir(os.path.join(out, "_clean")) == ["calls"]
