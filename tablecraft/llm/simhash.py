@@ -4,9 +4,11 @@ A fingerprint has one bit for each bit of a 64-bit hash, set where over half of
 text's word shingles have it set. Documents are linked when their fingerprints differ
 in at most ``radius`` bits, and near duplicates are the connected components.
 
-Equal fingerprints are one row from the start, so copies cost nothing further. Two
-fingerprints within the radius agree on at least one of ``radius + 1`` bands of bits,
-so only those that share a band are compared. The comparison is bit-sliced: 64
+Equal fingerprints are one row from the start, so copies cost nothing further. Cut into
+``radius + 2`` bands of bits, two fingerprints within the radius agree on at least two
+bands, so only those that share a pair of bands are compared. For a radius of 3 a pair
+has 25 bits, which leaves some 600 of 20 billion fingerprints to compare with each
+other; single bands would leave 300,000. The comparison is bit-sliced: 64
 fingerprints lie across one machine word per bit, a carry-save counter of words adds
 up all 64 distances at once, and a block is abandoned as soon as all of its counters
 have passed the radius.
@@ -19,7 +21,7 @@ links like any other. Repeated rows are in one component.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from tablecraft.sources import write_table
 
 BITS = 64
 SEED = 42
-#: Rows of a band value that one task compares with each other.
+#: Fingerprints sharing a pair of bands that one task compares with each other.
 TILE_ROWS = 8192
 
 
@@ -142,25 +144,32 @@ def carry_save_counter(radius: int, n: int) -> list[np.ndarray]:
     return [np.full(n, 2**64 - 1 if start >> d & 1 else 0, np.uint64) for d in range(digits)]
 
 
+def band_pairs(radius: int) -> list[int]:
+    """Masks, as signed 64-bit integers, of every two of ``radius + 2`` bands of bits."""
+    cuts = [BITS * i // (radius + 2) for i in range(radius + 3)]
+    bands = [2**b - 2**a for a, b in zip(cuts, cuts[1:])]
+    return [(a | b) - (2**BITS if (a | b) >> (BITS - 1) else 0) for a, b in combinations(bands, 2)]
+
+
 def linked_fingerprints(fingerprints: DataFrame, radius: int, column: str = "fingerprint", tile_rows: int = TILE_ROWS) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within ``radius`` bits of each other.
 
     Every pair within the radius is found; a task returns only as many of its links as
     keep what they connect connected.
     """
-    cuts = [BITS * i // (radius + 1) for i in range(radius + 2)]
-    bands = [F.struct(F.lit(i).alias("band"), F.shiftrightunsigned(F.shiftleft(F.col(column), BITS - b), BITS - b + a).alias("value")) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-    rows = fingerprints.select(column).distinct().select(F.col(column).alias("fingerprint"), F.inline(F.array(*bands)))
+    rows = fingerprints.select(F.col(column).alias("fingerprint")).distinct()
+    parts = [F.struct(F.lit(i).alias("bands"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("value")) for i, mask in enumerate(band_pairs(radius))]
+    rows = rows.select("fingerprint", F.inline(F.array(*parts)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["band", "value", "low", "high"]):
+        for table, starts in whole_groups(batches, ["bands", "value", "low", "high"]):
             values = table["fingerprint"].to_numpy()
             i, j = close_pairs(values.view(np.uint64), starts, table["side"].to_numpy(), radius)
             root = spanning(i, j, len(values))
             linked = np.flatnonzero(root != np.arange(len(values)))
             yield pa.RecordBatch.from_arrays([pa.array(values[linked]), pa.array(values[root[linked]])], names=["a", "b"])
 
-    return tiled(rows, ["band", "value"], F.xxhash64("fingerprint"), tile_rows).mapInArrow(run, "a long, b long")
+    return tiled(rows, ["bands", "value"], F.xxhash64("fingerprint"), tile_rows).mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
