@@ -1,10 +1,14 @@
 """Near-duplicate embeddings by hashing to the E8 lattice.
 
-Every vector is projected at random to eight dimensions, several times, and each
-projection is decoded to the nearest point of the E8 lattice, the densest packing there
-is in eight dimensions. The vector enters that point's cell and the neighbouring cells
-that it lies closest to. Vectors that share a cell are compared by their cosine in
-double precision, so no link falls below the threshold.
+Every vector is projected at random to a few times eight dimensions, and each eight are
+decoded to the nearest point of the E8 lattice, the densest packing there is in eight
+dimensions. The points together name a cell. The vector enters that cell and the
+neighbouring cells that it lies closest to, in several tables with projections of their
+own. Vectors that share a cell are compared by their cosine in double precision, so no
+link falls below the threshold.
+
+With two lattices a table, unrelated vectors share a cell about once in 800 pairs; with
+one, at the same recall, about once in 45. More lattices and tables suit larger inputs.
 
 Equal vectors are one row from the start. Vectors that share several cells are counted
 in the first of them only, so a task returns sums and a few links, never its pairs.
@@ -26,9 +30,10 @@ from pyspark.sql import functions as F
 from tablecraft.llm.groups import components, spanning, stored, tiled, whole_groups
 
 TABLES = 8
-PROBES = 1
+LATTICES = 2
+PROBES = 3
 #: Distance unit of the lattice, for unit vectors of 64 dimensions.
-WIDTH = 0.2
+WIDTH = 0.25
 TILE_ROWS = 4096
 
 #: The 240 shortest vectors of E8, which lead to a cell's neighbours.
@@ -55,21 +60,24 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], whole, half)
 
 
-def cells(unit: np.ndarray, tables: int, probes: int, width: float, seed: int = 0) -> np.ndarray:
-    """Hashed lattice cells that each unit vector enters: its own and its ``probes`` closest neighbours in each table."""
+def cells(unit: np.ndarray, tables: int, lattices: int, probes: int, width: float, seed: int = 0) -> np.ndarray:
+    """Hashed cells that each unit vector enters: its own and its ``probes`` closest neighbours, table after table."""
     rng = np.random.default_rng(seed)
     n, size = unit.shape
-    unit = np.pad(unit, ((0, 0), (0, max(0, 8 - size))))
+    unit = np.pad(unit, ((0, 0), (0, max(0, 8 * lattices - size))))
     found = []
     for _ in range(tables):
-        basis = np.linalg.qr(rng.normal(size=(unit.shape[1], 8)))[0]
-        mixer = rng.integers(0, 2**62, 9) * 2 + 1
-        x = unit @ basis / (width * np.sqrt(64 / unit.shape[1]))
+        basis = np.linalg.qr(rng.normal(size=(unit.shape[1], 8 * lattices)))[0]
+        mixer = rng.integers(0, 2**62, (lattices, 8)) * 2 + 1
+        x = (unit @ basis / (width * np.sqrt(64 / unit.shape[1]))).reshape(-1, 8)
         own = nearest_e8(x)
-        towards = np.argsort(-((x - own) @ STEPS.T), axis=1, kind="stable")[:, :probes]
-        points = np.concatenate((own[:, None], own[:, None] + STEPS[towards]), axis=1)
-        found.append((2 * points).astype(np.int64) @ mixer[:8] + mixer[8])
-    return np.concatenate(found, axis=1)
+        towards = ((x - own) @ STEPS.T).reshape(n, -1)
+        closest = np.argpartition(-towards, probes - 1, axis=1)[:, :probes]
+        # The hash is linear, so a step to a neighbour adds the step's own hash.
+        home = (2 * own).astype(np.int64).reshape(n, -1) @ mixer.ravel() + rng.integers(2**62)
+        steps = (mixer @ (2 * STEPS).astype(np.int64).T).ravel()
+        found += [home[:, None], home[:, None] + steps[closest]]
+    return (np.concatenate(found, axis=1) >> 32).astype(np.int32)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -86,7 +94,8 @@ def usable(vector: Column) -> Column:
 def links(vectors: np.ndarray, copies: np.ndarray, entered: np.ndarray, cell: int, side: np.ndarray, crossing: bool, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Rows' numbers of linked vectors that are counted in this cell, and the smallest position each row reaches.
 
-    In a ``crossing`` tile only vectors of different sides are compared.
+    ``entered`` holds each row's cells by table. In a ``crossing`` tile only vectors of
+    different sides are compared.
     """
     n = len(vectors)
     unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
@@ -99,8 +108,8 @@ def links(vectors: np.ndarray, copies: np.ndarray, entered: np.ndarray, cell: in
         a, b = a[kept], b[kept]
         for i in range(0, len(a), 50_000):
             x, y = a[i : i + 50_000], b[i : i + 50_000]
-            shared = (entered[x][:, :, None] == entered[y][:, None, :]).any(axis=2)
-            first = np.where(shared, entered[x], np.iinfo(np.int64).max).min(axis=1) == cell
+            shared = (entered[x][:, :, :, None] == entered[y][:, :, None, :]).any(axis=3)
+            first = np.where(shared, entered[x], np.iinfo(np.int32).max).min(axis=(1, 2)) == cell
             x, y = x[first], y[first]
             np.add.at(counts, x, copies[y])
             np.add.at(counts, y, copies[x])
@@ -110,7 +119,7 @@ def links(vectors: np.ndarray, copies: np.ndarray, entered: np.ndarray, cell: in
     return counts, spanning(*joined, n)
 
 
-def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9, tables: int = TABLES, probes: int = PROBES, width: float = WIDTH, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", threshold: float = 0.9, tables: int = TABLES, lattices: int = LATTICES, probes: int = PROBES, width: float = WIDTH, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Every row's ``key``, ``n_links`` (other rows linked directly) and ``component_id`` (smallest key reachable, its own included)."""
     rows = rows.select(F.col(key).alias("key"), F.col(vector).alias("vector"))
     good = usable(F.col("vector"))
@@ -123,18 +132,18 @@ def near_duplicates(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
             for size in np.unique(sizes):
                 part = batch.filter(pa.array(sizes == size))
                 x = matrix(part["vector"])
-                found = cells(x / np.linalg.norm(x, axis=1)[:, None], tables, probes, width)
+                found = cells(x / np.linalg.norm(x, axis=1)[:, None], tables, lattices, probes, width)
                 yield part.append_column("entered", pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * found.shape[1], pa.int32()), pa.array(found.ravel())))
 
     narrow = classes.select("id", "copies", "vector")
-    entered = narrow.mapInArrow(enter, narrow.select("*", F.array().cast("array<long>").alias("entered")).schema)
+    entered = narrow.mapInArrow(enter, narrow.select("*", F.array().cast("array<int>").alias("entered")).schema)
     dealt = tiled(entered.select("*", F.size("vector").alias("size"), F.explode(F.array_distinct("entered")).alias("cell")), ["size", "cell"], F.xxhash64("id"), tile_rows)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["size", "cell", "low", "high"]):
             ids, copies, side, cell, low, high = (table[c].to_numpy() for c in ("id", "copies", "side", "cell", "low", "high"))
             vectors = table["vector"].combine_chunks()
-            entered = table["entered"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+            entered = table["entered"].combine_chunks().flatten().to_numpy().reshape(len(table), tables, -1)
             found = []
             for a, b in zip(starts, [*starts[1:], len(table)]):
                 if b - a > 1:
