@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.session import ensure_checkpoint_dir
 
 
@@ -65,8 +66,12 @@ def tiled(rows: DataFrame, bucket: Sequence[str], spread: Column, most: int) ->
     about ``most`` rows by the hash ``spread``; tile (p, p) compares the rows of part p with
     each other, and tile (p, q) those of part p (side 0) with those of part q (side 1). So
     every pair of a bucket meets in exactly one tile. Rows are sorted by bucket and tile.
+
+    ``rows`` is computed twice. The crowded buckets are counted first, because as long as
+    they are few enough to broadcast, all rows are shuffled once only.
     """
     crowded = rows.groupBy(*bucket).count().where(F.col("count") > most).select(*bucket, F.ceil(F.col("count") / most).cast("int").alias("parts"))
+    crowded = bounded_broadcast(stored(crowded))
     part = F.pmod(spread, F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = (
