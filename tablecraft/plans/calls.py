@@ -11,15 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tablecraft.functions.dates import parse_us_date
 from tablecraft.functions.numbers import exact_mean, rounded_ratio
 from tablecraft.functions.shape import conform
 from tablecraft.plans._io import load
-from tablecraft.schemas import CALL_CENTER
 from tablecraft.sources.sinks import write_table
-from tablecraft.sources.tables import read_csv
+from tablecraft.sources.tables import EXPORT_HEADERS, read_export
 
 CLEAN_COLUMNS = (
     "id string, customer_name string, sentiment string, csat_score int, call_timestamp date, reason string, "
@@ -27,15 +25,18 @@ CLEAN_COLUMNS = (
 )
 
 
-def clean_calls(raw: DataFrame) -> DataFrame:
-    """Call date parsed from M/d/yyyy text; the duration column renamed ``call_duration``."""
+def clean_calls(raw: DataFrame, blank_as_zero: bool = False) -> DataFrame:
+    """Call date parsed from M/d/yyyy text; the duration column renamed ``call_duration``.
+
+    A call without a score stays out of every mean, unless ``blank_as_zero`` makes it a score of 0.
+    """
     df = raw.withColumn("call_timestamp", parse_us_date(F.col("call_timestamp"), "call date"))
     df = df.withColumnRenamed("call_duration_in_minutes", "call_duration")
-    return conform(df, CLEAN_COLUMNS)
+    return conform(df.fillna(0, ["csat_score"]) if blank_as_zero else df, CLEAN_COLUMNS)
 
 
 #: Header of the duration column in exported files.
-DURATION_HEADER = "call duration in minutes"
+DURATION_HEADER = EXPORT_HEADERS["call_duration_in_minutes"]
 
 
 def import_records(spark: SparkSession, path: str, expected: int, out: str | None = None) -> DataFrame:
@@ -43,8 +44,7 @@ def import_records(spark: SparkSession, path: str, expected: int, out: str | Non
 
     ``expected`` is the number of records exported; any other number arriving is an error.
     """
-    header = StructType([StructField(DURATION_HEADER if f.name == "call_duration_in_minutes" else f.name, f.dataType) for f in CALL_CENTER])
-    table = write_table(read_csv(spark, path, header).toDF(*CALL_CENTER.names), "imported_calls", out)
+    table = write_table(read_export(spark, path, "call_center"), "imported_calls", out)
     arrived = table.count()
     if arrived != expected:
         raise ValueError(f"{expected} call records were exported, but {arrived} arrived")

@@ -37,6 +37,7 @@ RAW_COLUMNS = [
     "company", "location", "industry", "total_laid_off", "percentage_laid_off",
     "date", "stage", "country", "funds_raised_millions",
 ]
+NAME_COLUMNS = ["company", "location", "industry", "stage", "country"]
 CLEAN_COLUMNS = (
     "company string, location string, industry string, total_laid_off int, percentage_laid_off string, "
     "date date, stage string, country string, funds_raised_millions double"
@@ -56,15 +57,20 @@ def _company_industry(df: DataFrame) -> DataFrame:
     return blank_to_null(df, ["industry"])
 
 
-def clean_layoffs(raw: DataFrame) -> DataFrame:
+def clean_layoffs(raw: DataFrame, collation: str | None = None) -> DataFrame:
     """The cleaned layoffs table (see the module notes for the step order).
 
     Industry donors are the raw (company, industry) pairs with the same
     spelling rules: deduplication removes repeated rows but no (company,
     industry) value, so the lookup reads two columns of the raw table and
     skips the deduplication shuffle.
+
+    Texts are equal when all their characters are. Under a ``collation`` such as
+    UNICODE_CI_AI, duplicates and companies may also differ in case and accents.
     """
     rows = raw.select(*RAW_COLUMNS)
+    if collation:
+        rows = rows.withColumns({c: F.collate(c, collation) for c in NAME_COLUMNS})
     df = _company_industry(deduplicate(rows))
     df = strip_trailing(df, "country", ".", DOTTED_COUNTRY_PREFIX)
     df = df.withColumn("date", parse_us_date(F.col("date"), "layoff date"))

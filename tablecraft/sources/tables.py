@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecraft.schemas import RAW_TABLES
 
@@ -36,6 +36,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return rows.withColumns(texts)
 
 
+#: Columns whose header in exported files differs from their name.
+EXPORT_HEADERS = {"call_duration_in_minutes": "call duration in minutes"}
+
+
+def read_export(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Raw table ``name`` from exported CSV files with headers, with the columns and types that the jobs expect."""
+    schema = RAW_TABLES[name]
+    header = StructType([StructField(EXPORT_HEADERS.get(f.name, f.name), f.dataType) for f in schema])
+    return read_csv(spark, path, header).toDF(*schema.names)
+
+
 def from_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """Typed table from literal rows (seed data, small lookup tables)."""
     return spark.createDataFrame(list(rows), schema)
