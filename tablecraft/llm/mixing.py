@@ -8,8 +8,10 @@ rounding error along, and which ones from a hash.
 
 **When.** A source's weight runs linearly over training, from ``1 + tilt`` to
 ``1 - tilt`` times its mean. Integrating it gives the words due by any time; inverting
-that gives each document's training position, from the share of its source's words
-that come before it. Sorting by position by range puts the mix in training order.
+that gives each copy's training position, from the share of its source's words that
+come before it: a running sum in the order of a second hash, so that a document's time
+does not depend on whether it was chosen. Sorting by position by range puts the mix in
+training order.
 
 Sizes are words: stretches without ASCII white space (null: 0). Reruns agree, as all
 choices follow hashes of key and text. Repeated rows are chosen together. An empty
@@ -18,7 +20,7 @@ table gives an empty mix.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -89,6 +91,27 @@ def plan_sizes(rows: DataFrame, weights: Sequence[float], tilts: Sequence[float]
     return join_same(plan, bars, ["source", "size"], "left").select("source", "size", "source_size", "target", "tilt", "copies", bar.alias("bar"))
 
 
+def times_taken(plan: Callable[[str], Column], chance: Column) -> Column:
+    return plan("copies") + F.coalesce((chance <= plan("bar")).cast("long"), F.lit(0))
+
+
+def turn(chance: Column) -> Column:
+    """Place of a document in its source's order, independent of ``chance``."""
+    return F.xxhash64(chance, F.lit("turn"))
+
+
+def words_before(rows: DataFrame, plan: DataFrame) -> DataFrame:
+    """Running sums by bucket of turns: (source, copies, bucket, before, whole), from rows (source, size, chance).
+
+    ``before`` are the words of the source's documents with as many copies in earlier buckets, ``whole`` those in all.
+    """
+    taken = join_same(rows, bounded_broadcast(plan), ["source", "size"]).select("source", "size", times_taken(F.col, F.col("chance")).alias("copies"), F.shiftright(turn(F.col("chance")), 52).alias("bucket"))
+    words = taken.groupBy("source", "copies", "bucket").agg(F.sum("size").alias("words"))
+    alike = Window.partitionBy("source", "copies")
+    earlier = alike.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return words.select("source", "copies", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"), F.sum("words").over(alike).alias("whole"))
+
+
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS, tilts: Sequence[float] = TILTS, most: int = MOST_REPEATS, output: str = "mix") -> DataFrame:
     """``docs`` with their part in the mix in column ``output`` (replacing one of that name).
 
@@ -97,17 +120,24 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     from 0 to 1.
     """
     docs = docs.drop(output)
-    name = {c: unused(docs, f"mix_{c}") for c in ("source", "size", "chance", "plan")}
+    name = {c: unused(docs, f"mix_{c}") for c in ("source", "size", "chance", "plan", "copies", "bucket", "before", "whole", "share")}
     sized = docs.withColumns({name["source"]: F.col(source), name["size"]: word_count(F.col(text)), name["chance"]: F.xxhash64(F.col(key), F.col(text))})
     rows = stored(sized.select(*[F.col(name[c]).alias(c) for c in ("source", "size", "chance")]))
     plan = stored(plan_sizes(rows, weights, tilts, most))
+    sums = stored(words_before(rows, plan)).withColumnsRenamed(name)
     plan = plan.select(F.col("source").alias(name["source"]), F.col("size").alias(name["size"]), F.struct("*").alias(name["plan"]))
-    p, chance = F.col(name["plan"]), F.col(name["chance"])
-    copies = p["copies"] + F.coalesce((chance <= p["bar"]).cast("long"), F.lit(0))
-    share = lambda i: (i + chance / 2.0**64 + 0.5) / copies
-    positions = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda i: position(share(i), p["tilt"]))).otherwise(F.array().cast("array<double>"))
+    p, order = F.col(name["plan"]), turn(F.col(name["chance"]))
+    size, copies, whole, first = (F.col(name[c]) for c in ("size", "copies", "whole", "share"))
+    taken = join_same(sized, bounded_broadcast(plan), [name["source"], name["size"]])
+    taken = taken.withColumns({name["copies"]: times_taken(p.getField, F.col(name["chance"])), name["bucket"]: F.shiftright(order, 52)})
+    group = [name["source"], name["copies"], name["bucket"]]
+    so_far = F.sum(size).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Documents with equally many copies run through all their words once per copy, so each such run is even, and so is their sum.
+    share = F.when(whole > 0, (F.col(name["before"]) + so_far - size / 2) / whole).otherwise(order / 2.0**64 + 0.5)
+    taken = join_same(taken, bounded_broadcast(sums), group).withColumn(name["share"], share)
+    positions = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda i: position((i + first) / copies, p["tilt"]))).otherwise(F.array().cast("array<double>"))
     part = F.struct(p["size"].alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"), positions.alias("positions"))
-    return join_same(sized, bounded_broadcast(plan), [name["source"], name["size"]]).withColumn(output, part).drop(*name.values())
+    return taken.withColumn(output, part).drop(*name.values())
 
 
 def in_training_order(docs: DataFrame, **options) -> DataFrame:

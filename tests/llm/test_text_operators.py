@@ -142,6 +142,18 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.in_training_order(empty).count() == 0
 
 
+def test_words_follow_the_schedule_of_their_source(spark):
+    # Many documents share each size.
+    text = F.array_join(F.array_repeat(F.lit("w"), (F.col("id") % 4 + 3).cast("int")), " ")
+    name = F.when(F.col("id") < 9000, "a").when(F.col("id") < 10500, "b").otherwise("c")
+    rows = spark.range(18000).select(F.col("id").alias("doc_id"), text.alias("text"), name.alias("source"))
+    taken = mixing.mix(rows).select("source", "mix.size", F.explode("mix.positions").alias("at")).toPandas()
+    for source, tilt in zip("abc", mixing.TILTS):
+        part = taken[taken.source == source]
+        for t in (i / 10 for i in range(1, 11)):
+            assert part["size"][part["at"] <= t].sum() == pytest.approx(part["size"].sum() * (t + tilt * (t - t * t)), abs=15)
+
+
 @pytest.fixture(scope="module")
 def spoken(spark):
     # "grumble" and "snarlish" stand for insults; words of digits-free letters are noise.
