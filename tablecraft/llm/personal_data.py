@@ -8,12 +8,15 @@ with digits finds those. Its factors are
 * a token's shape,
 * neighbouring tokens, as in a linear chain, and
 * tokens of the same characters anywhere in the text, which all share one hidden label
-  (the skip edges, through a hub, so that a token repeated n times needs n edges).
+  (the skip edges, through a hub, so that a token repeated n times needs n edges). The
+  label is known if a pattern matched one of them.
 
 Tokens in a pattern's match are fixed to its kind, and those in a match that failed its
 check (a wrong card digit, say) to "none". Loopy sum-product message passing carries
 these labels through the document. The factors' weights are trained piece by piece from
-counts over a bounded sample of documents, labelled by the patterns. A text without any
+counts over a bounded sample of documents, labelled by the patterns. They are rates, which
+don't grow with the sample, and bounded so that a token's shape and neighbours together
+weigh less than its being a repeat of a match. A text without any
 pattern's match gives every factor reason to say "none", so it is done at once.
 
 Matches of the patterns always stay. Positions are code points, ends exclusive. Null and
@@ -41,11 +44,11 @@ SAMPLE_ROWS = 20_000
 MOST_SHAPES = 10_000
 PASSES = 8
 #: Counts assumed before any is seen, for labels that differ and that agree across an edge.
-PRIOR_COUNTS = {"chain": (0.5, 5.0), "same": (0.1, 20.0)}
-#: Bound on an edge's weight, which keeps one edge from settling a common token's label.
-MOST_WEIGHT = 4.0
-#: Weight of "none" for a token of any shape.
-LEAST_NONE = 1.0
+PRIOR_COUNTS = {"chain": (0.5, 5.0), "same": (0.005, 20.0)}
+#: Bounds on an edge's weight. A repeat's edge outweighs the token's shape and both its neighbours.
+MOST_WEIGHT = {"chain": 2.0, "same": 8.0}
+#: Weight of "none" for a token of any shape, and what a shape can add to it.
+LEAST_NONE, MOST_SHAPE = 1.0, 2.0
 SPANS = "array<struct<kind_no:int,start:int,end:int,kind:string,base:boolean>>"
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -133,31 +136,53 @@ def field(text: str, good: list[Span], bad: list[Span]) -> Field:
 class Weights(NamedTuple):
     """Log potentials of the factors."""
 
-    shapes: dict[str, float]  # how much a shape speaks for "none" where no pattern matches
+    shapes: dict[str, float]  # how much more often a shape is "none" than in a match
     chain: np.ndarray
     same: np.ndarray
 
 
+def factors_in(text: str) -> Iterator[tuple[str, str, str]]:
+    """Factors of a text as (factor, a, b): shapes in and outside matches, and label pairs of neighbours and of equal tokens.
+
+    A repeat that no pattern accepts may be what is looked for, so it is no evidence.
+    """
+    f = field(text, *pattern_spans(text))
+    label = np.where(f.fixed < 0, NONE, f.fixed).tolist()
+    repeats = {i for g in f.same if any(label[j] != NONE for j in g) for i in g if f.fixed[i] < 0}
+    yield from (("shape", s, "none" if label[i] == NONE else "match") for i, s in enumerate(f.shapes) if i not in repeats)
+    yield from (("chain", str(label[i]), str(label[j])) for i, j in f.chain if i not in repeats and j not in repeats)
+    yield from (("same", str(label[i]), str(label[j])) for g in f.same for i, j in zip(g, g[1:]) if min(f.fixed[i], f.fixed[j]) >= 0)
+
+
 def count_factors(texts: DataFrame) -> DataFrame:
-    """(factor, a, b, n): how often shapes occur outside matches, and label pairs of neighbours and of equal tokens."""
+    """(factor, a, b, n): how often each of the texts' factors occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                text = text.as_py() or ""
-                f = field(text, *pattern_spans(text))
-                label = np.where(f.fixed < 0, NONE, f.fixed).tolist()
-                counts.update(("shape", s, "") for s, known in zip(f.shapes, f.fixed) if known < 0)
-                counts.update(("chain", str(label[i]), str(label[j])) for i, j in f.chain)
-                # A repeat that no pattern accepts may be what is looked for, so it is no evidence.
-                counts.update(("same", str(label[i]), str(label[j])) for g in f.same for i, j in zip(g, g[1:]) if min(f.fixed[i], f.fixed[j]) >= 0)
+                counts.update(factors_in(text.as_py() or ""))
         columns = [[k[i] for k in counts] for i in range(3)]
         yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns), pa.array(list(counts.values()), pa.int64())], names=["factor", "a", "b", "n"])
 
     return texts.mapInArrow(run, "factor string, a string, b string, n long").groupBy("factor", "a", "b").agg(F.sum("n").alias("n"))
 
 
+def weigh(counts: dict[tuple[str, str, str], int]) -> Weights:
+    """Weights from the number of times that each factor occurs."""
+    tables = {name: np.where(np.eye(LABELS) > 0, agree, differ) for name, (differ, agree) in PRIOR_COUNTS.items()}
+    for (factor, a, b), n in counts.items():
+        if factor in tables:
+            tables[factor][int(a), int(b)] += n
+    edges = {}
+    for name, t in tables.items():
+        # How much rarer it is that two labels meet than that each meets its own kind.
+        t = t + t.T
+        edges[name] = np.clip(np.log(t / np.sqrt(np.outer(t.diagonal(), t.diagonal()))), -MOST_WEIGHT[name], 0.0)
+    odds = lambda s: np.log((1 + counts.get(("shape", s, "none"), 0)) / (1 + counts.get(("shape", s, "match"), 0)))
+    return Weights({s: float(np.clip(odds(s), 0.0, MOST_SHAPE)) for factor, s, _ in counts if factor == "shape"}, edges["chain"], edges["same"])
+
+
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Weights:
     """Weights from the factors' counts over about ``sample_rows`` documents, chosen by the hash of their key.
 
@@ -167,14 +192,8 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: i
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     if total > sample_rows:
         chosen = chosen.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * sample_rows // total)
-    rows = count_factors(chosen.select("text")).orderBy(F.col("factor") == "shape", F.desc("n"), "a").limit(MOST_SHAPES + 2 * LABELS**2).collect()
-    tables = {name: np.where(np.eye(LABELS) > 0, agree, differ) for name, (differ, agree) in PRIOR_COUNTS.items()}
-    for r in rows:
-        if r["factor"] in tables:
-            tables[r["factor"]][int(r["a"]), int(r["b"])] += r["n"]
-    # How much rarer it is that two labels meet than that each meets its own kind.
-    weigh = lambda t: np.clip(np.log(t / np.sqrt(np.outer(t.diagonal(), t.diagonal()))), -MOST_WEIGHT, 0.0)
-    return Weights({r["a"]: float(np.log1p(r["n"])) for r in rows if r["factor"] == "shape"}, weigh(tables["chain"] + tables["chain"].T), weigh(tables["same"] + tables["same"].T))
+    rows = count_factors(chosen.select("text")).orderBy(F.col("factor") == "shape", F.desc("n"), "a", "b").limit(2 * MOST_SHAPES + 2 * LABELS**2).collect()
+    return weigh({(r["factor"], r["a"], r["b"]): r["n"] for r in rows})
 
 
 def labels(f: Field, w: Weights) -> np.ndarray:
@@ -185,6 +204,11 @@ def labels(f: Field, w: Weights) -> np.ndarray:
     known = np.flatnonzero(f.fixed >= 0)
     own[known] = -30.0
     own[known, f.fixed[known]] = 0.0
+    for hub, group in enumerate(f.same, n):
+        seen = {int(f.fixed[i]) for i in group} - {-1}
+        if len(seen) == 1:
+            own[hub] = -30.0
+            own[hub, seen.pop()] = 0.0
     ends = np.array(f.chain + [(i, n + hub) for hub, group in enumerate(f.same) for i in group], int).reshape(-1, 2)
     factors = np.concatenate((np.repeat(w.chain[None], len(f.chain), 0), np.repeat(w.same[None], len(ends) - len(f.chain), 0)))
     source, target = np.concatenate((ends[:, 0], ends[:, 1])), np.concatenate((ends[:, 1], ends[:, 0]))

@@ -2,6 +2,7 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -89,6 +90,19 @@ def test_skip_edges_find_repeated_mentions(spark, docs):
     assert sum(len(r.p) > 0 for r in found) == 1
 
 
+def added(text, weights):
+    return [text[s.start : s.end] for s, base in personal_data.spans(text, weights) if not base]
+
+
+def test_repeats_are_found_however_common_their_shape_is():
+    # Invented phone numbers, most of them never written in full.
+    counts = Counter()
+    for i in range(5000):
+        counts.update(personal_data.factors_in(f"Call 555-{i:04} or 12 556-{i:04}." + (f" Also +1 (743) 557-{i:04}, so 557-{i:04}." if i % 50 == 0 else "")))
+    weights = personal_data.weigh(counts)
+    assert added("Call +1 (743) 555-3824. Again: 555-3824, room 12 555-3824, or 555-3824. Not 555-9999.", weights) == ["555-3824"] * 3
+
+
 def test_simhash_components_equal_all_pairs(docs, empty):
     found = {r.text: r for r in docs.select("doc_id", "text").join(simhash.near_duplicates(docs), "doc_id").collect()}
 
