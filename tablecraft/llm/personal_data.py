@@ -3,13 +3,16 @@
 The patterns find email addresses, IP addresses, card numbers and phone numbers that are
 written in full. The same item often returns in a form that no pattern accepts, such as a
 phone number without its country code. A conditional random field over the text's tokens
-with digits finds those. Its factors are
+with digits, and those that repeat an address, finds those. Its factors are
 
 * a token's shape,
 * neighbouring tokens, as in a linear chain, and
 * tokens of the same characters anywhere in the text, which all share one hidden label
   (the skip edges, through a hub, so that a token repeated n times needs n edges). The
-  label is known if a pattern matched one of them.
+  label is known if a pattern matched one of them. Runs of neighbouring tokens are joined
+  and compared with the matches by their digits, phone numbers also without their first
+  ones. Addresses are compared with "at" for the @, and by the name alone if it has a
+  digit or mark; a plain word such as "contact" is only taken with its host.
 
 Tokens in a pattern's match are fixed to its kind, and those in a match that failed its
 check (a wrong card digit, say) to "none". Loopy sum-product message passing carries
@@ -61,6 +64,10 @@ DIGIT = re.compile(r"[0-9]")
 TOKEN = re.compile(r"[A-Za-z0-9]+(?:[._%-][A-Za-z0-9]+)*")
 MARKS = re.compile(r"[^A-Za-z0-9]")
 GAP = re.compile(r"[\x20().-]{1,3}")
+#: What stands between the name and the host of an address.
+AT = re.compile(r"@|[\x20(\[]{1,2}(?:at|AT|@)[\x20)\]]{1,2}")
+#: Letters and digits that a repeat has at least.
+LEAST_REPEAT = 6
 
 
 class Span(NamedTuple):
@@ -103,34 +110,91 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 class Field(NamedTuple):
-    """A document's tokens with digits, as a graph."""
+    """A document's tokens with digits or of a matched address, as a graph."""
 
     tokens: list[tuple[int, int]]
     shapes: list[str]
     fixed: np.ndarray  # label of each token that is known, else -1
     chain: list[tuple[int, int]]
-    same: list[list[int]]  # tokens of equal characters
+    same: list[list[int]]  # tokens of equal mentions
 
 
 def shape(token: str) -> str:
     return "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in token[:24])
 
 
+def address_mentions(text: str, words: list[re.Match], good: list[Span]) -> dict[str, list[tuple[int, ...]]]:
+    """Positions in ``words`` of each matched address and its repeats: name and host, or the name alone."""
+    hosts = defaultdict(set)
+    for s in good:
+        if s.kind == 0:
+            name, host = text[s.start : s.end].lower().split("@")
+            hosts[(TOKEN.findall(name) or [""])[-1]].add(host)
+    found = defaultdict(list)
+    for i, m in enumerate(words if hosts else []):
+        name = m[0].lower()
+        if name in hosts:
+            gap = AT.match(text, m.end())
+            host = next((h for h in hosts[name] if gap and text[gap.end() : gap.end() + len(h)].lower() == h), None)
+            j = next((j for j in range(i + 1, min(i + 3, len(words))) if words[j].start() == gap.end()), None) if host else None
+            if j is not None:
+                found[name].append((i, j))
+            elif len(MARKS.sub("", name)) >= LEAST_REPEAT and not name.isalpha():
+                found[name].append((i,))
+    return found
+
+
+def number_mentions(letters: list[str], linked: set[int], text: str, good: list[Span]) -> dict[str, list[int]]:
+    """Tokens of each matched number and its repeats; ``linked`` are the tokens with a neighbour after them."""
+    known = {}
+    for s in good:
+        if s.kind:
+            digits = MARKS.sub("", text[s.start : s.end])
+            for first in range(len(digits) - LEAST_REPEAT + 1 if s.kind == 3 else 1):
+                known.setdefault(digits[first:], digits)
+    longest, found, i = max(map(len, known), default=0), defaultdict(list), 0
+    while known and i < len(letters):
+        joined, end, number = "", i, ""
+        for j in range(i, len(letters)):
+            joined += letters[j]
+            if not letters[j].isdigit() or len(joined) > longest + 1:
+                break
+            # Inside a country, a zero may stand for its code.
+            match = known.get(joined) or known.get(joined.removeprefix("0"))
+            if match:
+                end, number = j + 1, match
+            if j not in linked:
+                break
+        if number:
+            found[number].extend(range(i, end))
+        i = max(end, i + 1)
+    return found
+
+
 def field(text: str, good: list[Span], bad: list[Span]) -> Field:
-    found = [m for m in TOKEN.finditer(text) if DIGIT.search(m[0])]
+    words = list(TOKEN.finditer(text))
+    addresses = address_mentions(text, words, good)
+    named = {i for mentions in addresses.values() for mention in mentions for i in mention}
+    kept = [i for i, m in enumerate(words) if i in named or DIGIT.search(m[0])]
+    found, place = [words[i] for i in kept], {i: n for n, i in enumerate(kept)}
+    pairs = {(place[m[0]], place[m[1]]) for mentions in addresses.values() for m in mentions if len(m) > 1}
     tokens = [m.span() for m in found]
+    letters = [MARKS.sub("", m[0]).lower() for m in found]
+    chain = [(i, i + 1) for i, ((_, a), (b, _)) in enumerate(zip(tokens, tokens[1:])) if (i, i + 1) in pairs or b - a <= 3 and GAP.fullmatch(text, a, b)]
+    numbers = number_mentions(letters, {i for i, _ in chain}, text, good)
     fixed = np.full(len(tokens), -1)
     starts = np.array([a for a, _ in tokens])
     for label, spans in ((NONE, bad), (None, good)):
         for s in spans:
             fixed[np.searchsorted(starts, s.start) : np.searchsorted(starts, s.end)] = s.kind if label is None else label
-    chain = [(i, i + 1) for i, ((_, a), (b, _)) in enumerate(zip(tokens, tokens[1:])) if b - a <= 3 and GAP.fullmatch(text, a, b)]
+        if label == NONE:  # a card written with dots is a failed IP address, but still a card
+            fixed[[i for group in numbers.values() for i in group]] = -1
     alike = defaultdict(list)
     for i, m in enumerate(found):
-        letters = MARKS.sub("", m[0]).lower()
-        if len(letters) >= 6 and text[m.start() - 1 : m.start()] != "@":  # a mail host says nothing about a person
-            alike[letters].append(i)
-    return Field(tokens, [shape(m[0]) for m in found], fixed, chain, [g for g in alike.values() if len(g) > 1])
+        if len(letters[i]) >= LEAST_REPEAT and text[m.start() - 1 : m.start()] != "@" and kept[i] not in named:  # a mail host says nothing about a person
+            alike[letters[i]].append(i)
+    same = [*([place[i] for m in mentions for i in m] for mentions in addresses.values()), *numbers.values(), *alike.values()]
+    return Field(tokens, [shape(m[0]) for m in found], fixed, chain, [g for g in same if len(g) > 1])
 
 
 class Weights(NamedTuple):

@@ -103,6 +103,19 @@ def test_repeats_are_found_however_common_their_shape_is():
     assert added("Call +1 (743) 555-3824. Again: 555-3824, room 12 555-3824, or 555-3824. Not 555-9999.", weights) == ["555-3824"] * 3
 
 
+@pytest.mark.parametrize("text, repeat", [
+    # Invented numbers and addresses.
+    ("Call +1 743 555 3824. Or 743 555 3824 then", "743 555 3824"),
+    ("Call +44 20 7946 0958. Or 020 7946 0958 then", "020 7946 0958"),
+    ("Card 4111 1111 1111 1111, again 4111.1111.1111.1111", "4111.1111.1111.1111"),
+    ("Mail jane.doe@example.com, that is jane.doe at example.com", "jane.doe at example.com"),
+    ("Mail contact@example.com to contact us, or contact (at) example.com", "contact (at) example.com"),
+    ("Mail jane.doe@example.com. Thanks, jane.doe", "jane.doe"),
+])
+def test_repeats_in_another_form_are_found(text, repeat):
+    assert added(text, personal_data.weigh({})) == [repeat]
+
+
 def test_simhash_components_equal_all_pairs(docs, empty):
     found = {r.text: r for r in docs.select("doc_id", "text").join(simhash.near_duplicates(docs), "doc_id").collect()}
 
