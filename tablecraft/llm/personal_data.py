@@ -293,7 +293,7 @@ def spans(text: str, w: Weights) -> list[tuple[Span, bool]]:
     found = [(s, True) for s in good]
     if good:
         f = field(text, good, bad)
-        if f.same:
+        if (f.fixed < 0).any():
             label, linked, more = labels(f, w), set(f.chain), []
             for i, (start, end) in enumerate(f.tokens):
                 if f.fixed[i] < 0 and label[i] != NONE:

@@ -116,6 +116,11 @@ def test_repeats_in_another_form_are_found(text, repeat):
     assert added(text, personal_data.weigh({})) == [repeat]
 
 
+def test_rare_tokens_beside_a_match_need_no_repeat_elsewhere():
+    # An invented number with its extension.
+    assert added("Call +1 (743) 555-3824 x22 now", personal_data.weigh({})) == ["x22"]
+
+
 def test_simhash_components_equal_all_pairs(docs, empty):
     found = {r.text: r for r in docs.select("doc_id", "text").join(simhash.near_duplicates(docs), "doc_id").collect()}
 
