@@ -247,6 +247,11 @@ def weigh(counts: dict[tuple[str, str, str], int]) -> Weights:
     return Weights({s: float(np.clip(odds(s), 0.0, MOST_SHAPE)) for factor, s, _ in counts if factor == "shape"}, edges["chain"], edges["same"])
 
 
+def sample_bound(rows: int, total: int) -> int:
+    """Bound under which about ``rows`` of ``total`` 64-bit hashes lie."""
+    return 2**64 * rows // total - 2**63
+
+
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Weights:
     """Weights from the factors' counts over about ``sample_rows`` documents, chosen by the hash of their key.
 
@@ -255,7 +260,7 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: i
     total = docs.count()
     chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     if total > sample_rows:
-        chosen = chosen.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < 1_000_000 * sample_rows // total)
+        chosen = chosen.where(F.xxhash64("key") < sample_bound(sample_rows, total))
     rows = count_factors(chosen.select("text")).orderBy(F.col("factor") == "shape", F.desc("n"), "a", "b").limit(2 * MOST_SHAPES + 2 * LABELS**2).collect()
     return weigh({(r["factor"], r["a"], r["b"]): r["n"] for r in rows})
 

@@ -121,6 +121,11 @@ def test_rare_tokens_beside_a_match_need_no_repeat_elsewhere():
     assert added("Call +1 (743) 555-3824 x22 now", personal_data.weigh({})) == ["x22"]
 
 
+def test_samples_of_huge_corpora_are_not_empty():
+    for total in (30_000, 10**12):
+        assert (personal_data.sample_bound(20_000, total) + 2**63) / 2**64 * total == pytest.approx(20_000)
+
+
 def test_simhash_components_equal_all_pairs(docs, empty):
     found = {r.text: r for r in docs.select("doc_id", "text").join(simhash.near_duplicates(docs), "doc_id").collect()}
 
