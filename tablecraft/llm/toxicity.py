@@ -1,8 +1,10 @@
-"""Toxicity of documents by their nearest labelled examples under exact TF-IDF cosine.
+"""Toxicity of documents by their nearest labelled examples under the TF-IDF cosine of telling words.
 
 **Features.** Words and four-letter word beginnings, lower-cased. From a bounded sample
 of labelled documents those are kept that clearly speak for the label. Their document
-frequencies are counted over all documents.
+frequencies are counted over all documents. Other words only say what a text is about, and
+finding neighbours by them misses more. So toxic texts without a feature are not found,
+not even copies of an example.
 
 **Search.** The examples lie in an inverted index whose posting lists are cut into
 blocks of examples; each block stores the largest weight it holds for a term. These
