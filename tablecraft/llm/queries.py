@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm import bpe, mixing, personal_data, secret_scan, sharding, simhash, toxicity, url_filter, vector_dedup, vector_search
+from tablecraft.llm import bpe, filter_audit, mixing, passage_dedup, personal_data, secret_scan, sharding, simhash, token_alignment, toxicity, url_filter, vector_dedup, vector_search
 
 #: Rules for the crawl's hosts: verdict, host with its subdomains, start of the path.
 URL_RULES = (
@@ -98,3 +98,20 @@ def personal_data_in_documents(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter("found", lambda s: s["base"])
     count = lambda kind: F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS], F.sha2(written(base), 256).alias("base_sha256"), written(F.col("found")).alias("spans"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove in each language, at every step of all their 120 orders."""
+    docs = filter_audit.document_failures(corpus(spark, root), corpus(spark, root, "labels"))
+    return filter_audit.interactions(docs, "ABCDE", part="lang", marks=["good", "toxic"])
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many lie in passages of 50 words that an earlier one has, and a digest of the rest."""
+    found = passage_dedup.without_repeats(corpus(spark, root).select("doc_id", "text"), window=50)
+    return found.select("doc_id", F.col("kept.words").alias("n_words"), F.col("kept.removed").alias("n_removed"), F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the whole corpus."""
+    return token_alignment.alignment(corpus(spark, root), *token_alignment.default_vocabulary_paths())
