@@ -104,6 +104,7 @@ def document_failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select("doc_id", "lang", F.unhex(F.sha2(text, 256)).alias("digest"), *[c.alias(name) for name, c in text_failures(F.col("text")).items()]))
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    # Stored, so that a very common text is split over tasks when it is joined.
+    first = stored(rows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last"))
     marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    return join_same(rows.join(first, "digest").withColumn("E", F.col("doc_id") > F.col("first")), marks, ["doc_id"], "left").drop("digest", "first")
+    return join_same(rows.join(first, "digest", "left").withColumn("E", F.col("doc_id") > F.col("first")), marks, ["doc_id"], "left").drop("digest", "first")

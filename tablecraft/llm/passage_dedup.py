@@ -85,8 +85,11 @@ def hashed(docs: DataFrame, runs: Callable[..., tuple[np.ndarray, np.ndarray]])
 
 
 def in_several(runs: DataFrame) -> DataFrame:
-    """Hashes of ``runs`` that more than one key has, with the ``first`` of these keys."""
-    return runs.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last")
+    """Hashes of ``runs`` that more than one key has, with the ``first`` of these keys.
+
+    They are stored, as Spark only splits what it joins by a very common hash if both sides come straight from a shuffle.
+    """
+    return stored(runs.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last"))
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -111,8 +114,8 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         return hashes[at], at
 
     key, text = F.col("id.key").alias("key"), F.col("text").cast("binary").alias("text")
-    texts = docs.select(key, F.sha2("text", 256).alias("digest")).where("key is not null")
-    copies = stored(texts.join(texts.groupBy("digest").agg(F.min("key").alias("first")), "digest").where("key > first").select("key").distinct())
+    texts = docs.select(key, F.sha2("text", 256).alias("hash")).where("key is not null")
+    copies = stored(texts.join(in_several(texts), "hash").where("key > first").select("key").distinct())
     # Runs are hashed twice, to find the common ones and to look them up; keeping them would take as much room as the texts.
     runs = hashed(docs.select(key, text).where("key is not null"), anchors)
     shared = stored(runs.join(in_several(runs), "hash").groupBy("key").agg(F.collect_list("at").alias("shared")))

@@ -151,14 +151,14 @@ ROW = f"""block string, {", ".join(f"{f} array<long>" for f in FIGURES)}, groups
     word_links array<int>, word_sizes array<int>, doc_words array<long>, words binary"""
 
 
-def aligned_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
+def aligned_blocks(docs: DataFrame, path_a: str, path_b: str, block_bytes: int = BLOCK) -> DataFrame:
     """Rows of ``aligned_block`` for rows (key, text), each with the name of its ``block`` and its documents' ``keys``."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-                starts = np.flatnonzero(np.diff(size.cumsum() // BLOCK, prepend=-1))
+                starts = np.flatnonzero(np.diff(size.cumsum() // block_bytes, prepend=-1))
                 for start, stop in zip(starts, [*starts[1:], len(batch)]):
                     keys, texts = (column[start:stop] for column in batch.columns)
                     found = {"block": uuid.uuid4().hex, **aligned_block(texts.to_pylist(), path_a, path_b)}
@@ -168,14 +168,14 @@ def aligned_blocks(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     return docs.mapInArrow(each, f"keys array<{docs.schema['key'].dataType.simpleString()}>, {ROW}")
 
 
-def alignment(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def alignment(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK) -> DataFrame:
     """For each document its ``key``, the numbers of tokens, groups and links, and a digest of its groups.
 
     A pair's count is how many links of the corpus join its two ids. ``n_best`` are the
     document's links whose count is the highest of their B id, ``count_sum`` adds up the
     counts of all its links. ``path_a`` is a file of ranks, ``path_b`` a model of pieces.
     """
-    blocks = write_table(aligned_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), path_a, path_b), "aligned_blocks")
+    blocks = write_table(aligned_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), path_a, path_b, block_bytes), "aligned_blocks")
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "link")).select("block", "place", "link.*")
     totals = links.groupBy("pairs").agg(F.sum("times").alias("total"))
     partners = Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF))  # a B id has no more of them than A has ids
