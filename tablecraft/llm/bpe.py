@@ -37,6 +37,8 @@ from pyspark.sql import functions as F
 NO_RANK = np.int32(2**31 - 1)
 #: Distinct stretches between white space that a task remembers before it starts afresh; this bounds its memory.
 REMEMBERED_WORDS = 1_000_000
+#: Ids in all of these, as a stretch can be a whole text.
+REMEMBERED_IDS = 4_000_000
 
 
 def default_vocabulary_path() -> str:
@@ -165,8 +167,8 @@ class PairIndex:
 class Encoder:
     """Encodes texts within one task and remembers the stretches between white space that it has merged."""
 
-    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_WORDS):
-        self.v, self.remembered = vocabulary, remembered
+    def __init__(self, vocabulary: Vocabulary, remembered: int = REMEMBERED_WORDS, remembered_ids: int = REMEMBERED_IDS):
+        self.v, self.remembered, self.remembered_ids = vocabulary, remembered, remembered_ids
         self.words = regex.compile(vocabulary.pattern).findall
         self.visible = regex.compile(r"\S+").findall
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")") if vocabulary.special else None
@@ -201,7 +203,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts on end, and where each text's ids start (with the end as last entry)."""
-        if len(self.places) > self.remembered:
+        if len(self.places) > self.remembered or len(self.ids) > self.remembered_ids:
             self.forget()
         known, lookup = len(self.places), self.places.__getitem__
         found = [np.array(list(map(lookup, self.stretches(t))), np.int32) if t else np.empty(0, np.int32) for t in texts]

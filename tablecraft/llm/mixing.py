@@ -140,10 +140,11 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     return taken.withColumn(output, part).drop(*name.values())
 
 
-def in_training_order(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: a row of ``docs`` for every copy taken, sorted by training position."""
-    part, at = unused(docs, "mix"), unused(docs, "position")
-    return mix(docs, output=part, **options).select(*docs.columns, F.explode(F.col(part)["positions"]).alias(at)).orderBy(at).drop(at)
+def in_training_order(docs: DataFrame, at: str = "position", **options) -> DataFrame:
+    """The mix itself: a row of ``docs`` for every copy taken, with its training position in column ``at``, sorted by it."""
+    docs = docs.drop(at)
+    part = unused(docs, "mix")
+    return mix(docs, output=part, **options).select(*docs.columns, F.explode(F.col(part)["positions"]).alias(at)).orderBy(at)
 
 
 def position(share: Column, tilt: Column) -> Column:

@@ -99,7 +99,7 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     good, bad = list(emails(text)), []
     if DIGIT.search(text):
         for m in IP.finditer(text):
-            (good if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")) else bad).append(Span(1, *m.span()))
+            (good if all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))) else bad).append(Span(1, *m.span()))
         for m in CARD.finditer(text):
             digits = MARKS.sub("", m[0]) if m.end() - m.start() >= 16 else ""
             if 16 <= len(digits) <= 19:
@@ -135,8 +135,9 @@ def address_mentions(text: str, words: list[re.Match], good: list[Span]) -> dict
         name = m[0].lower()
         if name in hosts:
             gap = AT.match(text, m.end())
-            host = next((h for h in hosts[name] if gap and text[gap.end() : gap.end() + len(h)].lower() == h), None)
-            j = next((j for j in range(i + 1, min(i + 3, len(words))) if words[j].start() == gap.end()), None) if host else None
+            host = gap and DOMAIN.match(text, gap.end())
+            repeated = host and host[0].lower() in hosts[name]
+            j = next((j for j in range(i + 1, min(i + 3, len(words))) if words[j].start() == gap.end()), None) if repeated else None
             if j is not None:
                 found[name].append((i, j))
             elif len(MARKS.sub("", name)) >= LEAST_REPEAT and not name.isalpha():

@@ -9,7 +9,8 @@ The k-th scores are shared between shards: every query first searches one shard,
 what it finds there is the bar that all the other shards start from. Queries come in
 blocks, so neither side has to fit into one task, whatever its size.
 
-Vectors are rounded down to integers after scaling, so scores are exact. Ties go to the
+Vectors are rounded down to integers after scaling, so scores are exact; those that
+64 bits can't hold count as the largest, or least, that they can. Ties go to the
 smaller key. Vectors that are null or hold null or non-finite components, and rows with a
 null key, take no part; a query is not its own candidate. Equal rows count once. Vectors
 of different lengths are not compared.
@@ -30,6 +31,7 @@ from tablecraft.llm.groups import stored
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 LEAF_ROWS = 256
+LARGEST = 2**63 - 1
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -56,24 +58,36 @@ def ball_tree(x: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS) -> Ba
     return Ball(centre, radius, (ball_tree(x, rows[order[:half]], leaf_rows), ball_tree(x, rows[order[half:]], leaf_rows)), rows)
 
 
+def products(x: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers, held to what 64 bits can hold."""
+    about = x.astype(float) @ query.astype(float)
+    # Sums of integers wrap around, so they are exact whenever the result fits.
+    return np.where(about >= 2.0**63, LARGEST, np.where(about <= -(2.0**63), -LARGEST, x @ query))
+
+
 def search(tree: Ball, x: np.ndarray, keys: np.ndarray, query: np.ndarray, own: int, k: int, bar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and scores of the k best candidates that reach ``bar``, best first."""
-    length = float(np.linalg.norm(query))
+    """Keys and scores of the k best candidates that reach ``bar``, best first.
+
+    ``x`` and ``query`` are integers, or floats if these hold all scores exactly.
+    """
+    scores_of = np.matmul if x.dtype == float else products
+    length = float(np.linalg.norm(query.astype(float)))
+    # Bounds are rounded, scores are integers: half a unit, and more where numbers are large, keeps every tie.
+    slack = 0.5 if x.dtype == float else 0.5 + 1e-12 * length * (float(np.linalg.norm(tree.centre)) + tree.radius)
     bound = lambda ball: float(query @ ball.centre) + length * ball.radius
-    best, scores = np.empty(0, np.int64), np.empty(0)
+    best, scores = np.empty(0, np.int64), np.empty(0, x.dtype)
     waiting = [(-bound(tree), 0, tree)]
     pushed = 0
     while waiting:
         least, _, ball = heapq.heappop(waiting)
-        # Bounds are rounded, scores are integers: half a unit keeps every tie.
-        if -least < bar - 0.5:
+        if -least < bar - slack:
             break
         if ball.children:
             for child in ball.children:
                 pushed += 1
                 heapq.heappush(waiting, (-bound(child), pushed, child))
             continue
-        found = x[ball.rows] @ query
+        found = scores_of(x[ball.rows], query)
         good = np.flatnonzero(found >= bar)
         good = good[keys[ball.rows[good]] != own]
         if not len(good):
@@ -99,11 +113,12 @@ def shard_search(k: int):
         none = np.empty(0, np.int64)
         found = [(none, none, none)]
         if len(candidates) and len(queries):
-            rows = lambda t: t["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(t), -1)
+            rows = lambda t: t["vector"].combine_chunks().flatten().to_numpy().reshape(len(t), -1)
             x, keys, q = rows(candidates), candidates["key"].to_numpy(), rows(queries)
-            if x.shape[1] * max(np.abs(x).max(initial=0), 1) * max(np.abs(q).max(initial=0), 1) >= 2**53:
-                raise ValueError("scores this large are not exact; use a smaller scale")
-            tree = ball_tree(x, np.arange(len(x)))
+            tree = ball_tree(x.astype(float), np.arange(len(x)))
+            largest = lambda values: max(float(np.abs(values.astype(float)).max(initial=0)), 1.0)
+            if x.shape[1] * largest(x) * largest(q) < 2**53:
+                x, q = x.astype(float), q.astype(float)
             for own, query, bar in zip(queries["key"].to_pylist(), q, queries["bar"].to_pylist()):
                 best, scores = search(tree, x, keys, query, own, k, -np.inf if bar is None else bar)
                 found.append((np.full(len(best), own), best, scores.astype(np.int64)))

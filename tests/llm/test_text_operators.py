@@ -175,7 +175,7 @@ def test_mix_meets_its_targets(spark, docs, empty):
         assert (part["size"] * part.copies).sum() == pytest.approx(part.target.iloc[0], abs=50)
         assert part.copies.max() <= 3 and part.target.iloc[0] <= 3 * part["size"].sum() + 1e-6
     assert all(0 <= p <= 1 for ps in mixed.positions for p in ps)
-    assert mixing.in_training_order(docs).columns == docs.columns
+    assert mixing.in_training_order(docs).columns == [*docs.columns, "position"]
     assert mixing.in_training_order(empty).count() == 0
 
 
@@ -228,3 +228,50 @@ def test_odd_tables_pass_through_the_pipeline_steps(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "documents.parquet"))
     kept = simhash.keep_one(docs)
     assert 0 < secret_scan.redact(kept).count() == kept.count() < docs.count()
+
+
+def test_personal_data_in_extreme_texts():
+    import time
+
+    # Made up: address parts of thousands of digits, and very many addresses of one name.
+    assert personal_data.pattern_spans("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1")[0][0].kind == 1
+    text = " ".join(f"info@host{i}.example" for i in range(20_000)) + " or info at host7.example"
+    began = time.process_time()
+    found = personal_data.spans(text, personal_data.weigh({}))
+    assert len(found) == 20_001 and not found[-1][1]
+    assert time.process_time() - began < 10
+
+
+def test_remembered_texts_are_bounded(monkeypatch):
+    vocabulary = bpe.Vocabulary(bpe.read_vocabulary(bpe.default_vocabulary_path()))
+    texts = ["".join(chr(0x4E00 + (i * j * 31 + j) % 5000) for j in range(1, 400)) for i in range(300)]
+    whole, small = bpe.Encoder(vocabulary), bpe.Encoder(vocabulary, remembered_ids=5000)
+    for i in range(0, len(texts), 10):
+        (a, starts), (b, again) = (encoder.encode(texts[i : i + 10]) for encoder in (whole, small))
+        assert a.tolist() == b.tolist() and starts.tolist() == again.tolist()
+        assert len(small.ids) < 5000 + 3 * 10 * 400 + 10
+
+
+def test_the_pipeline_keeps_the_training_order(spark, tmp_path):
+    import corpus_pipeline
+
+    rows = spark.range(600).select(
+        F.col("id").alias("doc_id"),
+        F.array_join(F.transform(F.sequence(F.lit(1), (F.col("id") % 40 + 20).cast("int")), lambda i: F.conv(F.hex(F.abs(F.xxhash64(i, "id"))), 16, 36)), " ").alias("text"),
+        F.lit("en").alias("lang"), F.when(F.col("id") < 300, "a").when(F.col("id") < 500, "b").alias("source"), F.lit(0).alias("n_chars"),
+    )
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so small a table is one file
+    try:
+        tokens = corpus_pipeline.run(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert tokens.columns == ["doc_id", "source", "position", "token_ids"]
+    files = tokens.select(F.input_file_name().alias("file"), "position", "source").toPandas()
+    assert files.file.nunique() > 1
+    spans = files.groupby("file").position.agg(["min", "max"]).sort_index()
+    assert (spans["max"].to_numpy()[:-1] <= spans["min"].to_numpy()[1:]).all()
+    assert all(part.position.is_monotonic_increasing for _, part in files.groupby("file", sort=False))
+    # The first source weighs more at the start of training, the last one at its end.
+    assert files[files.source == "a"].position.mean() < files[files.source == "b"].position.mean() < files[files.source.isna()].position.mean()

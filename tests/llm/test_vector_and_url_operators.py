@@ -38,6 +38,16 @@ def test_search_returns_all_when_there_are_fewer(spark):
     assert [tuple(r) for r in vector_search.top_k(rows, rows.where("vec_id = 0")).collect()] == [(0, 1, 1, 256 * 512)]
 
 
+@pytest.mark.parametrize("size", [3e5, 1e6, 1e300])
+def test_search_with_large_components(spark, size):
+    x = np.random.default_rng(2).integers(-size, size, (300, 16)) if size < 1e9 else np.full((300, 16), size)
+    rows = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = [tuple(r) for r in vector_search.top_k(rows, rows.where("vec_id < 3"), k=4).orderBy("query_id", "rank").collect()]
+    exact = [[sum(256 * 256 * int(a) * int(b) for a, b in zip(x[q], v)) for v in x] if size < 1e9 else [2**63 - 1] * len(x) for q in range(3)]
+    best = [sorted((-s, i) for i, s in enumerate(scores) if i != q)[:4] for q, scores in enumerate(exact)]
+    assert found == [(q, n, i, -s) for q in range(3) for n, (s, i) in enumerate(best[q], 1)]
+
+
 @pytest.mark.parametrize("tile_rows", [4096, 7])
 def test_links_equal_all_pairs(spark, vectors, tile_rows):
     found = {r.vec_id: r for r in vector_dedup.near_duplicates(table(spark, vectors), tile_rows=tile_rows).collect()}
