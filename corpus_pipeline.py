@@ -5,6 +5,9 @@ the folder of the corpus tables, and returns the documents that go on (the last
 their tokens). ``run`` applies them all; every stage's result is written as Parquet
 under the session's shared folder and read again, so a lost executor repeats only part
 of one stage.
+
+A null text is an empty one: it is not toxic, and as empty texts are alike, one of them
+stays. Of repeated rows one stays, too. Without documents, every table is empty.
 """
 
 from __future__ import annotations
@@ -32,13 +35,19 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The training mix in training order: a row for every time a document is taken."""
+    """The training mix: a row for every time a document is taken, with its ``position`` in training."""
     return mixing.in_training_order(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Key, source and token ids of every document of the mix."""
-    return bpe.encode(docs.select("doc_id", "source", "text"), bpe.default_vocabulary_path()).drop("text")
+    """Key, source and token ids of every document of the mix, in training order.
+
+    Files are not read in the order in which they were written, so the rows keep their position.
+    Documents that have none yet stay in any order.
+    """
+    mixed = "position" in docs.columns
+    tokens = bpe.encode(docs.select("doc_id", "source", "text", *["position"] * mixed), bpe.default_vocabulary_path()).drop("text")
+    return tokens.orderBy("position") if mixed else tokens
 
 
 STAGES = [
