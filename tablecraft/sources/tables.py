@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecraft.schemas import RAW_TABLES
+from tablecraft.sources.csv_records import read_records
 
 #: What the CSV reader gives for a quoted empty value, to tell it from a missing one.
 QUOTED_EMPTY = "\x02empty\x03"
@@ -28,10 +31,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     """Import a CSV export with a declared schema; rows that do not fit fail the read.
 
     Values may hold commas, quotes (doubled) and line breaks, and keep their outer spaces.
-    An empty value is NULL, and a quoted empty one is the empty text.
+    An empty value is NULL, and a quoted empty one is the empty text. With ``header``, each
+    file begins with the column names. Large files are read by many tasks.
     """
-    options = {"header": header, "mode": "FAILFAST", "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"', "emptyValue": QUOTED_EMPTY, "enforceSchema": not header}
-    rows = spark.read.schema(schema).options(**options).csv(path)
+    options = {"mode": "FAILFAST", "multiLine": "true", "lineSep": "\n", "quote": '"', "escape": '"', "emptyValue": QUOTED_EMPTY, "maxCharsPerColumn": "-1"}
+    ddl = lambda kind: ", ".join(f"`{f.name}` {kind or f.dataType.simpleString()}" for f in schema)
+    rows = read_records(spark, path)
+    if header:
+        found = F.from_csv("record", ddl("string"), options)
+        named = reduce(and_, [F.lower(found.getField(f.name)) == f.name.lower() for f in schema])
+        wrong = F.raise_error(F.concat(F.lit("not the header of this table: "), "record")).cast("boolean")
+        rows = rows.where(F.when(~F.col("first"), True).when(named, False).otherwise(wrong))
+    rows = rows.select(F.from_csv("record", ddl(None), options).alias("row")).select("row.*")
     texts = {f.name: F.when(F.col(f"`{f.name}`") != QUOTED_EMPTY, F.col(f"`{f.name}`")).when(F.col(f"`{f.name}`").isNotNull(), "") for f in schema if isinstance(f.dataType, StringType)}
     return rows.withColumns(texts)
 
