@@ -14,8 +14,11 @@ from tablecraft.plans import (
     calls,
     calls_sql,
     customers,
+    customers_sql,
     delivery,
     delivery_sql,
+    dispatch,
+    dispatch_sql,
     layoffs,
     layoffs_sql,
     loyalty,
@@ -145,6 +148,14 @@ JOBS: dict[str, Job] = {
     "subs_plan_revenue": customers.plan_revenue_job,
     "subs_retention_cohorts": customers.retention_cohorts_job,
     "subs_churn_risk": customers.churn_risk_job,
+    "loyalty_customer_classes": customers.customer_classes_job,
+    "loyalty_top_items": customers.top_items_job,
+    "loyalty_next_items": customers.next_items_job,
+    "subs_upgrade_funnel": customers.upgrade_funnel_job,
+    "delivery_peak_load": dispatch.peak_load_job,
+    "delivery_reorder_by_rating": dispatch.reorder_by_rating_job,
+    "calls_repeat_contacts": calls.repeat_contacts_job,
+    "layoffs_spelling_variants": layoffs.spelling_variants_job,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -245,6 +256,13 @@ REFERENCE_SQL: dict[str, str] = {
     "subs_monthly_churn": subscriptions_sql.MONTHLY_CHURN_SQL,
     "calls_csat_by_reason": calls_sql.CALLS_CSAT_BY_REASON_SQL,
     "calls_sla_by_center": calls_sql.CALLS_SLA_BY_CENTER_SQL,
+    "loyalty_customer_classes": customers_sql.CUSTOMER_CLASSES_SQL,
+    "loyalty_top_items": customers_sql.TOP_ITEMS_SQL,
+    "subs_upgrade_funnel": customers_sql.UPGRADE_FUNNEL_SQL,
+    "delivery_peak_load": dispatch_sql.PEAK_LOAD_SQL,
+    "delivery_reorder_by_rating": dispatch_sql.REORDER_BY_RATING_SQL,
+    "calls_repeat_contacts": calls_sql.CALLS_REPEAT_CONTACTS_SQL,
+    "layoffs_spelling_variants": layoffs_sql.LAYOFFS_SPELLING_VARIANTS_SQL,
 }
 
 # What each analysis tells its reader, one line each.
@@ -365,4 +383,12 @@ DESCRIPTIONS: dict[str, str] = {
     "subs_plan_revenue": "revenue per subscription plan and month",
     "subs_retention_cohorts": "share of each month's new customers still subscribed after each further month",
     "subs_churn_risk": "chance that each current subscriber churns in the next 90 days",
+    "loyalty_customer_classes": "restaurant customers in classes A, B and C by their part in total spend",
+    "loyalty_top_items": "the three menu items that each customer buys most",
+    "loyalty_next_items": "menu items that each customer is likeliest to buy next among those not tried",
+    "subs_upgrade_funnel": "customers going from trial to a monthly and then to an annual plan",
+    "delivery_peak_load": "most deliveries and runners on the road at once in every hour",
+    "delivery_reorder_by_rating": "how often customers order again after a well, badly or never rated delivery",
+    "calls_repeat_contacts": "calls per centre and reason whose customers call again about it",
+    "layoffs_spelling_variants": "company, industry and country names that are probably spellings of one name",
 }

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +38,22 @@ def strict_number(text: Column, dtype: str, raw: Column, what: str) -> Column:
     parsed = text.try_cast(dtype)
     message = F.concat(F.lit(f"cannot read {what}: '"), raw, F.lit("'"))
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(message)).otherwise(parsed)
+
+
+@cache
+def accented_letters() -> tuple[str, str]:
+    """All characters that are another one with accents, and those others."""
+    found = {}
+    for c in map(chr, range(0xC0, sys.maxunicode + 1)):
+        base, *marks = unicodedata.normalize("NFD", c)
+        if marks and all(unicodedata.category(m) == "Mn" for m in marks):
+            found[c] = base
+    return "".join(found), "".join(found.values())
+
+
+def folded(text: Column) -> Column:
+    """Text in which case, accents and outer spaces make no difference: in upper case, without the others.
+
+    Unlike a collated column, it is compared byte by byte, so that Spark groups and joins it by hash.
+    """
+    return F.upper(F.translate(F.regexp_replace(F.trim(text), r"\p{Mn}+", ""), *accented_letters()))

@@ -165,3 +165,21 @@ def bucket_label(value: Column, width: int, last_upper: int, overflow_label: str
     label = F.concat(lower.cast("string"), F.lit("-"), upper.cast("string"), F.lit(f" {unit}"))
     in_range = (value >= 0) & (value <= last_upper)
     return F.when(in_range, label).otherwise(F.lit(overflow_label))
+
+
+def funnel(log: DataFrame, key: str, time: str, steps: Sequence[Column], days: int) -> DataFrame:
+    """When each entity reached each of ``steps``, in order: (key, step_1, step_2, ...), NULL from the first one missed.
+
+    ``steps`` are conditions on the log's rows. Step 1 is reached on the earliest date that
+    meets its condition; every further one on the earliest date that meets its own, is later
+    than the step before, and at most ``days`` after step 1. An entity's log is reduced to one
+    row a date, so its window is bounded by the calendar, and is shuffled once for all steps.
+    """
+    met = log.groupBy(key, time).agg(*[F.max(step).alias(f"_met_{i}") for i, step in enumerate(steps, 1)])
+    history = Window.partitionBy(key)
+    for i in range(1, len(steps) + 1):
+        fits = F.col(f"_met_{i}")
+        if i > 1:
+            fits = fits & (F.col(time) > F.col(f"step_{i - 1}")) & (F.date_diff(time, "step_1") <= days)
+        met = met.withColumn(f"step_{i}", F.min(F.when(fits, F.col(time))).over(history))
+    return met.groupBy(key).agg(*[F.max(f"step_{i}").alias(f"step_{i}") for i in range(1, len(steps) + 1)])

@@ -19,6 +19,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecraft.session import stored
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per key: the smallest ``order`` tuple (ties broken by the order's later items).
@@ -155,3 +157,37 @@ def weighted_rank(
     ties = Window.partitionBy(*partition, *order)
     rank = F.sum(weight).over(running) - F.sum(weight).over(ties) + 1
     return keys.withColumn(out_col, rank.cast("int"))
+
+
+RANKS = {"row_number": F.row_number, "rank": F.rank, "dense_rank": F.dense_rank}
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, ties: str = "row_number", rank_col: str = "rank") -> DataFrame:
+    """Rows whose ``rank_col`` in ``order`` within their group is at most ``k``.
+
+    ``ties`` names how equal rows are ranked: one after the other (``row_number``; complete the
+    order for a repeatable choice), alike with a gap after them (``rank``) or without (``dense_rank``).
+    Spark drops what is not among a task's own best before the shuffle, so a group of any
+    size arrives as ``k`` rows from each task, and ties.
+    """
+    rank = RANKS[ties]().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(rank_col, rank).filter(F.col(rank_col) <= k)
+
+
+def running_totals(df: DataFrame, order: str, values: Sequence[str], descending: bool = False) -> DataFrame:
+    """Sums of ``values`` over all rows up to each different ``order``, where these may be very many.
+
+    Returns one row for each different ``order``, with every value's sum so far in place of the
+    value. The rows are dealt into ranges of ``order``, each of which is summed by a task of its
+    own, and gets the totals of the ranges before it. They are stored in between, because
+    Spark draws new limits whenever it deals out ranges. NULL values add nothing, and a NULL
+    order is the smallest.
+    """
+    along = F.col(order).desc() if descending else F.col(order).asc()
+    totals = df.groupBy(order).agg(*[F.sum(v).alias(v) for v in values])
+    ranges = stored(totals.repartitionByRange(along).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(*[F.sum(v).alias(v) for v in values]).select("_range", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    within = Window.partitionBy("_range").orderBy(along).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = ranges.select("_range", order, *[F.sum(v).over(within).alias(v) for v in values])
+    return summed.join(F.broadcast(offsets), "_range").select(order, *[(F.coalesce(v, F.lit(0)) + F.col(f"_before_{v}")).alias(v) for v in values])

@@ -9,12 +9,14 @@ rounded half up on the exact ratio.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.dates import parse_us_date
 from tablecraft.functions.numbers import exact_mean, rounded_ratio
 from tablecraft.functions.shape import conform
+from tablecraft.functions.text import folded
+from tablecraft.operators.constraints import write_enforced
 from tablecraft.plans._io import load
 from tablecraft.sources.sinks import write_table
 from tablecraft.sources.tables import EXPORT_HEADERS, read_export
@@ -42,13 +44,10 @@ DURATION_HEADER = EXPORT_HEADERS["call_duration_in_minutes"]
 def import_records(spark: SparkSession, path: str, expected: int, out: str | None = None) -> DataFrame:
     """Import exported call records (CSV files with headers) as a stored table with declared types.
 
-    ``expected`` is the number of records exported; any other number arriving is an error.
+    ``expected`` is the number of records exported. If any other number arrives, or a record
+    has no id, that is an error, and there is no table.
     """
-    table = write_table(read_export(spark, path, "call_center"), "imported_calls", out)
-    arrived = table.count()
-    if arrived != expected:
-        raise ValueError(f"{expected} call records were exported, but {arrived} arrived")
-    return table
+    return write_enforced(read_export(spark, path, "call_center"), "imported_calls", {"id is missing": F.col("id").isNotNull()}, out, rows=expected)
 
 
 def _count(t: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -155,6 +154,23 @@ def sla_by_center(t: DataFrame) -> DataFrame:
     )
 
 
+def repeat_contacts(t: DataFrame, days: int = 7) -> DataFrame:
+    """Per call centre and reason: calls whose customer called again about it on a later date within ``days``.
+
+    Customers are told apart by name, city and state, without regard to case, accents and
+    outer spaces. Calls of the last ``days`` days are only looked at as later ones.
+    """
+    known = t.dropna(subset=["customer_name", "city", "state", "reason"])
+    customer = [folded(F.col(c)).alias(f"_{c}") for c in ("customer_name", "city", "state")]
+    # At most one row for a customer's calls of a day to one centre, so their history is bounded by the calendar.
+    counted = known.groupBy(*customer, "reason", "call_center", F.unix_date("call_timestamp").alias("day")).agg(F.count("*").alias("n"))
+    later = Window.partitionBy("_customer_name", "_city", "_state", "reason").orderBy("day").rangeBetween(1, days)
+    last = t.agg(F.max(F.unix_date("call_timestamp"))).first()[0] or 0
+    judged = counted.withColumn("again", F.count("*").over(later) > 0).where(F.col("day") <= last - days)
+    out = judged.groupBy("call_center", "reason").agg(F.sum("n").alias("calls"), F.coalesce(F.sum(F.when(F.col("again"), F.col("n"))), F.lit(0)).alias("repeated"))
+    return conform(out.withColumn("repeat_pct", F.col("repeated") * 100 / F.col("calls")), "call_center string, reason string, calls bigint, repeated bigint, repeat_pct double")
+
+
 # Jobs: (spark, root folder of the raw tables) -> result DataFrame.
 
 
@@ -217,3 +233,7 @@ def csat_by_reason_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_by_center_job(spark: SparkSession, root: str) -> DataFrame:
     return sla_by_center(_clean(spark, root))
+
+
+def repeat_contacts_job(spark: SparkSession, root: str) -> DataFrame:
+    return repeat_contacts(_clean(spark, root))

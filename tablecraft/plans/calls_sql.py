@@ -69,3 +69,15 @@ SELECT call_center, CAST(COUNT(*) AS BIGINT) AS call_count,
        {round_half_up("COUNT(*) FILTER (WHERE response_time = 'Above SLA') * 100", "COUNT(*)", 1)} AS above_sla_pct
 FROM t GROUP BY call_center
 """
+
+CALLS_REPEAT_CONTACTS_SQL = f"""
+WITH {_T}, known AS (
+    SELECT id, call_center, reason, call_timestamp AS day, upper(strip_accents(trim(customer_name))) || '|' || upper(strip_accents(trim(city))) || '|' || upper(strip_accents(trim(state))) AS customer
+    FROM t WHERE customer_name IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND reason IS NOT NULL
+), judged AS (
+    SELECT *, EXISTS (SELECT 1 FROM known later WHERE later.customer = known.customer AND later.reason = known.reason AND later.day > known.day AND later.day <= known.day + 7) AS again
+    FROM known WHERE day <= (SELECT MAX(call_timestamp) FROM t) - 7
+)
+SELECT call_center, reason, COUNT(*) AS calls, COUNT(*) FILTER (again) AS repeated, COUNT(*) FILTER (again) * 100 / COUNT(*) AS repeat_pct
+FROM judged GROUP BY ALL
+"""

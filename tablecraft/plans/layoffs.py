@@ -30,7 +30,9 @@ from tablecraft.operators.cleaning import (
     trim_columns,
 )
 from tablecraft.operators.ranking import dense_rank_by_value, running_total, top_k_dense
+from tablecraft.operators.spelling import alike_pairs
 from tablecraft.plans._io import load
+from tablecraft.session import stored
 from tablecraft.sources.sinks import stage, write_table
 
 RAW_COLUMNS = [
@@ -173,6 +175,15 @@ def top_ranked(totals: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     return conform(top_k_dense(known, ["years"], "total_laid_off", k, "ranking"), RANK_COLUMNS)
 
 
+def spelling_variants(raw: DataFrame) -> DataFrame:
+    """Pairs of company, industry and country names that are probably spellings of one, with the rows of each."""
+    names = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.trim(c).alias("spelling")) for c in ("company", "industry", "country")]))
+    counted = stored(raw.select(names).where("spelling is not null").groupBy("column_name", "spelling").agg(F.count("*").alias("n")))
+    rows = lambda side: counted.select("column_name", F.col("spelling").alias(side), F.col("n").alias(f"rows_{side}"))
+    found = alike_pairs(counted, "column_name", "spelling").join(rows("a"), ["column_name", "a"]).join(rows("b"), ["column_name", "b"])
+    return conform(found.withColumnsRenamed({"a": "spelling_a", "b": "spelling_b"}), "column_name string, spelling_a string, spelling_b string, likeness string, rows_a bigint, rows_b bigint")
+
+
 # Jobs: (spark, root folder of the raw tables) -> result DataFrame.
 
 
@@ -252,3 +263,7 @@ def company_rank_fixed_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_companies_fixed_job(spark: SparkSession, root: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     return top_ranked(company_year_totals(_clean(spark, root)), k)
+
+
+def spelling_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    return spelling_variants(*load(spark, root, "layoffs"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.shape import conform
 from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.operators.cleaning import expand_counts
+from tablecraft.operators.nearest import nearest_to_anchor
 from tablecraft.operators.ranking import first_per_key, weighted_rank
 from tablecraft.plans._io import load
 from tablecraft.sources.sinks import write_table
@@ -119,30 +120,23 @@ def favourite_item(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
 def first_after_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Each member's first purchase on or after joining: the day, and the smallest product id that day."""
-    dim = _menu(menu)
-    on_menu = _on_menu(sales, dim)
-    # One row per customer and day, so a heavy customer stays small however the members are joined.
-    known = _members(members)
-    first_of_day = on_menu.groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
-    after = _of_members(first_of_day, known).join(known, on="customer_id", how="inner").filter(F.col("order_date") >= F.col("join_date"))
-    first = first_per_key(after, ["customer_id"], ["order_date", "product_id"])
-    out = first.join(dim, on="product_id", how="inner")
-    return conform(out, "customer_id string, order_date date, product_name string")
+    dim, known = _menu(menu), _members(members)
+    first_of_day = _on_menu(sales, dim).groupBy("customer_id", "order_date").agg(F.min("product_id").alias("product_id"))
+    first = nearest_to_anchor(known, _of_members(first_of_day, known), "customer_id", "join_date", "order_date", ["product_id"])
+    return conform(first.join(dim, on="product_id", how="inner"), "customer_id string, order_date date, product_name string")
 
 
 def last_before_join(sales: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase of each member on their last purchase day strictly before joining.
 
-    Sales are counted once per (customer, day, product); the last day is a
-    window maximum over each member's counted rows (at most one per day and
-    menu product, so bounded by the calendar, not by purchases), and only that
-    day's counts are expanded back to one row per purchase. The sales are read
-    once and nothing is joined back to them.
+    Sales are counted once per (customer, day, product), so a day is a list no longer than
+    the menu. The last day's list is expanded back to one row per purchase.
     """
-    counts = _member_daily_counts(sales, menu, members).filter(F.col("order_date") < F.col("join_date"))
-    last_day = F.max("order_date").over(Window.partitionBy("customer_id"))
-    that_day = counts.withColumn("_last", last_day).filter(F.col("order_date") == F.col("_last"))
-    out = expand_counts(that_day, "n", 1, "_copy")
+    known = _members(members)
+    counts = sales.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    days = _of_members(counts, known).join(_menu(menu), "product_id").groupBy("customer_id", "order_date").agg(F.collect_list(F.struct("product_name", "n")).alias("bought"))
+    last = nearest_to_anchor(known, days, "customer_id", "join_date", "order_date", ["bought"], after=False, same_time=False)
+    out = expand_counts(last.select("customer_id", "order_date", F.inline("bought")), "n", 1, "_copy")
     return conform(out, "customer_id string, order_date date, product_name string")
 
 

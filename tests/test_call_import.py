@@ -30,5 +30,5 @@ def test_every_value_comes_back(spark, exported):
 
 
 def test_missing_records_are_an_error(spark, exported):
-    with pytest.raises(ValueError, match="21 call records were exported, but 20 arrived"):
+    with pytest.raises(ValueError, match="21 rows were expected, but 20 arrived"):
         import_records(spark, exported[0], 21)

@@ -83,6 +83,11 @@ def test_spellings_of_a_card_code_are_one_customer(diner):
     ]
 
 
+def test_card_codes_in_other_scripts(spark, diner):
+    sales = spark.createDataFrame([("Ά1", dt.date(2021, 5, 1), 1), ("Α1", dt.date(2021, 5, 1), 1)], DINER_SALES)  # the second has no accent
+    assert [r.spellings for r in customers.customer_master(sales, *diner[1:]).where("purchases > 0").collect()] == [2]
+
+
 def test_pairs_bought_on_one_visit(diner):
     found = [tuple(r) for r in customers.bought_together(*diner[:2]).collect()]
     # Visits with menu products: Ab1, "ab1 ", ÁB1 and X on the 4th.
@@ -91,11 +96,11 @@ def test_pairs_bought_on_one_visit(diner):
 
 def test_contradicting_orders(spark):
     orders = spark.createDataFrame([(1, 1), (1, 99), (2, 1)], "order_id long, pizza_id long")
-    runs = spark.createDataFrame([(1, 5, None), (3, 6, "Customer Cancellation")], "order_id long, runner_id long, cancellation string")
-    ratings = spark.createDataFrame([(1, 5), (1, 6), (3, 6), (4, 5)], "order_id long, runner_id long")
+    runs = spark.createDataFrame([(1, 5, None), (3, 6, "Customer Cancellation"), (5, 5, " null"), (6, 5, " "), (7, 5, "null")], "order_id long, runner_id long, cancellation string")
+    ratings = spark.createDataFrame([(1, 5), (1, 6), (3, 6), (4, 5), (5, 5), (6, 5), (7, 5)], "order_id long, runner_id long")
     found = customers.problem_orders(orders, runs, ratings, spark.createDataFrame([(5,)], "runner_id long"), spark.createDataFrame([(1,)], "pizza_id long"))
     assert sorted(tuple(r) for r in found.collect()) == [
-        ("never ordered", 3, 1), ("not assigned", 2, 1), ("rated but not delivered", 3, 1), ("rated but not delivered", 4, 1),
+        *[("never ordered", order, 1) for order in (3, 5, 6, 7)], ("not assigned", 2, 1), *[("rated but not delivered", order, 1) for order in (3, 4, 5, 6)],
         ("unknown pizza", 1, 1), ("unknown runner", 3, 1), ("wrong runner rated", 1, 1),
     ]
 
@@ -113,3 +118,20 @@ def test_churn_risk_is_learned_from_the_past_alone(spark):
     assert {r.customer_id: r.churn_probability for r in customers.churn_risk(earlier, cutoff).collect()} == risk
     assert {r.churn_probability for r in customers.churn_risk(log, day(60)).collect()} == {0.5}
     assert customers.churn_risk(log.where("false"), cutoff).count() == 0
+
+
+def test_suggestions_are_new_items_learned_from_the_past(spark, diner):
+    day = lambda d: dt.date(2021, 5, d)
+    # Made up: whoever likes product 1 also buys 4, and whoever likes 2 buys 3.
+    habits = {0: [1, 1, 4], 1: [2, 2, 3]}
+    sales = [(f"c{i}", day(1), p) for i in range(2000) for p in habits[i % 2]] + [("new", day(2), 1), ("other", day(2), 2), ("off", day(2), 99), ("late", day(9), 1)]
+    menu = spark.createDataFrame([(i, f"dish {i}", 5) for i in range(1, 6)], MENU)
+    log = spark.createDataFrame(sales, DINER_SALES)
+    found = customers.next_items(log, menu, cutoff=day(5), k=3)
+    offers = {}
+    for r in found.orderBy("customer_id", "rank").collect():
+        offers.setdefault(r.customer_id, []).append(r.product_id)
+        assert r.rank == len(offers[r.customer_id]) and r.product_name == f"dish {r.product_id}"
+    assert set(offers) == {c for c, d, _ in sales if d <= day(5)}
+    assert offers["new"][0] == 4 and offers["other"][0] == 3 and len(offers["off"]) == 3
+    assert all(len(set(o)) == 3 for o in offers.values()) and set(offers["c0"]) == {2, 3, 5}
