@@ -10,6 +10,7 @@ from tablecraft.functions.shape import conform
 from tablecraft.operators.nearest import nearest_to_anchor
 from tablecraft.plans._io import load
 from tablecraft.plans.delivery import clean_runner_orders, validate_ratings
+from tablecraft.session import stored
 
 
 def most_at_once(spans: DataFrame, output: str) -> DataFrame:
@@ -52,11 +53,12 @@ def reorder_by_rating(orders: DataFrame, runner_orders: DataFrame, ratings: Data
     ratings counts once under each.
     """
     window = F.make_dt_interval(days=F.lit(days))
-    placed = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"))
+    delivered = runner_orders.where("cancellation is null").select("order_id").distinct().withColumn("delivered", F.lit(True))
+    first = orders.groupBy("order_id").agg(F.min("customer_id").alias("customer_id"), F.min("order_time").alias("order_time"))
+    placed = stored(first.join(delivered, "order_id", "left"))
     latest = placed.agg(F.max("order_time")).first()[0]
-    delivered = runner_orders.where("cancellation is null").select("order_id").distinct()
-    judged = placed.join(delivered, "order_id").where(F.col("order_time") <= F.lit(latest).cast("timestamp_ntz") - window)
-    later = nearest_to_anchor(judged, placed.select("customer_id", F.col("order_time").alias("next_time")), "customer_id", "order_time", "next_time", [], same_time=False, by_month=True)
+    judged = placed.where(F.col("delivered") & (F.col("order_time") <= F.lit(latest).cast("timestamp_ntz") - window))
+    later = nearest_to_anchor(judged, placed.select("customer_id", F.col("order_time").alias("next_time")), "customer_id", "order_time", "next_time", same_time=False, by_month=True)
     gap = (F.col("next_time") - F.col("order_time")).cast("interval second").cast("decimal(20,6)")
     waited = later.select("order_id", F.when(gap <= days * 86400, gap).alias("waited"))
     rated = waited.join(ratings.select("order_id", "rating").distinct(), "order_id", "left")
