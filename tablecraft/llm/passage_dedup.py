@@ -37,6 +37,8 @@ FACTOR = np.array([0x9E3779B97F4A7C15], np.uint64)
 WHITE = re.compile(rb"[\x20\x09-\x0D]")
 #: Bytes of a text whose words are in memory at once, and rows that a task hands on at once.
 PIECE, ROWS = 1 << 20, 1 << 20
+#: Parts that the rows of one hash are dealt into.
+PARTS = 16
 
 
 def pieces(text: pa.Scalar) -> Iterator[list[bytes]]:
@@ -84,12 +86,17 @@ def hashed(docs: DataFrame, runs: Callable[..., tuple[np.ndarray, np.ndarray]])
     return docs.mapInArrow(each, f"key {docs.schema['key'].dataType.simpleString()}, hash long, at int")
 
 
-def in_several(runs: DataFrame) -> DataFrame:
-    """Hashes of ``runs`` that more than one key has, with the ``first`` of these keys.
+def with_first(runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose hash more than one key has, with the ``first`` of these keys.
 
-    They are stored, as Spark only splits what it joins by a very common hash if both sides come straight from a shuffle.
+    A hash may be that of a very common passage, so its rows are dealt into parts by key
+    before they are joined with what was found about it.
     """
-    return stored(runs.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last").drop("last"))
+    runs = runs.withColumn("part", F.pmod(F.xxhash64("key"), F.lit(PARTS)).cast("int"))
+    parts = F.bit_or(F.expr("shiftleft(1L, part)"))
+    common = runs.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"), parts.alias("parts")).where("first < last")
+    common = common.select("hash", "first", F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), p -> getbit(parts, p) = 1)")).alias("part"))
+    return runs.join(common, ["hash", "part"]).drop("part")
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -115,13 +122,13 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     key, text = F.col("id.key").alias("key"), F.col("text").cast("binary").alias("text")
     texts = docs.select(key, F.sha2("text", 256).alias("hash")).where("key is not null")
-    copies = stored(texts.join(in_several(texts), "hash").where("key > first").select("key").distinct())
+    copies = stored(with_first(texts).where("key > first").select("key").distinct())
     # Runs are hashed twice, to find the common ones and to look them up; keeping them would take as much room as the texts.
     runs = hashed(docs.select(key, text).where("key is not null"), anchors)
-    shared = stored(runs.join(in_several(runs), "hash").groupBy("key").agg(F.collect_list("at").alias("shared")))
+    shared = stored(with_first(runs).groupBy("key").agg(F.collect_list("at").alias("shared")))
     near = docs.join(shared.join(copies, "key", "left_anti").select(F.struct("key").alias("id"), "shared"), "id")
     runs = hashed(near.select(key, text, "shared"), windows)
-    later = runs.join(in_several(runs), "hash").where("key > first")
+    later = with_first(runs).where("key > first")
     repeated = later.groupBy("key").agg(F.collect_list("at").alias("repeated"))
     return repeated.unionByName(copies, allowMissingColumns=True).select(F.struct("key").alias("id"), "repeated", F.lit(True).alias("found"))
 
