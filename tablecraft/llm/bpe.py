@@ -36,9 +36,9 @@ from pyspark.sql import functions as F
 
 NO_RANK = np.int32(2**31 - 1)
 #: Distinct stretches between white space that a task remembers before it starts afresh; this bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Ids in all of these, as a stretch can be a whole text.
-REMEMBERED_IDS = 4_000_000
+REMEMBERED_IDS = 2_000_000
 
 
 def default_vocabulary_path() -> str:
