@@ -46,8 +46,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     Documents that have none yet stay in any order.
     """
     mixed = "position" in docs.columns
-    tokens = bpe.encode(docs.select("doc_id", "source", "text", *["position"] * mixed), bpe.default_vocabulary_path()).drop("text")
-    return tokens.orderBy("position") if mixed else tokens
+    docs = docs.select("doc_id", "source", "text", *["position"] * mixed)
+    # Sorted before they are encoded: Spark looks at all rows once more to deal them into ranges.
+    return bpe.encode(docs.orderBy("position") if mixed else docs, bpe.default_vocabulary_path()).drop("text")
 
 
 STAGES = [
