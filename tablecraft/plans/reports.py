@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.plans import calls, customers, delivery, layoffs, loyalty, pizzas, subscriptions
+from tablecraft.plans import calls, customers, delivery, dispatch, layoffs, loyalty, pizzas, subscriptions
 from tablecraft.sources import read_table, write_table
 
 
@@ -173,6 +173,14 @@ def _reports(t: _Inputs | None) -> dict[str, Callable[[], DataFrame]]:
         "subs_plan_revenue": lambda: customers.plan_revenue(t.raw("subscriptions"), t.raw("plans")),
         "subs_retention_cohorts": lambda: customers.retention_cohorts(t.raw("subscriptions")),
         "subs_churn_risk": lambda: customers.churn_risk(t.raw("subscriptions")),
+        "loyalty_customer_classes": lambda: customers.customer_classes(t.raw("diner_sales"), t.raw("menu"), t.raw("members")),
+        "loyalty_top_items": lambda: customers.top_items(t.raw("diner_sales"), t.raw("menu")),
+        "loyalty_next_items": lambda: customers.next_items(t.raw("diner_sales"), t.raw("menu")),
+        "subs_upgrade_funnel": lambda: customers.upgrade_funnel(t.raw("subscriptions")),
+        "delivery_peak_load": lambda: dispatch.peak_load(t.deliveries_fixed),
+        "delivery_reorder_by_rating": lambda: dispatch.reorder_by_rating(t.raw("customer_orders"), t.deliveries_fixed, t.ratings),
+        "calls_repeat_contacts": lambda: calls.repeat_contacts(t.calls),
+        "layoffs_spelling_variants": lambda: layoffs.spelling_variants(t.raw("layoffs")),
     }
 
 
