@@ -14,20 +14,20 @@ does not depend on whether it was chosen. Sorting by position by range puts the
 training order.
 
 Sizes are words: stretches without ASCII white space (null: 0). Reruns agree, as all
-choices follow hashes of key and text. Repeated rows are chosen together. An empty
-table gives an empty mix.
+choices follow hashes of key and text. Repeated rows are chosen together, for the same
+positions. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.llm.groups import join_same, rank_by_bucket, stored, unused
+from tablecraft.llm.groups import join_same, stored, unused
 from tablecraft.operators.joins import bounded_broadcast
 
 #: Weights given to the sources in order, over and over, and how each one's weight tilts towards the start.
@@ -74,42 +74,57 @@ def copies_by_size(sizes: pd.DataFrame) -> pd.DataFrame:
     return sizes.assign(copies=copies, extra=np.array(extra, np.int64))
 
 
-def plan_sizes(rows: DataFrame, weights: Sequence[float], tilts: Sequence[float], most: int) -> DataFrame:
-    """How often the documents of each source and size are taken, from rows (source, size, chance).
-
-    All are taken ``copies`` times, and once more those whose ``chance`` is at most ``bar``.
-    """
-    sizes = rows.groupBy("source", "size").agg(F.count("*").alias("documents"))
-    targets = source_targets(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")), weights, tilts, most)
-    sizes = join_same(sizes, targets, ["source"])
-    plan = sizes.groupBy("source").applyInPandas(copies_by_size, sizes.select("*", F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("extra")).schema)
-    plan = stored(plan)
-    some = plan.where("extra > 0 and extra < documents").select("source", "size", "extra")
-    ranked = rank_by_bucket(join_same(rows, bounded_broadcast(some), ["source", "size"]), ["source", "size"], F.shiftright("chance", 52), ["chance"])
-    bars = ranked.where("rank = extra").select("source", "size", F.col("chance").alias("bar"))
-    bar = F.when(F.col("extra") == F.col("documents"), F.lit(2**63 - 1)).otherwise(F.col("bar"))
-    return join_same(plan, bars, ["source", "size"], "left").select("source", "size", "source_size", "target", "tilt", "copies", bar.alias("bar"))
-
-
-def times_taken(plan: Callable[[str], Column], chance: Column) -> Column:
-    return plan("copies") + F.coalesce((chance <= plan("bar")).cast("long"), F.lit(0))
-
-
 def turn(chance: Column) -> Column:
     """Place of a document in its source's order, independent of ``chance``."""
     return F.xxhash64(chance, F.lit("turn"))
 
 
-def words_before(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Running sums by bucket of turns: (source, copies, bucket, before, whole), from rows (source, size, chance).
+def running_sum(rows: DataFrame, groups: Sequence[str], order: str, amount: Column) -> DataFrame:
+    """``rows`` with ``so_far``, the sum of ``amount`` in the group up to the row, and ``whole``, that of the group.
 
-    ``before`` are the words of the source's documents with as many copies in earlier buckets, ``whole`` those in all.
+    ``order`` holds hashes. Their leading bits cut each group into buckets, so that a group of any size is shared out.
     """
-    taken = join_same(rows, bounded_broadcast(plan), ["source", "size"]).select("source", "size", times_taken(F.col, F.col("chance")).alias("copies"), F.shiftright(turn(F.col("chance")), 52).alias("bucket"))
-    words = taken.groupBy("source", "copies", "bucket").agg(F.sum("size").alias("words"))
-    alike = Window.partitionBy("source", "copies")
-    earlier = alike.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return words.select("source", "copies", "bucket", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("before"), F.sum("words").over(alike).alias("whole"))
+    rows = rows.withColumns({"amount": amount, "bucket": F.shiftright(order, 52)})
+    sums = rows.groupBy(*groups, "bucket").agg(F.sum("amount").alias("sum"))
+    alike = Window.partitionBy(*groups)
+    before = F.coalesce(F.sum("sum").over(alike.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = sums.select(*groups, "bucket", before.alias("before"), F.sum("sum").over(alike).alias("whole"))
+    within = F.sum("amount").over(Window.partitionBy(*groups, "bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = join_same(rows.withColumn("so_far", within), sums, [*groups, "bucket"])
+    return summed.withColumn("so_far", F.col("so_far") + F.col("before")).drop("amount", "bucket", "before")
+
+
+def plan_sizes(rows: DataFrame, weights: Sequence[float], tilts: Sequence[float], most: int) -> tuple[DataFrame, DataFrame]:
+    """How often documents are taken, from rows (source, size, chance, same), ``same`` counting equal documents.
+
+    The first table has a source's (source, source_size, tilt, target, copies): all its documents are taken
+    ``copies`` times. The second has (source, size, bar): those whose ``chance`` is at most ``bar`` are taken once more.
+    """
+    sizes = rows.groupBy("source", "size").agg(F.sum("same").alias("documents"))
+    targets = source_targets(sizes.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size")), weights, tilts, most)
+    sizes = join_same(sizes, targets, ["source"])
+    plan = stored(sizes.groupBy("source").applyInPandas(copies_by_size, sizes.select("*", F.lit(0).cast("long").alias("copies"), F.lit(0).cast("long").alias("extra")).schema))
+    sources = plan.select("source", "source_size", "tilt", "target", "copies").distinct()
+    every = plan.where("extra > 0 and extra = documents").select("source", "size", F.lit(2**63 - 1).alias("bar"))
+    some = plan.where("extra > 0 and extra < documents").select("source", "size", "extra")
+    ranked = running_sum(join_same(rows, some, ["source", "size"]), ["source", "size"], "chance", F.col("same"))
+    last = ranked.where("so_far >= extra and so_far - same < extra").select("source", "size", F.col("chance").alias("bar"))
+    return sources, stored(every.unionByName(last))
+
+
+def placed(rows: DataFrame, weights: Sequence[float], tilts: Sequence[float], most: int) -> DataFrame:
+    """Part of each document in the mix, from rows (source, size, chance, same): (source, size, chance, part)."""
+    sources, bars = plan_sizes(rows, weights, tilts, most)
+    once_more = F.coalesce((F.col("chance") <= F.col("bar")).cast("long"), F.lit(0))
+    taken = join_same(join_same(rows, bars, ["source", "size"], "left"), bounded_broadcast(sources), ["source"])
+    taken = taken.withColumns({"copies": F.col("copies") + once_more, "order": turn(F.col("chance"))}).drop("bar")
+    words = F.col("size") * F.col("same")
+    # Documents with equally many copies run through all their words once per copy, so each such run is even, and so is their sum.
+    taken = running_sum(taken, ["source", "copies"], "order", words)
+    first = F.when(F.col("whole") > 0, (F.col("so_far") - words / 2) / F.col("whole")).otherwise(F.col("order") / 2.0**64 + 0.5)
+    each = F.transform(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1), lambda i: position((i + F.col("first")) / F.col("copies"), F.col("tilt")))
+    positions = F.when(F.col("copies") > 0, each).otherwise(F.array().cast("array<double>")).alias("positions")
+    return taken.withColumn("first", first).select("source", "size", "chance", F.struct("size", "source_size", "target", "copies", positions).alias("part"))
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS, tilts: Sequence[float] = TILTS, most: int = MOST_REPEATS, output: str = "mix") -> DataFrame:
@@ -117,27 +132,15 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     It holds the document's ``size``, its source's ``source_size`` and ``target``, how many
     ``copies`` of it the mix takes (0: none), and the training ``positions`` of those copies,
-    from 0 to 1.
+    from 0 to 1. The mix is planned on sizes and hashes; texts are joined to it once.
     """
     docs = docs.drop(output)
-    name = {c: unused(docs, f"mix_{c}") for c in ("source", "size", "chance", "plan", "copies", "bucket", "before", "whole", "share")}
+    name = {c: unused(docs, f"mix_{c}") for c in ("source", "size", "chance", "part")}
     sized = docs.withColumns({name["source"]: F.col(source), name["size"]: word_count(F.col(text)), name["chance"]: F.xxhash64(F.col(key), F.col(text))})
-    rows = stored(sized.select(*[F.col(name[c]).alias(c) for c in ("source", "size", "chance")]))
-    plan = stored(plan_sizes(rows, weights, tilts, most))
-    sums = stored(words_before(rows, plan)).withColumnsRenamed(name)
-    plan = plan.select(F.col("source").alias(name["source"]), F.col("size").alias(name["size"]), F.struct("*").alias(name["plan"]))
-    p, order = F.col(name["plan"]), turn(F.col(name["chance"]))
-    size, copies, whole, first = (F.col(name[c]) for c in ("size", "copies", "whole", "share"))
-    taken = join_same(sized, bounded_broadcast(plan), [name["source"], name["size"]])
-    taken = taken.withColumns({name["copies"]: times_taken(p.getField, F.col(name["chance"])), name["bucket"]: F.shiftright(order, 52)})
-    group = [name["source"], name["copies"], name["bucket"]]
-    so_far = F.sum(size).over(Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    # Documents with equally many copies run through all their words once per copy, so each such run is even, and so is their sum.
-    share = F.when(whole > 0, (F.col(name["before"]) + so_far - size / 2) / whole).otherwise(order / 2.0**64 + 0.5)
-    taken = join_same(taken, bounded_broadcast(sums), group).withColumn(name["share"], share)
-    positions = F.when(copies > 0, F.transform(F.sequence(F.lit(0).cast("long"), copies - 1), lambda i: position((i + first) / copies, p["tilt"]))).otherwise(F.array().cast("array<double>"))
-    part = F.struct(p["size"].alias("size"), p["source_size"].alias("source_size"), p["target"].alias("target"), copies.alias("copies"), positions.alias("positions"))
-    return taken.withColumn(output, part).drop(*name.values())
+    rows = sized.groupBy(*[F.col(name[c]).alias(c) for c in ("source", "size", "chance")]).agg(F.count("*").alias("same"))
+    parts = placed(stored(rows), weights, tilts, most).withColumnsRenamed(name)
+    mixed = join_same(sized, parts, [name["source"], name["size"], name["chance"]])
+    return mixed.withColumn(output, F.col(name["part"])).drop(*name.values())
 
 
 def in_training_order(docs: DataFrame, at: str = "position", **options) -> DataFrame:
