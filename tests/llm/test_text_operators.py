@@ -67,17 +67,20 @@ def test_trigram_queries_follow_from_the_expressions():
     assert secret_scan.literal_query("[a-f]+") == []
 
 
-def test_strict_personal_data_equals_plain_patterns():
-    odd = [t or "" for _, t in TEXTS] + ["9" * 5000, "a" * 5000 + "@", "1.2.3." * 300]
+def strict_personal_data(text):
+    digits = lambda m: re.sub(r"\D", "", m)
     checks = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
         "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m.split("."))),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(re.sub(r"\D", "", m)) <= 19 and personal_data.passes_luhn(re.sub(r"\D", "", m))),
-        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub(r"\D", "", m)) <= 15),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and personal_data.passes_luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
-    for text in odd:
-        expected = [(k, m.start(), m.end()) for k, (p, good) in checks.items() for m in re.finditer(p, text) if good(m[0])]
-        assert [(personal_data.KINDS[s.kind], s.start, s.end) for s in personal_data.pattern_spans(text)[0]] == expected
+    return [(k, m.start(), m.end()) for k, (p, good) in checks.items() for m in re.finditer(p, text) if good(m[0])]
+
+
+def test_strict_personal_data_equals_plain_patterns():
+    for text in [t or "" for _, t in TEXTS] + ["9" * 5000, "a" * 5000 + "@", "1.2.3." * 300]:
+        assert [(personal_data.KINDS[s.kind], s.start, s.end) for s in personal_data.pattern_spans(text)[0]] == strict_personal_data(text)
 
 
 def test_skip_edges_find_repeated_mentions(spark, docs):
