@@ -88,6 +88,13 @@ def test_card_codes_in_other_scripts(spark, diner):
     assert [r.spellings for r in customers.customer_master(sales, *diner[1:]).where("purchases > 0").collect()] == [2]
 
 
+def test_classes_of_large_spending(spark):
+    sales = spark.createDataFrame([("a", dt.date(2021, 5, 1), 1), ("b", dt.date(2021, 5, 1), 2), ("c", dt.date(2021, 5, 1), 3)], DINER_SALES)
+    menu = spark.createDataFrame([(1, "Banquet", 80_000_000), (2, "Party", 15_000_000), (3, "Dinner", 5_000_000)], MENU)
+    found = customers.customer_classes(sales, menu, spark.createDataFrame([], MEMBERS))
+    assert sorted(tuple(r) for r in found.collect()) == [("A", 80_000_000, 1, 80.0, "A"), ("B", 15_000_000, 2, 95.0, "B"), ("C", 5_000_000, 3, 100.0, "C")]
+
+
 def test_pairs_bought_on_one_visit(diner):
     found = [tuple(r) for r in customers.bought_together(*diner[:2]).collect()]
     # Visits with menu products: Ab1, "ab1 ", ÁB1 and X on the 4th.
