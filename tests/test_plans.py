@@ -89,6 +89,22 @@ def test_monthly_sales_join_the_menu_without_shuffling_sales(spark, root_small):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["loyalty_customer_master"])
+def test_sales_are_dealt_to_tasks_of_bounded_size_before_they_are_grouped(spark, root_small, monkeypatch, name):
+    from tablecraft.operators import dealing
+    from tablecraft.plans import customers, loyalty
+    from tablecraft.plans._io import load
+
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1000)
+    sales, menu, members = load(spark, root_small, "diner_sales", "menu", "members")
+    tables = {"loyalty_visit_days": [sales], "loyalty_monthly_sales": [sales, menu], "loyalty_customer_master": [sales, menu, members]}[name]
+    job = getattr(customers if name == "loyalty_customer_master" else loyalty, name.removeprefix("loyalty_"))
+    tasks = 1 + sum(t.count() for t in tables if t is not menu) // 1000
+    plan = _plan_text(job(*tables)).split("diner_sales.parquet")[0]
+    dealt = plan.rindex(f", {tasks}), REPARTITION_BY_NUM")
+    assert tasks > 1 and "Aggregate" not in plan[dealt:].split("BroadcastExchange")[0]
+
+
 # Raw tables whose row count grows with the data.
 GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runners", "order_ratings",
            "subscriptions", "layoffs", "call_center")
