@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions.shape import conform
 from tablecraft.operators.joins import bounded_broadcast
 from tablecraft.operators.cleaning import expand_counts
+from tablecraft.operators.dealing import tasks_for
 from tablecraft.operators.nearest import nearest_to_anchor
 from tablecraft.operators.ranking import first_per_key, weighted_rank
 from tablecraft.plans._io import load
@@ -238,13 +239,13 @@ def monthly_sales(sales: DataFrame, menu: DataFrame) -> DataFrame:
 
     Every purchase counts; revenue adds the menu price of purchases of priced
     menu products (0 when there are none). The menu is joined by broadcast on
-    the map side, purchases are first combined per (month, customer), and a
+    the map side, purchases are dealt out and combined per (month, customer), and a
     second, small aggregate counts the customers of each month, so no distinct
     aggregate over raw rows is needed and a heavy customer is one row per month.
     """
     month = F.trunc("order_date", "month").alias("month_start")
-    priced = sales.join(_menu(menu).select("product_id", "price"), on="product_id", how="left")
-    per_customer = priced.groupBy(month, "customer_id").agg(
+    priced = sales.join(_menu(menu).select("product_id", "price"), on="product_id", how="left").select(month, "customer_id", "price")
+    per_customer = priced.repartition(tasks_for(sales), "month_start", "customer_id").groupBy("month_start", "customer_id").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
     )
     out = per_customer.groupBy("month_start").agg(
