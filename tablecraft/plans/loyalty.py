@@ -84,7 +84,8 @@ def visit_count(sales: DataFrame) -> DataFrame:
 
 def visit_days(sales: DataFrame) -> DataFrame:
     """Distinct purchase days per customer."""
-    out = sales.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
+    days = sales.select("customer_id", "order_date").repartition(tasks_for(sales), "customer_id", "order_date").distinct()
+    out = days.groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
     return conform(out, "customer_id string, visit_days bigint")
 
 

@@ -89,7 +89,7 @@ def test_monthly_sales_join_the_menu_without_shuffling_sales(spark, root_small):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["loyalty_monthly_sales", "loyalty_customer_master"])
+@pytest.mark.parametrize("name", ["loyalty_visit_days", "loyalty_monthly_sales", "loyalty_customer_master"])
 def test_sales_are_dealt_to_tasks_of_bounded_size_before_they_are_grouped(spark, root_small, monkeypatch, name):
     from tablecraft.operators import dealing
     from tablecraft.plans import customers, loyalty
