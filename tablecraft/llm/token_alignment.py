@@ -44,6 +44,8 @@ PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 GAP = re.compile("(?<=[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]) (?!\\Z)")
 #: Bytes of text in a block of documents, unless a single one has more.
 BLOCK = 4 << 20
+#: Blocks that a task has in memory at once when they are stored, and on average when they get their totals.
+BLOCKS_AT_ONCE = 4
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -175,12 +177,13 @@ def alignment(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
     document's links whose count is the highest of their B id, ``count_sum`` adds up the
     counts of all its links. ``path_a`` is a file of ranks, ``path_b`` a model of pieces.
     """
-    blocks = write_table(aligned_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), path_a, path_b, block_bytes), "aligned_blocks")
+    blocks = write_table(aligned_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), path_a, path_b, block_bytes), "aligned_blocks", group_rows=BLOCKS_AT_ONCE)
+    tasks = 1 + blocks.count() // BLOCKS_AT_ONCE
     links = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times")).alias("place", "link")).select("block", "place", "link.*")
     totals = links.groupBy("pairs").agg(F.sum("times").alias("total"))
     partners = Window.partitionBy(F.col("pairs").bitwiseAND(0xFFFFFFFF))  # a B id has no more of them than A has ids
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(partners))
-    known = links.join(totals, "pairs").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("totals"))
+    known = links.join(totals, "pairs").repartition(tasks, "block").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "total", "best"))).alias("totals"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,4 +198,4 @@ def alignment(docs: DataFrame, path_a: str, path_b: str, key: str = "doc_id", te
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(add("best")), pa.array(add("total"))], [key, *FIGURES, "groups_sha256", "n_best", "count_sum"])
 
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, {', '.join(f'{f} long' for f in FIGURES)}, groups_sha256 string, n_best long, count_sum long"
-    return blocks.drop("pairs", "times").join(known, "block", "left").mapInArrow(finish, schema)
+    return blocks.drop("pairs", "times").repartition(tasks, "block").join(known, "block", "left").mapInArrow(finish, schema)

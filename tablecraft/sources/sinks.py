@@ -31,17 +31,22 @@ def write_table(
     path: str | None = None,
     mode: str = "errorifexists",
     partition_by: Sequence[str] | None = None,
+    group_rows: int | None = None,
 ) -> DataFrame:
     """Store ``df`` as Parquet and return the stored table.
 
     ``path`` defaults to a new run folder under the shared table area. The
-    target must not be a path that ``df`` itself reads.
+    target must not be a path that ``df`` itself reads. A task holds a whole row
+    group in memory when it writes and reads; where rows are megabytes long,
+    ``group_rows`` limits their number in one.
     """
     spark = df.sparkSession
     target = path if path is not None else new_run_path(df, name)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if group_rows:
+        writer = writer.option("parquet.block.row.count.limit", group_rows)
     writer.parquet(target)
     return spark.read.schema(df.schema).parquet(target)
 

@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tablecraft.llm import filter_audit, passage_dedup, token_alignment
+from tablecraft.sources import write_table
 
 
 def passages(rows, window):
@@ -164,3 +166,14 @@ def test_alignment_equals_whole_texts_at_once(spark, block_bytes):
     found = token_alignment.alignment(rows, *paths, key="key", block_bytes=block_bytes)
     assert [tuple(r[1:]) for r in found.orderBy("key").collect()] == expected
     assert token_alignment.alignment(rows.where("false"), *paths, key="key").count() == 0
+
+
+def test_few_blocks_of_aligned_documents_are_in_memory_at_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_alignment, "write_table", lambda df, name, **how: write_table(df, name, str(tmp_path / name), **how))
+    rows = spark.createDataFrame([(i, f"number {i} of some short texts") for i in range(30)], "doc_id long, text string").coalesce(1)
+    found = token_alignment.alignment(rows, *token_alignment.default_vocabulary_paths(), block_bytes=1)
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "aligned_blocks").glob("*.parquet")]
+    groups = [m.row_group(i).num_rows for m in files for i in range(m.num_row_groups)]
+    assert sum(groups) == 30 and max(groups) == token_alignment.BLOCKS_AT_ONCE
+    assert "hashpartitioning(block#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 8), REPARTITION_BY_NUM" in plan
+    assert found.count() == 30
