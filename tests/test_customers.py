@@ -101,6 +101,16 @@ def test_pairs_bought_on_one_visit(diner):
     assert sorted(found) == [(1, 2, "Lentil soup", "Flatbread", 1, 4 / (3 * 2)), (1, 3, "Lentil soup", "Baked trout", 1, 4 / 3)]
 
 
+def test_pairs_count_each_product_once_a_visit(spark, diner):
+    # Made up: repeated rows, purchases without a customer or a date, products that are unknown or missing.
+    day = dt.date(2021, 5, 1)
+    sales = [("a", day, 2), ("a", day, 1), ("a", day, 2), ("a", day, 3), ("a", day, None), (None, day, 1), (None, day, 2), ("b", None, 3), ("b", None, 1), ("b", day, 1), ("c", day, 9)]
+    menu = spark.createDataFrame([(1, "Soup", 7), (2, None, 4), (3, "Trout", None)], "product_id long, product_name string, price int")
+    found = customers.bought_together(spark.createDataFrame(sales, "customer_id string, order_date date, product_id long"), menu)
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 2, "Soup", None, 2, 2 * 4 / (4 * 2)), (1, 3, "Soup", "Trout", 2, 2 * 4 / (4 * 2)), (2, 3, None, "Trout", 1, 1 * 4 / (2 * 2))]
+    assert customers.bought_together(diner[0].where("false"), menu).count() == 0
+
+
 def test_contradicting_orders(spark):
     orders = spark.createDataFrame([(1, 1), (1, 99), (2, 1)], "order_id long, pizza_id long")
     runs = spark.createDataFrame([(1, 5, None), (3, 6, "Customer Cancellation"), (5, 5, " null"), (6, 5, " "), (7, 5, "null")], "order_id long, runner_id long, cancellation string")

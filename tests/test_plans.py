@@ -112,9 +112,8 @@ GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runner
 # only, joined back rather than windowed per company), the pizza combinations joined back to the
 # order rows, the churn rows of the monthly churn (a filter pushed to the scan), the sizes of the cohorts, the
 # subscribers beside the history that their risk is learned from, the
-# member list, which first drops the sales of others and then adds the join date, the items' and visits' own
-# counts beside those of pairs of items, the runners on the road beside the deliveries, and the order checks, each of
-# which compares two tables.
+# member list, which first drops the sales of others and then adds the join date, the runners on the road beside
+# the deliveries, and the order checks, each of which compares two tables.
 READ_AGAIN = {
     "delivery_peak_load": {"runner_orders": 2},
     "layoffs_by_industry": {"layoffs": 2},
@@ -132,7 +131,6 @@ READ_AGAIN = {
     "loyalty_last_before_join": {"members": 2},
     "loyalty_pre_member_spend": {"members": 2},
     "loyalty_promo_points": {"members": 2},
-    "loyalty_bought_together": {"diner_sales": 3},
     "delivery_problem_orders": {"customer_orders": 3, "runner_orders": 6, "order_ratings": 2},
 }
 
