loyalty_customer_master: look for accents only in codes that can have some

Symptom: bringing card codes to one spelling took a third of the query's time, so it could only be done once for each purchase, and its result had to be shuffled along.
Evidence: the stage that does it, over 5.7 million rows, took 13 JVM CPU seconds; each code went through a regular expression and a table of all accented letters.
Fix: text with one byte for each character is only trimmed and put in upper case. Other text is treated as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 668 -> 543 s, shuffle 2.32 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 320 -> 153 MB; at 6 GB of input CPU 3195 -> 1810 s, shuffle 14.94 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 4.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 643 -> 445 s, shuffle 2.08 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.62 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 287 -> 153 MB.

@@ -55,5 +55,8 @@ def folded(text: Column) -> Column:
     """Text in which case, accents and outer spaces make no difference: in upper case, without the others.
 
     Unlike a collated column, it is compared byte by byte, so that Spark groups and joins it by hash.
+    Text with one byte for each character has no accents to look for.
     """
-    return F.upper(F.translate(F.regexp_replace(F.trim(text), r"\p{Mn}+", ""), *accented_letters()))
+    trimmed = F.trim(text)
+    bare = F.translate(F.regexp_replace(trimmed, r"\p{Mn}+", ""), *accented_letters())
+    return F.upper(F.when(F.octet_length(text) == F.length(text), trimmed).otherwise(bare))

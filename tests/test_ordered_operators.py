@@ -82,6 +82,14 @@ def test_texts_without_case_and_accents(spark):
     assert found == ["Α1", "Α1", "E", "E", "NANDU", "ИОД", "STRASSE", None, "가"]
 
 
+def test_plain_texts_skip_the_search_for_accents(spark):
+    texts = [" a B-1  ", "", "  ", "\tx", "ae\u0301", "x\u0301"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(folded(F.col("t")).alias("code"))
+    assert [r.code for r in rows.collect()] == ["A B-1", "", "", "\tX", "AE", "X"]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("CASE WHEN (octet_length") < plan.index("translate(")
+
+
 def test_spellings_of_one_name(spark):
     names = ["Acme Labs", "ACME labs", "AcmeLabs", "Acme", "Acme-Labs Europe", "Akme Labs", "Acme Lab", "Acme Labs Inc", "Abc", "Abd", "", "--", None, "Northwind", "Nrothwind", "Nortwind", "Norrthwind"]
     rows = spark.createDataFrame([("c", n) for n in names * 2] + [("d", "Acme Lab")], "kind string, name string")
