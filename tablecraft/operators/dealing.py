loyalty_customer_master: shuffle each purchase once, with all others of its customer

Symptom: the query wrote and read 226 MB of shuffle for 6.5 million sales rows, in 0.04 GB of input.
Evidence: purchases were dealt out by customer and day (95 MB), and then nearly as many daily sums by card code (130 MB), since customers have few purchases a day.
Fix: deal purchases out by card code, so that the second shuffle has one row for each spelling. Customers who take up a good part of a task, and purchases without a customer, are still dealt out by day; one scan of the customer column finds these customers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 668 -> 543 s, shuffle 2.32 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.66 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 320 -> 153 MB; at 6 GB of input CPU 3195 -> 1810 s, shuffle 14.94 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 4.05 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 643 -> 445 s, shuffle 2.08 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.62 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 287 -> 153 MB.

@@ -9,11 +9,23 @@ there, without another shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Rows that a task gets, on average, at most.
 TASK_ROWS = 500_000
+#: A value is frequent from this part of a task's rows on, or from the smallest share of all rows that Spark looks for.
+FREQUENT, LEAST_SHARE = 1 / 10, 1e-4
 
 
 def tasks_for(*tables: DataFrame) -> int:
     """The number of tasks for the rows of all ``tables``. Counting a file scan reads no column data."""
     return 1 + sum(table.count() for table in tables) // TASK_ROWS
+
+
+def frequent(table: DataFrame, column: str, tasks: int) -> DataFrame:
+    """All values of ``column``, but NULL, that take up a good part of one of ``tasks``, and perhaps some others.
+
+    There are at most ten for each task. They are found in one scan, without a shuffle of rows.
+    """
+    found = table.stat.freqItems([column], max(FREQUENT / tasks, LEAST_SHARE))
+    return found.select(F.explode(f"{column}_freqItems").alias(column)).dropna()

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tablecraft.operators import dealing
 from tablecraft.plans import customers
 from tablecraft.plans._io import load
 from tablecraft.schemas import DINER_SALES, MEMBERS, MENU, SUBSCRIPTIONS
@@ -83,6 +84,29 @@ def test_spellings_of_a_card_code_are_one_customer(diner):
     ]
 
 
+@pytest.mark.parametrize("task_rows", [3, 1000])
+def test_customers_with_more_purchases_than_a_task_gets(spark, diner, monkeypatch, task_rows):
+    monkeypatch.setattr(dealing, "TASK_ROWS", task_rows)
+    day = lambda d: dt.date(2021, 5, d)
+    # Made up: one customer in three spellings with most purchases, and some without a customer, a date or a product.
+    sales = [(("walk in", "Walk In ", "WALK ÍN")[i % 3], day(1 + i % 7), 1 + i % 2) for i in range(40)] + [("walk in", None, 1), ("a", None, 2), ("a", day(3), None)]
+    sales += [(None, day(2), 1), (None, day(2), 9), (None, day(4), 2), (None, None, 2)] + [(f"c{i}", day(i), 2) for i in range(1, 9)]
+    nullable = lambda rows, schema: spark.createDataFrame(rows, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema))
+    members = nullable([("Walk in", day(5)), ("walk in", day(4)), ("a", None), (None, day(6)), ("late", day(7))], MEMBERS)
+    found = customers.customer_master(nullable(sales, DINER_SALES), diner[1], members)
+    assert {r.customer_id: tuple(r)[1:] for r in found.collect()} == {
+        "WALK IN": (4, day(4), 41, 7, day(1), day(7), 20 * 7 + 20 * 4 + 7), "A": (1, None, 2, 1, day(3), day(3), 4), None: (0, day(6), 4, 2, day(2), day(4), 15),
+        "LATE": (1, day(7), 0, 0, None, None, 0), **{f"C{i}": (1, None, 1, 1, day(i), day(i), 4) for i in range(1, 9)},
+    }
+    assert found.count() == 12
+
+
+def test_frequent_customers_are_found(spark):
+    rows = spark.createDataFrame([("walk in" if i % 5 == 0 else None if i % 5 == 1 else f"c{i}",) for i in range(1000)], "customer_id string")
+    found = [r.customer_id for r in dealing.frequent(rows, "customer_id", 2).collect()]
+    assert "walk in" in found and None not in found and len(found) <= 20
+
+
 def test_card_codes_in_other_scripts(spark, diner):
     sales = spark.createDataFrame([("Ά1", dt.date(2021, 5, 1), 1), ("Α1", dt.date(2021, 5, 1), 1)], DINER_SALES)  # the second has no accent
     assert [r.spellings for r in customers.customer_master(sales, *diner[1:]).where("purchases > 0").collect()] == [2]

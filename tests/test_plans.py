@@ -105,6 +105,30 @@ def test_sales_are_dealt_to_tasks_of_bounded_size_before_they_are_grouped(spark,
     assert tasks > 1 and "Aggregate" not in plan[dealt:].split("BroadcastExchange")[0]
 
 
+def _rows_shuffled(node) -> int:
+    """Rows that a finished plan wrote into its shuffles."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _rows_shuffled(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _rows_shuffled(node.plan())
+    own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_rows_shuffled(node.children().apply(i)) for i in range(node.children().size()))
+
+
+@pytest.mark.parametrize("task_rows", [2000, 500_000])
+def test_customer_records_shuffle_each_purchase_once(spark, root_small, monkeypatch, task_rows):
+    from tablecraft.operators import dealing
+    from tablecraft.plans import customers
+    from tablecraft.plans._io import load
+
+    monkeypatch.setattr(dealing, "TASK_ROWS", task_rows)
+    sales, menu, members = load(spark, root_small, "diner_sales", "menu", "members")
+    records = customers.customer_master(sales, menu, members)
+    records.collect()
+    assert sales.count() <= _rows_shuffled(records._jdf.queryExecution().executedPlan()) < 1.5 * sales.count()
+
+
 # Raw tables whose row count grows with the data.
 GROWING = ("diner_sales", "members", "customer_orders", "runner_orders", "runners", "order_ratings",
            "subscriptions", "layoffs", "call_center")
