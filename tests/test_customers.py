@@ -119,6 +119,14 @@ def test_classes_of_large_spending(spark):
     assert sorted(tuple(r) for r in found.collect()) == [("A", 80_000_000, 1, 80.0, "A"), ("B", 15_000_000, 2, 95.0, "B"), ("C", 5_000_000, 3, 100.0, "C")]
 
 
+def test_classes_of_customers_dealt_out_by_day(spark, diner, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 10)
+    # Made up: one customer in two spellings with most purchases, and two who spent the same.
+    sales = [(("walk in", "WALK IN ")[i % 2], dt.date(2021, 5, 1 + i % 9), 1) for i in range(40)] + [(c, dt.date(2021, 5, 1), 2) for c in "bcc"] + [("b", dt.date(2021, 5, 2), 2), ("off menu", dt.date(2021, 5, 2), 9)]
+    found = customers.customer_classes(spark.createDataFrame(sales, DINER_SALES), *diner[1:])
+    assert sorted(tuple(r) for r in found.collect()) == [("B", 8, 2, 100.0, "B"), ("C", 8, 2, 100.0, "B"), ("WALK IN", 280, 1, 280 * 100 / 296, "A")]
+
+
 def test_pairs_bought_on_one_visit(diner):
     found = [tuple(r) for r in customers.bought_together(*diner[:2]).collect()]
     # Visits with menu products: Ab1, "ab1 ", ÁB1 and X on the 4th.

@@ -117,14 +117,15 @@ def _rows_shuffled(node) -> int:
 
 
 @pytest.mark.parametrize("task_rows", [2000, 500_000])
-def test_customer_records_shuffle_each_purchase_once(spark, root_small, monkeypatch, task_rows):
+@pytest.mark.parametrize("columns", [["*"], ["customer_id", "total_spent"]], ids=["records", "spending"])
+def test_customer_records_shuffle_each_purchase_once(spark, root_small, monkeypatch, task_rows, columns):
     from tablecraft.operators import dealing
     from tablecraft.plans import customers
     from tablecraft.plans._io import load
 
     monkeypatch.setattr(dealing, "TASK_ROWS", task_rows)
     sales, menu, members = load(spark, root_small, "diner_sales", "menu", "members")
-    records = customers.customer_master(sales, menu, members)
+    records = customers.customer_master(sales, menu, members).select(*columns)
     records.collect()
     assert sales.count() <= _rows_shuffled(records._jdf.queryExecution().executedPlan()) < 1.5 * sales.count()
 
